@@ -52,8 +52,14 @@ class RawLayout:
         dims: dict[str, list] = {}
         for r in rows:
             if r["dim_name"] is not None:
-                dims.setdefault(r["dim_name"], []).append((r["dim_pos"], r["col_name"]))
-        dim_columns = {k: tuple(c for _, c in sorted(v)) for k, v in dims.items()}
+                dims.setdefault(r["dim_name"], []).append(r)
+        # Attribute order: dim_pos, a missing position after the others, then col_pos.
+        def order(r):
+            return (r["dim_pos"] is None, r["dim_pos"] or 0, r["col_pos"])
+
+        dim_columns = {
+            k: tuple(r["col_name"] for r in sorted(v, key=order)) for k, v in dims.items()
+        }
         return cls(columns, types, dim_columns)
 
     @classmethod
