@@ -209,19 +209,23 @@ def product_quality(fact: DataFrame, products: DataFrame) -> DataFrame:
     )
 
 
-def all_reports(star: Star) -> dict[str, DataFrame]:
-    """The six reports of one star, by report name."""
-    fact = star.fact(sale_key=False)
+def reports_of(fact: DataFrame, dims: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    """The six reports of a fact and its dimension tables (keyed by table name)."""
     return {
-        "report_product_sales": product_sales(fact, star.dimension("products")),
-        "report_customer_sales": customer_sales(fact, star.dimension("customers")),
-        "report_time_sales": time_sales(fact, star.dim_dates),
-        "report_store_sales": store_sales(fact, star.dimension("stores")),
-        "report_supplier_sales": supplier_sales(fact, star.dimension("suppliers")),
-        "report_product_quality": product_quality(fact, star.dimension("products")),
+        "report_product_sales": product_sales(fact, dims["dim_products"]),
+        "report_customer_sales": customer_sales(fact, dims["dim_customers"]),
+        "report_time_sales": time_sales(fact, dims["dim_dates"]),
+        "report_store_sales": store_sales(fact, dims["dim_stores"]),
+        "report_supplier_sales": supplier_sales(fact, dims["dim_suppliers"]),
+        "report_product_quality": product_quality(fact, dims["dim_products"]),
     }
 
 
+def all_reports(star: Star) -> dict[str, DataFrame]:
+    """The six reports of one star, by report name."""
+    return reports_of(star.fact(sale_key=False), star.dimensions())
+
+
 def row_count_audit(reports: dict[str, DataFrame]) -> DataFrame:
     """One labelled row count per report, as a single table."""
     parts = [
