@@ -5,7 +5,7 @@ the rows are range-partitioned and sorted in parallel instead; each row records
 its partition and position, that result is stored once (the range bounds come
 from a sample, so it must not be recomputed), and a row's number is its position
 plus the row count of all earlier partitions.  The table of per-partition counts
-has one row per partition, so broadcasting it has a fixed bound.
+has one row per partition, so shipping it to every task has a fixed bound.
 """
 
 from __future__ import annotations
@@ -27,18 +27,50 @@ def _order(cols) -> list[Column]:
     return [F.col(c).asc_nulls_last() if isinstance(c, str) else c for c in cols]
 
 
-def _offsets(counts: DataFrame) -> DataFrame:
-    """Cumulative row count before each partition; input has one row per partition."""
-    before = Window.orderBy(_PART).rowsBetween(Window.unboundedPreceding, -1)
-    return counts.select(_PART, F.coalesce(F.sum("__n").over(before), F.lit(0)).alias("__offset"))
+# Up to this many partitions, offsets travel inside the plan as a literal array.
+_LITERAL_OFFSETS = 20_000
+
 
+def _offset_column(counts: DataFrame, part: Column, key_type: str):
+    """(offset column, offsets table or None): rows of all partitions before ``part``.
 
-def _checked_total(counts: DataFrame, key_type: str) -> None:
+    ``counts`` has one row per partition (``__part``, ``__n``).  Few partitions
+    are collected and inlined as an array; many are joined as a broadcast
+    table, whose size is bounded by the partition count.
+    """
+    rows = counts.orderBy(_PART).limit(_LITERAL_OFFSETS + 1).collect()
+    if len(rows) <= _LITERAL_OFFSETS:
+        total = sum(r["__n"] for r in rows)
+        _check_total(total, key_type)
+        starts, running = {}, 0
+        for r in rows:
+            starts[r[_PART]] = running
+            running += r["__n"]
+        size = max(starts) + 1 if starts else 1
+        table = F.array(*[F.lit(starts.get(i, 0)).cast("long") for i in range(size)])
+        return F.element_at(table, part.cast("int") + 1), None
     total = counts.agg(F.sum("__n")).first()[0] or 0
+    _check_total(total, key_type)
+    before = Window.orderBy(_PART).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select(
+        _PART, F.coalesce(F.sum("__n").over(before), F.lit(0)).alias("__offset")
+    )
+    return F.col("__offset"), offsets
+
+
+def _check_total(total: int, key_type: str) -> None:
     if key_type == "int" and total > INT_MAX:
         raise OverflowError(f"{total} rows do not fit int keys; use key_type='long'")
 
 
+def _assign(df: DataFrame, part: Column, local: Column, counts: DataFrame, key_name: str, key_type: str):
+    offset, offsets = _offset_column(counts, part, key_type)
+    if offsets is not None:
+        df = df.withColumn(_PART, part).join(F.broadcast(offsets), _PART)
+    key = (offset + local + F.lit(1)).cast(key_type)
+    return df.withColumn(key_name, key).drop("__offset")
+
+
 def add_dense_key(
     df: DataFrame,
     key_name: str,
@@ -62,15 +94,9 @@ def add_dense_key(
     )
     stored = materialize(ranged, label)
     counts = stored.groupBy(_PART).agg(F.count(F.lit(1)).alias("__n"))
-    _checked_total(counts, key_type)
-    offsets = _offsets(counts)
     local = F.col(_POS).bitwiseAND(F.lit(_POSITION_MASK))
-    key = (F.col("__offset") + local + F.lit(1)).cast(key_type)
-    return (
-        stored.join(F.broadcast(offsets), _PART)
-        .withColumn(key_name, key)
-        .drop(_PART, _POS, "__offset")
-    )
+    keyed = _assign(stored, F.col(_PART), local, counts, key_name, key_type)
+    return keyed.drop(_PART, _POS)
 
 
 def add_row_id(df: DataFrame, name: str = "raw_row_id") -> DataFrame:
@@ -99,13 +125,5 @@ def number_by_row_id(
     part = F.shiftright(F.col(row_id), _POSITION_BITS)
     source = df if counted is None else counted
     counts = source.groupBy(part.alias(_PART)).agg(F.count(F.lit(1)).alias("__n"))
-    _checked_total(counts, key_type)
-    offsets = _offsets(counts)
     local = F.col(row_id).bitwiseAND(F.lit(_POSITION_MASK))
-    key = (F.col("__offset") + local + F.lit(1)).cast(key_type)
-    return (
-        df.withColumn(_PART, part)
-        .join(F.broadcast(offsets), _PART)
-        .withColumn(key_name, key)
-        .drop(_PART, "__offset")
-    )
+    return _assign(df, part, local, counts, key_name, key_type).drop(_PART)

@@ -1,0 +1,19 @@
+"""Spreading narrow inputs over the cluster.
+
+A scan has as many partitions as the input has splits; a table stored as one
+large row group is read by a single task.  ``spread`` rebalances such an input
+over the session's parallelism with one shuffle; an input that already has
+enough partitions is left alone, so large tables are never reshuffled.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+
+def spread(df: DataFrame, partitions: int | None = None) -> DataFrame:
+    """Round-robin ``df`` over ``partitions`` (default: the session's parallelism) if it has fewer."""
+    target = partitions or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= target:
+        return df
+    return df.repartition(target)

@@ -13,6 +13,7 @@ import logging
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.types import StructType
 
 from petmart.plans.reports import REPORTS, all_reports
@@ -29,9 +30,18 @@ from petmart.sources.tables import TableStore
 
 log = logging.getLogger(__name__)
 
+_TYPES = {"int": T.IntegerType(), "long": T.LongType(), "double": T.DoubleType(), "string": T.StringType()}
+
+
+def _schema(columns: str) -> StructType:
+    """A nullable schema from 'name type, name type, ...'."""
+    pairs = [c.split() for c in columns.split(",")]
+    return StructType([T.StructField(n, _TYPES[t], True) for n, t in pairs])
+
+
 # Declared column types of the published reports.
 REPORT_SCHEMAS = {
-    name: StructType.fromDDL(ddl)
+    name: _schema(ddl)
     for name, ddl in {
         "report_product_sales": "product_key int, product_name string, product_category string, "
         "product_brand string, orders_count long, total_quantity_sold long, "

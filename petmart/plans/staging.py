@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from petmart.functions.parsing import parse_as, parse_int
 from petmart.layout import RawLayout
 from petmart.operators.keys import add_row_id
+from petmart.operators.partitioning import spread
 from petmart.sources.inputs import read_input, read_layout
 
 
@@ -92,7 +93,7 @@ def find_repeated_source_ids(raw: DataFrame) -> DataFrame:
 
 def summarize_row_ids(raw: DataFrame, name: str = "raw_row_id") -> DataFrame:
     """Row count, distinct row ids and missing row ids of the tagged raw table."""
-    ids = add_row_id(raw, name).select(name)
+    ids = spread(add_row_id(raw, name).select(name))
     return ids.agg(
         F.count(F.lit(1)).cast("long").alias("rows"),
         F.count_distinct(name).cast("long").alias("distinct_ids"),
@@ -105,24 +106,24 @@ def summarize_row_ids(raw: DataFrame, name: str = "raw_row_id") -> DataFrame:
 
 def stage_typed_sales(spark: SparkSession, folder: str) -> DataFrame:
     """The raw sales rows with typed columns and ``source_id``."""
-    return stage_typed(read_input(spark, folder, "raw_sales"), read_layout(spark, folder))
+    return stage_typed(spread(read_input(spark, folder, "raw_sales")), read_layout(spark, folder))
 
 
 def typed_column_profile(spark: SparkSession, folder: str) -> DataFrame:
     """Conversion failure counts per converted column of the raw sales table."""
-    return profile_typed_columns(read_input(spark, folder, "raw_sales"), read_layout(spark, folder))
+    raw = spread(read_input(spark, folder, "raw_sales"))
+    return profile_typed_columns(raw, read_layout(spark, folder))
 
 
 def unparseable_value_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Distinct raw texts that fail conversion, per column, with row counts."""
-    return count_unparseable_values(
-        read_input(spark, folder, "raw_sales"), read_layout(spark, folder)
-    )
+    raw = spread(read_input(spark, folder, "raw_sales"))
+    return count_unparseable_values(raw, read_layout(spark, folder))
 
 
 def repeated_source_ids(spark: SparkSession, folder: str) -> DataFrame:
     """Sale ids used by more than one raw row: exact repeats against reused ids."""
-    return find_repeated_source_ids(read_input(spark, folder, "raw_sales"))
+    return find_repeated_source_ids(spread(read_input(spark, folder, "raw_sales")))
 
 
 def raw_row_ids(spark: SparkSession, folder: str) -> DataFrame:

@@ -19,6 +19,7 @@ from petmart.functions.calendar import date_key, date_parts, day_of_week
 from petmart.layout import Dimension, RawLayout
 from petmart.operators.keys import add_dense_key, add_row_id, number_by_row_id
 from petmart.operators.lookup import lookup_key_null_safe
+from petmart.operators.partitioning import spread
 from petmart.plans.staging import stage_typed
 from petmart.runtime import materialize
 from petmart.sources.inputs import read_input, read_layout
@@ -61,7 +62,7 @@ class Star:
 
     def __init__(self, raw: DataFrame, layout: RawLayout, *, snapshot: bool = False):
         self.layout = layout
-        staged = stage_typed(add_row_id(raw, ROW_ID), layout, keep=[ROW_ID])
+        staged = stage_typed(spread(add_row_id(raw, ROW_ID)), layout, keep=[ROW_ID])
         self.staged = materialize(staged, "staged_sales") if snapshot else staged
         self._dims: dict[str, DataFrame] = {}
 
