@@ -14,8 +14,9 @@ from pyspark.sql import functions as F
 
 # One record: runs of unquoted text or whole quoted sections, then its line end.
 RECORD = r'((?:[^"\n]++|"[^"]*+")*+)\n'
-# One field: at the record start or after a comma, quoted or up to the next comma.
-FIELD = r'(?:^|,)("(?:[^"]++|"")*+"|[^,]*+)'
+# One field after its leading comma (a comma is put before the first field), quoted
+# or up to the next comma.  Every match is non-empty, so no field is skipped.
+FIELD = r',("(?:[^"]++|"")*+"|[^,]*+)'
 
 
 def _col(c) -> Column:
@@ -31,7 +32,7 @@ def records(body) -> Column:
 
 def raw_fields(record) -> Column:
     """array<string>: the fields of one record, still quoted as written."""
-    return F.regexp_extract_all(_col(record), F.lit(FIELD), 1)
+    return F.regexp_extract_all(F.concat(F.lit(","), _col(record)), F.lit(FIELD), 1)
 
 
 def unquote(field) -> Column:

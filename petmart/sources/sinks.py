@@ -40,9 +40,24 @@ def json_rows(df: DataFrame) -> DataFrame:
 def write_json_lines(df: DataFrame, path: str) -> None:
     """Write rows as JSON-lines files into ``path``, replacing what was there.
 
-    Spark creates a file only for a slice that has rows.
+    Spark creates a file only for a slice that has rows, except that a table
+    with no rows at all still gets one empty file; that file, made by this
+    write, is removed again.
     """
     df.write.mode("overwrite").json(path)
+    if df.sparkSession.read.text(path).isEmpty():
+        _remove_empty_parts(df.sparkSession, path)
+
+
+def _remove_empty_parts(spark, path: str) -> None:
+    """Delete the zero-length part files a write just produced in ``path``."""
+    jvm = spark.sparkContext._jvm
+    folder = jvm.org.apache.hadoop.fs.Path(path)
+    fs = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    for status in fs.listStatus(folder):
+        name = status.getPath().getName()
+        if name.startswith("part-") and status.getLen() == 0:
+            fs.delete(status.getPath(), False)
 
 
 def table_ddl(table: str, schema: T.StructType, engine: str = "MergeTree ORDER BY tuple()") -> str:
