@@ -19,6 +19,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 INT_TEXT = r"^\s*[+-]?(\d+\.?\d*|\.\d+)\s*$"
+# Rewrites a valid int text to sign, "0", whole digits ("-12.7" -> "-012", ".5" -> "00");
+# any other text stays as it is and fails the cast.
+INT_WHOLE = r"^\s*([+-]?)(\d+)(?:\.\d*)?\s*$|^\s*([+-]?)\.\d+\s*$"
 DOUBLE_TEXT = (
     r"^\s*([+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?|[+-]?(?i:inf|infinity)|(?i:nan))\s*$"
 )
@@ -32,10 +35,7 @@ def _col(c) -> Column:
 
 def parse_int(c) -> Column:
     """Text to int; the whole part of a plain decimal, else NULL."""
-    c = _col(c)
-    sign = F.regexp_extract(c, r"^\s*([+-]?)", 1)
-    whole = F.regexp_extract(c, r"^\s*[+-]?(\d*)", 1)
-    return F.when(c.rlike(INT_TEXT), F.concat(sign, F.lit("0"), whole).try_cast("int"))
+    return F.regexp_replace(_col(c), INT_WHOLE, "$1$30$2").try_cast("int")
 
 
 def parse_double(c) -> Column:

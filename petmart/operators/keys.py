@@ -1,7 +1,8 @@
-"""Dense keys and row numbering without funnelling a table through one task.
+"""Dense keys and row numbering without funnelling a large table through one task.
 
 ``Window.orderBy(...)`` without a partition moves every row to one task.  Here
-the rows are range-partitioned and sorted in parallel instead; each row records
+only a table proven small by its stored row count is numbered by one task;
+larger ones are range-partitioned and sorted in parallel instead; each row records
 its partition and position, that result is stored once (the range bounds come
 from a sample, so it must not be recomputed), and a row's number is its position
 plus the row count of all earlier partitions.  The table of per-partition counts
@@ -71,6 +72,10 @@ def _assign(df: DataFrame, part: Column, local: Column, counts: DataFrame, key_n
     return df.withColumn(key_name, key).drop("__offset")
 
 
+# Up to this many rows, numbering is one sorted task: the count is checked first.
+SINGLE_TASK_ROWS = 250_000
+
+
 def add_dense_key(
     df: DataFrame,
     key_name: str,
@@ -79,23 +84,34 @@ def add_dense_key(
     tiebreak: list | None = None,
     key_type: str = "int",
     label: str = "keys",
+    single_task_rows: int = SINGLE_TASK_ROWS,
 ) -> DataFrame:
     """Number the rows 1..N by ``order_by`` (each ascending, NULLs last).
 
-    ``tiebreak`` columns only spread equal rows over partitions; use them when
-    rows that tie are interchangeable.  Returns ``df``'s columns plus the key.
+    The input is stored once.  A table whose stored row count is at most
+    ``single_task_rows`` is sorted and numbered by one task; a larger one is
+    range-partitioned and sorted in parallel, and each row's number is its
+    position plus the rows of earlier partitions.  ``tiebreak`` columns only
+    spread equal rows over partitions; use them when rows that tie are
+    interchangeable.  Returns ``df``'s columns plus the key.
     """
     order = _order(order_by) + _order(tiebreak or [])
+    stored = materialize(df, label)
+    total = stored.count()
+    _check_total(total, key_type)
+    if total <= single_task_rows:
+        ordered = stored.coalesce(1).sortWithinPartitions(*order)
+        return ordered.withColumn(key_name, (F.monotonically_increasing_id() + F.lit(1)).cast(key_type))
     ranged = (
-        df.repartitionByRange(*order)
+        stored.repartitionByRange(*order)
         .sortWithinPartitions(*order)
         .withColumn(_PART, F.spark_partition_id())
         .withColumn(_POS, F.monotonically_increasing_id())
     )
-    stored = materialize(ranged, label)
-    counts = stored.groupBy(_PART).agg(F.count(F.lit(1)).alias("__n"))
+    placed = materialize(ranged, label + "-ranged")
+    counts = placed.groupBy(_PART).agg(F.count(F.lit(1)).alias("__n"))
     local = F.col(_POS).bitwiseAND(F.lit(_POSITION_MASK))
-    keyed = _assign(stored, F.col(_PART), local, counts, key_name, key_type)
+    keyed = _assign(placed, F.col(_PART), local, counts, key_name, key_type)
     return keyed.drop(_PART, _POS)
 
 

@@ -18,7 +18,7 @@ from pyspark.sql.types import StructType
 
 from petmart.plans.reports import REPORTS, all_reports
 from petmart.plans.star import load_star
-from petmart.runtime import scratch_path
+from petmart.runtime import run_together, scratch_path
 from petmart.sources.sinks import (
     FileTransport,
     insert_json_rows,
@@ -77,16 +77,18 @@ def publish_report(store: TableStore, name: str, report: DataFrame) -> int:
 
 def publish_all(store: TableStore, reports: dict[str, DataFrame]) -> dict[str, int]:
     """Publish each report on its own; a failure is logged and the others go on."""
-    counts, failures = {}, []
-    for name, df in reports.items():
+    def attempt(name: str, df: DataFrame):
         try:
-            counts[name] = publish_report(store, name, df)
+            return publish_report(store, name, df)
         except Exception as exc:
             log.error("report %s not published: %s", name, exc)
-            failures.append((name, exc))
+            return exc
+
+    results = run_together({n: (lambda n=n, df=df: attempt(n, df)) for n, df in reports.items()})
+    failures = [(n, r) for n, r in results.items() if isinstance(r, Exception)]
     if failures:
         raise RuntimeError(f"reports not published: {[n for n, _ in failures]}") from failures[0][1]
-    return counts
+    return dict(results)
 
 
 def reports_as_json(reports: dict[str, DataFrame]) -> DataFrame:
@@ -100,14 +102,14 @@ def reports_as_json(reports: dict[str, DataFrame]) -> DataFrame:
 
 def export_json(spark: SparkSession, reports: dict[str, DataFrame], root: str) -> DataFrame:
     """Write each report as JSON lines into ``<root>/<report>``; (report_name, rows, files)."""
-    rows = []
-    for name, df in reports.items():
+    def export_one(name: str, df: DataFrame):
         path = f"{root.rstrip('/')}/{name}"
         write_json_lines(df, path)
         back = spark.read.text(path)
-        lines = back.count()
-        files = back.select(F.input_file_name()).distinct().count()
-        rows.append((name, lines, files))
+        return back.count(), back.select(F.input_file_name()).distinct().count()
+
+    done = run_together({n: (lambda n=n, df=df: export_one(n, df)) for n, df in reports.items()})
+    rows = [(n, done[n][0], done[n][1]) for n in reports]
     return spark.createDataFrame(rows, "report_name string, rows long, files long")
 
 

@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from functools import cached_property
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,7 +22,7 @@ from petmart.operators.keys import add_dense_key, add_row_id, number_by_row_id
 from petmart.operators.lookup import lookup_key_null_safe
 from petmart.operators.partitioning import spread
 from petmart.plans.staging import stage_typed
-from petmart.runtime import materialize
+from petmart.runtime import materialize, run_together
 from petmart.sources.inputs import read_input, read_layout
 
 ROW_ID = "raw_row_id"
@@ -56,14 +57,19 @@ def fact_measure_columns(layout: RawLayout) -> list[str]:
 class Star:
     """Builds the star of one staged snapshot; dimensions are built once and reused.
 
-    With ``snapshot=True`` the staged rows (with their row ids) are stored once,
-    so every table of the star comes from the same reading of the input.
+    With ``snapshot=True`` the staged rows (with their row ids) are stored once
+    in the shared work folder, so every table of the star comes from the same
+    reading of the input.  Otherwise they are kept in executor memory (spilling
+    to disk) while the star is built, so the input is scanned and converted once.
     """
 
     def __init__(self, raw: DataFrame, layout: RawLayout, *, snapshot: bool = False):
         self.layout = layout
         staged = stage_typed(spread(add_row_id(raw, ROW_ID)), layout, keep=[ROW_ID])
-        self.staged = materialize(staged, "staged_sales") if snapshot else staged
+        if snapshot:
+            self.staged = materialize(staged, "staged_sales")
+        else:
+            self.staged = staged.persist(StorageLevel.MEMORY_AND_DISK)
         self._dims: dict[str, DataFrame] = {}
 
     def spec(self, name: str) -> Dimension:
@@ -74,12 +80,19 @@ class Star:
             self._dims[name] = build_dimension(self.staged, self.spec(name))
         return self._dims[name]
 
+    def build(self, names) -> None:
+        """Build the named dimensions that are not built yet, at the same time."""
+        todo = [n for n in names if n not in self._dims]
+        built = run_together({n: (lambda n=n: build_dimension(self.staged, self.spec(n))) for n in todo})
+        self._dims.update(built)
+
     @cached_property
     def dim_dates(self) -> DataFrame:
         return build_date_dimension(self.staged, self.layout.date_column)
 
     def dimensions(self) -> dict[str, DataFrame]:
         """All seven star tables but the fact, by table name."""
+        self.build(_entity_names(self.layout))
         out = {self.spec(n).table: self.dimension(n) for n in _entity_names(self.layout)}
         out["dim_dates"] = self.dim_dates
         return out
@@ -87,6 +100,7 @@ class Star:
     def fact(self, dims=None, *, sale_key: bool = True, keep_row_id: bool = False) -> DataFrame:
         """The sales fact.  ``dims`` limits the key lookups to the dimensions a caller needs."""
         names = _entity_names(self.layout) if dims is None else list(dims)
+        self.build(names)
         facts = self.staged
         for name in names:
             spec = self.spec(name)

@@ -12,6 +12,8 @@ from __future__ import annotations
 import datetime as _dt
 import tempfile
 import uuid
+from collections.abc import Callable, Mapping
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -62,3 +64,20 @@ def materialize(df: DataFrame, label: str) -> DataFrame:
     path = scratch_path(spark, label)
     df.write.parquet(path)
     return spark.read.parquet(path)
+
+
+def run_together(tasks: Mapping[str, Callable[[], object]], workers: int = 8) -> dict[str, object]:
+    """Run independent Spark actions at the same time and return their results by name.
+
+    Each task submits its own jobs; Spark schedules them side by side, so many
+    small jobs (one per dimension or report) keep the cluster busy instead of
+    waiting on each other.  The first failure is raised after all tasks end.
+    """
+    if len(tasks) <= 1:
+        return {name: fn() for name, fn in tasks.items()}
+    with ThreadPoolExecutor(max_workers=min(workers, len(tasks))) as pool:
+        futures = {name: pool.submit(fn) for name, fn in tasks.items()}
+        errors = [f.exception() for f in futures.values() if f.exception() is not None]
+        if errors:
+            raise errors[0]
+        return {name: f.result() for name, f in futures.items()}

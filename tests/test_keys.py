@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import pytest
+
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
@@ -10,23 +12,26 @@ from petmart.plans.star import load_star
 from tests.conftest import tables
 
 
-def test_dense_key_equals_row_number(spark):
+@pytest.mark.parametrize("single_task_rows", [0, 1000])
+def test_dense_key_equals_row_number(spark, single_task_rows):
     # Made-up rows with NULLs and NaN in the ordering columns.
     rows = [(a, b) for a in ("x", "y", None, "é", "é") for b in (1.5, None, float("nan"), -2.0)]
     df = spark.createDataFrame(rows, "a string, b double").repartition(5)
     order = [F.col("a").asc_nulls_last(), F.col("b").asc_nulls_last()]
     want = df.withColumn("k", F.row_number().over(Window.orderBy(*order)))
-    got = add_dense_key(df, "k", ["a", "b"])
+    got = add_dense_key(df, "k", ["a", "b"], single_task_rows=single_task_rows)
     norm = lambda d: sorted(repr((r.a, None if r.b is None else str(r.b), r.k)) for r in d.collect())
     assert norm(got) == norm(want)
     assert sorted(r.k for r in got.collect()) == list(range(1, len(rows) + 1))
 
 
-def test_keys_survive_repartitioning(spark):
+@pytest.mark.parametrize("single_task_rows", [0, 10_000])
+def test_keys_survive_repartitioning(spark, single_task_rows):
     df = spark.range(0, 5000).select((F.col("id") * 7919 % 5003).alias("v"))
-    a = {r.v: r.k for r in add_dense_key(df.repartition(3), "k", ["v"]).collect()}
-    b = {r.v: r.k for r in add_dense_key(df.repartition(11), "k", ["v"]).collect()}
+    a = {r.v: r.k for r in add_dense_key(df.repartition(3), "k", ["v"], single_task_rows=single_task_rows).collect()}
+    b = {r.v: r.k for r in add_dense_key(df.repartition(11), "k", ["v"], single_task_rows=single_task_rows).collect()}
     assert a == b
+    assert sorted(a.values()) == list(range(1, len(a) + 1))
 
 
 def test_number_by_row_id_follows_reading_order(spark):
@@ -39,4 +44,11 @@ def test_no_single_partition_window_over_tables(spark):
     star = load_star(spark, tables("sf0.001"), snapshot=True)
     for df in [star.dimension("products"), star.fact()]:
         plan = df._jdf.queryExecution().executedPlan().toString()
-        assert "SinglePartition" not in plan and "Window" not in plan
+        assert "Window" not in plan
+
+
+def test_large_tables_are_numbered_in_parallel(spark):
+    df = spark.range(0, 3000).select((F.col("id") % 1000).alias("v"), "id")
+    keyed = add_dense_key(df, "k", ["v", "id"], single_task_rows=100)
+    plan = keyed._jdf.queryExecution().executedPlan().toString()
+    assert "SinglePartition" not in plan and "Window" not in plan and "Coalesce 1" not in plan
