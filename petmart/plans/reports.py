@@ -10,6 +10,7 @@ total / orders.  Top-k reports break ties by key, ascending.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,7 +29,12 @@ from petmart.operators.aggregate import (
     total_amount,
     total_quantity,
 )
+from petmart.layout import Dimension, RawLayout
+from petmart.operators.keys import add_dense_key
+from petmart.operators.partitioning import spread
+from petmart.plans.staging import stage_typed
 from petmart.plans.star import Star, load_star
+from petmart.sources.inputs import read_input, read_layout
 
 REPORTS = (
     "report_product_sales",
@@ -262,19 +268,174 @@ def supplier_product_estimates(fact: DataFrame, suppliers: DataFrame, rsd: float
     )
 
 
+# Reports straight from staged rows.
+#
+# A member's key is a one-to-one function of its attribute tuple, so grouping
+# staged rows by the tuple gives the same groups as grouping facts by key.
+# Aggregating first and numbering only the aggregated members (one row each)
+# avoids joining every fact to a dimension that can be as large as the fact.
+
+
+def member_totals(staged: DataFrame, spec: Dimension, extra=()) -> DataFrame:
+    """Partial sales per member attribute tuple (plus ``extra`` grouping columns)."""
+    return partial_sales(staged, list(spec.attributes) + list(extra))
+
+
+def keyed_members(per_member: DataFrame, spec: Dimension) -> DataFrame:
+    """Members with their measures and the dimension key they get in the star."""
+    return add_dense_key(per_member, spec.key, list(spec.attributes), label=f"{spec.table}-sales")
+
+
+def _top_from_members(keyed, key, k, names: dict, measures: dict, rank_by: str) -> DataFrame:
+    scored = keyed.select(
+        F.col(key).cast("int").alias(key),
+        *[(F.col(src) if isinstance(src, str) else src).alias(n) for n, src in names.items()],
+        *[c.alias(n) for n, c in measures.items()],
+    )
+    top = top_k(scored, rank_by, key, k)
+    return _in_order(top, F.col(rank_by).desc_nulls_last(), F.col(key).asc_nulls_last())
+
+
+def product_sales_from_staged(staged: DataFrame, layout: RawLayout, k: int = 10) -> DataFrame:
+    """Top k products by revenue, computed from staged rows."""
+    spec = layout.dimension("products")
+    keyed = keyed_members(member_totals(staged, spec), spec)
+    return _top_from_members(
+        keyed, spec.key, k,
+        {"product_name": "product_name", "product_category": "product_category", "product_brand": "product_brand"},
+        {
+            "orders_count": orders_count(),
+            "total_quantity_sold": total_quantity(),
+            "total_sales_amount": total_amount(),
+            "avg_sale_amount": mean_amount(),
+        },
+        "total_sales_amount",
+    )
+
+
+def customer_sales_from_staged(staged: DataFrame, layout: RawLayout, k: int = 10) -> DataFrame:
+    """Top k customers by spend, computed from staged rows."""
+    spec = layout.dimension("customers")
+    keyed = keyed_members(member_totals(staged, spec), spec)
+    return _top_from_members(
+        keyed, spec.key, k,
+        {
+            "customer_name": full_name("customer_first_name", "customer_last_name"),
+            "customer_email": "customer_email",
+            "customer_country": "customer_country",
+        },
+        {
+            "orders_count": orders_count(),
+            "total_quantity": total_quantity(),
+            "total_spent": total_amount(),
+            "avg_check": mean_amount(),
+        },
+        "total_spent",
+    )
+
+
+def store_sales_from_staged(staged: DataFrame, layout: RawLayout, k: int = 5) -> DataFrame:
+    """Top k stores by revenue, computed from staged rows."""
+    spec = layout.dimension("stores")
+    keyed = keyed_members(member_totals(staged, spec), spec)
+    return _top_from_members(
+        keyed, spec.key, k,
+        {"store_name": "store_name", "store_city": "store_city", "store_country": "store_country"},
+        {
+            "orders_count": orders_count(),
+            "total_quantity": total_quantity(),
+            "total_sales_amount": total_amount(),
+            "avg_check": mean_amount(),
+        },
+        "total_sales_amount",
+    )
+
+
+def supplier_sales_from_staged(staged: DataFrame, layout: RawLayout, k: int = 5) -> DataFrame:
+    """Top k suppliers by revenue with distinct products sold, computed from staged rows.
+
+    Rows are combined per (supplier tuple, product tuple) first; each such row
+    is one distinct product of the supplier.
+    """
+    spec = layout.dimension("suppliers")
+    products = layout.dimension("products")
+    pairs = member_totals(staged, spec, extra=products.attributes)
+    per_supplier = pairs.groupBy(*spec.attributes).agg(
+        F.count(F.lit(1)).cast("long").alias("products_count"),
+        F.sum(N).alias(N),
+        F.sum(QTY).alias(QTY),
+        F.sum(AMOUNT).alias(AMOUNT),
+    )
+    keyed = keyed_members(per_supplier, spec)
+    return _top_from_members(
+        keyed, spec.key, k,
+        {"supplier_name": "supplier_name", "supplier_city": "supplier_city", "supplier_country": "supplier_country"},
+        {
+            "products_count": F.col("products_count"),
+            "orders_count": orders_count(),
+            "total_quantity": total_quantity(),
+            "total_sales_amount": total_amount(),
+        },
+        "total_sales_amount",
+    )
+
+
+def product_quality_from_staged(staged: DataFrame, layout: RawLayout) -> DataFrame:
+    """Every sold product by rating and review count, computed from staged rows."""
+    spec = layout.dimension("products")
+    keyed = keyed_members(member_totals(staged, spec), spec)
+    out = keyed.select(
+        F.col(spec.key).cast("int").alias(spec.key),
+        "product_name",
+        "product_category",
+        "product_brand",
+        round_half_up(exact_amount("product_rating")).alias("avg_rating"),
+        round_half_up(exact_amount(F.col("product_reviews").cast("double"))).alias("avg_reviews"),
+        orders_count().alias("orders_count"),
+        total_quantity().alias("total_quantity_sold"),
+        total_amount().alias("total_sales_amount"),
+    )
+    return out.orderBy(
+        F.col("avg_rating").desc_nulls_last(),
+        F.col("avg_reviews").desc_nulls_last(),
+        F.col(spec.key).asc_nulls_last(),
+    )
+
+
+def supplier_estimates_from_staged(staged: DataFrame, layout: RawLayout, rsd: float = 0.01) -> DataFrame:
+    """Per supplier: exact orders and a sketch estimate of distinct products, from staged rows."""
+    spec = layout.dimension("suppliers")
+    products = layout.dimension("products")
+    per_supplier = staged.groupBy(*spec.attributes).agg(
+        F.count(F.lit(1)).cast("long").alias("orders_count"),
+        F.approx_count_distinct(F.struct(*products.attributes), rsd).alias("est"),
+    )
+    keyed = keyed_members(per_supplier, spec)
+    return keyed.select(
+        F.col(spec.key).cast("int").alias(spec.key),
+        "supplier_name",
+        "orders_count",
+        F.greatest(F.col("est"), F.lit(1)).cast("long").alias("products_estimate"),
+    )
+
+
+def _staged(spark: SparkSession, folder: str):
+    layout = read_layout(spark, folder)
+    staged = stage_typed(spread(read_input(spark, folder, "raw_sales")), layout)
+    return staged.persist(StorageLevel.MEMORY_AND_DISK), layout
+
+
 # Jobs over the tables of a folder.
 
 
 def report_product_sales(spark: SparkSession, folder: str) -> DataFrame:
     """Top 10 products by revenue."""
-    star = load_star(spark, folder)
-    return product_sales(star.fact(["products"], sale_key=False), star.dimension("products"))
+    return product_sales_from_staged(*_staged(spark, folder))
 
 
 def report_customer_sales(spark: SparkSession, folder: str) -> DataFrame:
     """Top 10 customers by spend."""
-    star = load_star(spark, folder)
-    return customer_sales(star.fact(["customers"], sale_key=False), star.dimension("customers"))
+    return customer_sales_from_staged(*_staged(spark, folder))
 
 
 def report_time_sales(spark: SparkSession, folder: str) -> DataFrame:
@@ -285,22 +446,17 @@ def report_time_sales(spark: SparkSession, folder: str) -> DataFrame:
 
 def report_store_sales(spark: SparkSession, folder: str) -> DataFrame:
     """Top 5 stores by revenue."""
-    star = load_star(spark, folder)
-    return store_sales(star.fact(["stores"], sale_key=False), star.dimension("stores"))
+    return store_sales_from_staged(*_staged(spark, folder))
 
 
 def report_supplier_sales(spark: SparkSession, folder: str) -> DataFrame:
     """Top 5 suppliers by revenue."""
-    star = load_star(spark, folder)
-    return supplier_sales(
-        star.fact(["suppliers", "products"], sale_key=False), star.dimension("suppliers")
-    )
+    return supplier_sales_from_staged(*_staged(spark, folder))
 
 
 def report_product_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Every sold product by rating and review count."""
-    star = load_star(spark, folder)
-    return product_quality(star.fact(["products"], sale_key=False), star.dimension("products"))
+    return product_quality_from_staged(*_staged(spark, folder))
 
 
 def report_row_count_audit(spark: SparkSession, folder: str) -> DataFrame:
@@ -315,7 +471,4 @@ def report_preview(spark: SparkSession, folder: str) -> DataFrame:
 
 def approx_supplier_product_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Estimated distinct products per supplier, with exact order counts."""
-    star = load_star(spark, folder)
-    return supplier_product_estimates(
-        star.fact(["suppliers", "products"], sale_key=False), star.dimension("suppliers")
-    )
+    return supplier_estimates_from_staged(*_staged(spark, folder))

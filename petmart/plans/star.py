@@ -270,7 +270,25 @@ def sales_wide_view(spark: SparkSession, folder: str) -> DataFrame:
     return wide_view(star, star.fact())
 
 
+def versions_from_staged(staged: DataFrame, layout: RawLayout) -> DataFrame:
+    """Members per source id, counted as distinct attribute tuples (one per member)."""
+    out = None
+    for name, id_col in (("customers", "sale_customer_id"), ("sellers", "sale_seller_id"), ("products", "sale_product_id")):
+        attrs = list(layout.dimension(name).attributes)
+        per_member = (
+            staged.where(F.col(id_col).isNotNull())
+            .groupBy(F.col(id_col).alias("source_id"), *attrs)
+            .agg(F.count(F.lit(1)).alias("n"))
+        )
+        part = per_member.groupBy("source_id").agg(
+            F.count(F.lit(1)).cast("long").alias("members"),
+            F.sum("n").cast("long").alias("facts"),
+        ).select(F.lit(name).alias("dimension"), "source_id", "members", "facts")
+        out = part if out is None else out.unionByName(part)
+    return out
+
+
 def member_versions(spark: SparkSession, folder: str) -> DataFrame:
     """Members per source customer, seller and product id."""
     star = load_star(spark, folder)
-    return versions_per_source_id(star.fact(["customers", "sellers", "products"], sale_key=False))
+    return versions_from_staged(star.staged, star.layout)

@@ -75,3 +75,17 @@ def test_matches_reference_sql_on_odd_rows(spark, name):
     got = [_norm(tuple(r)) for r in fn(spark, folder).collect()]
     _, want = _duck(folder, sql)
     assert sorted(map(repr, got)) == sorted(map(repr, want))
+
+
+def test_supplier_product_estimates_within_bounds(spark):
+    folder = tables("sf0.01")
+    got = {r.supplier_key: r for r in reports.approx_supplier_product_counts(spark, folder).collect()}
+    exact_sql = f"""WITH {star_sql.STAR_CTES}
+    SELECT supplier_key, CAST(count(*) AS BIGINT), CAST(count(DISTINCT product_key) AS BIGINT)
+    FROM fact_sales GROUP BY supplier_key"""
+    _, exact = _duck(folder, exact_sql)
+    assert set(got) == {r[0] for r in exact}
+    for key, orders, products in exact:
+        est = got[key].products_estimate
+        assert got[key].orders_count == orders and est >= 1
+        assert abs(est - products) <= (1 if products < 20 else 0.05 * products)
