@@ -16,9 +16,12 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.types import StructType
 
-from petmart.plans.reports import REPORTS, all_reports
-from petmart.plans.star import load_star
-from petmart.runtime import run_together, scratch_path
+from petmart.plans.reports import REPORTS, reports_from_staged
+from petmart.layout import RawLayout
+from petmart.operators.partitioning import spread
+from petmart.plans.staging import stage_typed
+from petmart.sources.inputs import read_input, read_layout
+from petmart.runtime import materialize, run_together, scratch_path
 from petmart.sources.sinks import (
     FileTransport,
     insert_json_rows,
@@ -125,7 +128,10 @@ def send_reports_http(reports: dict[str, DataFrame], transport) -> None:
 
 
 def _reports(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
-    return all_reports(load_star(spark, folder, snapshot=True))
+    """The six reports of the raw sales in ``folder``, from one stored staging of the input."""
+    layout = read_layout(spark, folder)
+    staged = materialize(stage_typed(spread(read_input(spark, folder, "raw_sales")), layout), "staged_sales")
+    return reports_from_staged(staged, layout)
 
 
 def publish_reports(spark: SparkSession, folder: str) -> DataFrame:

@@ -33,7 +33,9 @@ from petmart.layout import Dimension, RawLayout
 from petmart.operators.keys import add_dense_key
 from petmart.operators.partitioning import spread
 from petmart.plans.staging import stage_typed
-from petmart.plans.star import Star, load_star
+from petmart.functions.calendar import date_key
+from petmart.plans.star import Star, build_date_dimension, load_star
+from petmart.runtime import run_together
 from petmart.sources.inputs import read_input, read_layout
 
 REPORTS = (
@@ -296,12 +298,46 @@ def _top_from_members(keyed, key, k, names: dict, measures: dict, rank_by: str)
     return _in_order(top, F.col(rank_by).desc_nulls_last(), F.col(key).asc_nulls_last())
 
 
-def product_sales_from_staged(staged: DataFrame, layout: RawLayout, k: int = 10) -> DataFrame:
-    """Top k products by revenue, computed from staged rows."""
+def product_member_sales(staged: DataFrame, layout: RawLayout) -> DataFrame:
+    """Keyed product members with their sales."""
     spec = layout.dimension("products")
-    keyed = keyed_members(member_totals(staged, spec), spec)
+    return keyed_members(member_totals(staged, spec), spec)
+
+
+def customer_member_sales(staged: DataFrame, layout: RawLayout) -> DataFrame:
+    """Keyed customer members with their sales."""
+    spec = layout.dimension("customers")
+    return keyed_members(member_totals(staged, spec), spec)
+
+
+def store_member_sales(staged: DataFrame, layout: RawLayout) -> DataFrame:
+    """Keyed store members with their sales."""
+    spec = layout.dimension("stores")
+    return keyed_members(member_totals(staged, spec), spec)
+
+
+def supplier_member_sales(staged: DataFrame, layout: RawLayout) -> DataFrame:
+    """Keyed supplier members with their sales and distinct products sold.
+
+    Rows are combined per (supplier tuple, product tuple) first; each such row
+    is one distinct product of the supplier.
+    """
+    spec = layout.dimension("suppliers")
+    products = layout.dimension("products")
+    pairs = member_totals(staged, spec, extra=products.attributes)
+    per_supplier = pairs.groupBy(*spec.attributes).agg(
+        F.count(F.lit(1)).cast("long").alias("products_count"),
+        F.sum(N).alias(N),
+        F.sum(QTY).alias(QTY),
+        F.sum(AMOUNT).alias(AMOUNT),
+    )
+    return keyed_members(per_supplier, spec)
+
+
+def top_products(members: DataFrame, k: int = 10) -> DataFrame:
+    """Top k keyed product members by revenue."""
     return _top_from_members(
-        keyed, spec.key, k,
+        members, "product_key", k,
         {"product_name": "product_name", "product_category": "product_category", "product_brand": "product_brand"},
         {
             "orders_count": orders_count(),
@@ -313,12 +349,10 @@ def product_sales_from_staged(staged: DataFrame, layout: RawLayout, k: int = 10)
     )
 
 
-def customer_sales_from_staged(staged: DataFrame, layout: RawLayout, k: int = 10) -> DataFrame:
-    """Top k customers by spend, computed from staged rows."""
-    spec = layout.dimension("customers")
-    keyed = keyed_members(member_totals(staged, spec), spec)
+def top_customers(members: DataFrame, k: int = 10) -> DataFrame:
+    """Top k keyed customer members by spend."""
     return _top_from_members(
-        keyed, spec.key, k,
+        members, "customer_key", k,
         {
             "customer_name": full_name("customer_first_name", "customer_last_name"),
             "customer_email": "customer_email",
@@ -334,12 +368,10 @@ def customer_sales_from_staged(staged: DataFrame, layout: RawLayout, k: int = 10
     )
 
 
-def store_sales_from_staged(staged: DataFrame, layout: RawLayout, k: int = 5) -> DataFrame:
-    """Top k stores by revenue, computed from staged rows."""
-    spec = layout.dimension("stores")
-    keyed = keyed_members(member_totals(staged, spec), spec)
+def top_stores(members: DataFrame, k: int = 5) -> DataFrame:
+    """Top k keyed store members by revenue."""
     return _top_from_members(
-        keyed, spec.key, k,
+        members, "store_key", k,
         {"store_name": "store_name", "store_city": "store_city", "store_country": "store_country"},
         {
             "orders_count": orders_count(),
@@ -351,24 +383,10 @@ def store_sales_from_staged(staged: DataFrame, layout: RawLayout, k: int = 5) ->
     )
 
 
-def supplier_sales_from_staged(staged: DataFrame, layout: RawLayout, k: int = 5) -> DataFrame:
-    """Top k suppliers by revenue with distinct products sold, computed from staged rows.
-
-    Rows are combined per (supplier tuple, product tuple) first; each such row
-    is one distinct product of the supplier.
-    """
-    spec = layout.dimension("suppliers")
-    products = layout.dimension("products")
-    pairs = member_totals(staged, spec, extra=products.attributes)
-    per_supplier = pairs.groupBy(*spec.attributes).agg(
-        F.count(F.lit(1)).cast("long").alias("products_count"),
-        F.sum(N).alias(N),
-        F.sum(QTY).alias(QTY),
-        F.sum(AMOUNT).alias(AMOUNT),
-    )
-    keyed = keyed_members(per_supplier, spec)
+def top_suppliers(members: DataFrame, k: int = 5) -> DataFrame:
+    """Top k keyed supplier members by revenue."""
     return _top_from_members(
-        keyed, spec.key, k,
+        members, "supplier_key", k,
         {"supplier_name": "supplier_name", "supplier_city": "supplier_city", "supplier_country": "supplier_country"},
         {
             "products_count": F.col("products_count"),
@@ -380,12 +398,10 @@ def supplier_sales_from_staged(staged: DataFrame, layout: RawLayout, k: int = 5)
     )
 
 
-def product_quality_from_staged(staged: DataFrame, layout: RawLayout) -> DataFrame:
-    """Every sold product by rating and review count, computed from staged rows."""
-    spec = layout.dimension("products")
-    keyed = keyed_members(member_totals(staged, spec), spec)
-    out = keyed.select(
-        F.col(spec.key).cast("int").alias(spec.key),
+def products_by_quality(members: DataFrame) -> DataFrame:
+    """Every keyed product member by rating, then review count, with its sales."""
+    out = members.select(
+        F.col("product_key").cast("int").alias("product_key"),
         "product_name",
         "product_category",
         "product_brand",
@@ -398,7 +414,7 @@ def product_quality_from_staged(staged: DataFrame, layout: RawLayout) -> DataFra
     return out.orderBy(
         F.col("avg_rating").desc_nulls_last(),
         F.col("avg_reviews").desc_nulls_last(),
-        F.col(spec.key).asc_nulls_last(),
+        F.col("product_key").asc_nulls_last(),
     )
 
 
@@ -419,6 +435,28 @@ def supplier_estimates_from_staged(staged: DataFrame, layout: RawLayout, rsd: fl
     )
 
 
+def reports_from_staged(staged: DataFrame, layout: RawLayout) -> dict[str, DataFrame]:
+    """The six reports computed from staged rows, without building the fact.
+
+    The four keyed member tables are built at the same time.
+    """
+    members = run_together({
+        "products": lambda: product_member_sales(staged, layout),
+        "customers": lambda: customer_member_sales(staged, layout),
+        "stores": lambda: store_member_sales(staged, layout),
+        "suppliers": lambda: supplier_member_sales(staged, layout),
+    })
+    dated = staged.withColumn("date_key", date_key(layout.date_column))
+    return {
+        "report_product_sales": top_products(members["products"]),
+        "report_customer_sales": top_customers(members["customers"]),
+        "report_time_sales": time_sales(dated, build_date_dimension(staged, layout.date_column)),
+        "report_store_sales": top_stores(members["stores"]),
+        "report_supplier_sales": top_suppliers(members["suppliers"]),
+        "report_product_quality": products_by_quality(members["products"]),
+    }
+
+
 def _staged(spark: SparkSession, folder: str):
     layout = read_layout(spark, folder)
     staged = stage_typed(spread(read_input(spark, folder, "raw_sales")), layout)
@@ -430,12 +468,12 @@ def _staged(spark: SparkSession, folder: str):
 
 def report_product_sales(spark: SparkSession, folder: str) -> DataFrame:
     """Top 10 products by revenue."""
-    return product_sales_from_staged(*_staged(spark, folder))
+    return top_products(product_member_sales(*_staged(spark, folder)))
 
 
 def report_customer_sales(spark: SparkSession, folder: str) -> DataFrame:
     """Top 10 customers by spend."""
-    return customer_sales_from_staged(*_staged(spark, folder))
+    return top_customers(customer_member_sales(*_staged(spark, folder)))
 
 
 def report_time_sales(spark: SparkSession, folder: str) -> DataFrame:
@@ -446,22 +484,22 @@ def report_time_sales(spark: SparkSession, folder: str) -> DataFrame:
 
 def report_store_sales(spark: SparkSession, folder: str) -> DataFrame:
     """Top 5 stores by revenue."""
-    return store_sales_from_staged(*_staged(spark, folder))
+    return top_stores(store_member_sales(*_staged(spark, folder)))
 
 
 def report_supplier_sales(spark: SparkSession, folder: str) -> DataFrame:
     """Top 5 suppliers by revenue."""
-    return supplier_sales_from_staged(*_staged(spark, folder))
+    return top_suppliers(supplier_member_sales(*_staged(spark, folder)))
 
 
 def report_product_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Every sold product by rating and review count."""
-    return product_quality_from_staged(*_staged(spark, folder))
+    return products_by_quality(product_member_sales(*_staged(spark, folder)))
 
 
 def report_row_count_audit(spark: SparkSession, folder: str) -> DataFrame:
     """Row counts of the six reports."""
-    return row_count_audit(all_reports(load_star(spark, folder, snapshot=True)))
+    return row_count_audit(reports_from_staged(*_staged(spark, folder)))
 
 
 def report_preview(spark: SparkSession, folder: str) -> DataFrame:
