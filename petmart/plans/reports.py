@@ -10,7 +10,6 @@ total / orders.  Top-k reports break ties by key, ascending.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -459,8 +458,7 @@ def reports_from_staged(staged: DataFrame, layout: RawLayout) -> dict[str, DataF
 
 def _staged(spark: SparkSession, folder: str):
     layout = read_layout(spark, folder)
-    staged = stage_typed(spread(read_input(spark, folder, "raw_sales")), layout)
-    return staged.persist(StorageLevel.MEMORY_AND_DISK), layout
+    return stage_typed(spread(read_input(spark, folder, "raw_sales")), layout), layout
 
 
 # Jobs over the tables of a folder.

@@ -12,7 +12,6 @@ from __future__ import annotations
 
 from functools import cached_property
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -59,17 +58,14 @@ class Star:
 
     With ``snapshot=True`` the staged rows (with their row ids) are stored once
     in the shared work folder, so every table of the star comes from the same
-    reading of the input.  Otherwise they are kept in executor memory (spilling
-    to disk) while the star is built, so the input is scanned and converted once.
+    reading of the input.  Otherwise each table reads and converts only the
+    raw columns it needs.
     """
 
     def __init__(self, raw: DataFrame, layout: RawLayout, *, snapshot: bool = False):
         self.layout = layout
         staged = stage_typed(spread(add_row_id(raw, ROW_ID)), layout, keep=[ROW_ID])
-        if snapshot:
-            self.staged = materialize(staged, "staged_sales")
-        else:
-            self.staged = staged.persist(StorageLevel.MEMORY_AND_DISK)
+        self.staged = materialize(staged, "staged_sales") if snapshot else staged
         self._dims: dict[str, DataFrame] = {}
 
     def spec(self, name: str) -> Dimension:
@@ -249,24 +245,28 @@ def dim_dates(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def fact_sales(spark: SparkSession, folder: str) -> DataFrame:
-    """Sales fact of the raw sales in ``folder``, numbered in reading order."""
-    return load_star(spark, folder, snapshot=True).fact()
+    """Sales fact of the raw sales in ``folder``, numbered in reading order.
+
+    The stored input does not change while the job runs and its scan is
+    deterministic, so dimensions and fact may each read it.
+    """
+    return load_star(spark, folder).fact()
 
 
 def fact_sales_stable_keys(spark: SparkSession, folder: str) -> DataFrame:
     """Sales fact numbered by its own columns, independent of reading order."""
-    return stable_fact(load_star(spark, folder, snapshot=True))
+    return stable_fact(load_star(spark, folder))
 
 
 def star_integrity_audit(spark: SparkSession, folder: str) -> DataFrame:
     """Member counts and resolved facts per dimension of the star."""
-    star = load_star(spark, folder, snapshot=True)
+    star = load_star(spark, folder)
     return integrity_audit(star, star.fact(sale_key=False))
 
 
 def sales_wide_view(spark: SparkSession, folder: str) -> DataFrame:
     """One flat row per sale with all member attributes."""
-    star = load_star(spark, folder, snapshot=True)
+    star = load_star(spark, folder)
     return wide_view(star, star.fact())
 
 
