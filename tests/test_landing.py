@@ -9,7 +9,13 @@ import io
 import pytest
 from pyspark.sql import functions as F
 
-from petmart.plans.ingest import header_verdicts, ingest_drops, record_counts
+from petmart.plans.ingest import (
+    MissingColumnsError,
+    header_verdicts,
+    ingest_drops,
+    record_counts,
+    require_accepted,
+)
 from petmart.sources.landing import records_by_name, split_files
 from tests.conftest import tables
 
@@ -109,3 +115,13 @@ def test_ingest_matches_python_csv(spark, layout):
     assert got == sorted(want)
     rejected = {r.drop_id for r in ingested.rejected.collect()}
     assert rejected == {d for d, good in ok.items() if not good}
+
+
+def test_strict_ingest_names_every_missing_column(spark, layout):
+    cols = [c for c in layout.columns if c not in ("sale_date", "store_city")]
+    files = spark.createDataFrame(
+        [(1, 7, "f.csv", dt.datetime(2024, 1, 1), ",".join(cols) + "\n")],
+        "file_id long, drop_id long, file_name string, landed_at timestamp, body string",
+    )
+    with pytest.raises(MissingColumnsError, match="sale_date, store_city"):
+        require_accepted(ingest_drops(files, layout))
