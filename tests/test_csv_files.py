@@ -1,0 +1,42 @@
+"""CSV folders read with Spark's reader: quoting, headers, required columns, order."""
+
+from __future__ import annotations
+
+import os
+import tempfile
+
+import pytest
+
+from petmart.sources.csv_files import MissingColumnsError, read_csv_extracts
+
+
+def _write(folder, name, text):
+    path = os.path.join(folder, name)
+    with open(path, "w", encoding="utf-8", newline="") as out:
+        out.write(text)
+
+
+def test_reads_every_file_with_quotes_and_trimmed_headers(spark):
+    # Made-up extract files in a folder whose name has a space and non-ASCII letters.
+    root = os.path.join(tempfile.mkdtemp(prefix="csv-"), "données brutes")
+    os.makedirs(root)
+    _write(root, "a.csv", ' id , name ,note,extra\n1,"Ann, ""A""","two\nlines",e\n2,,x,\n')
+    _write(root, "b.csv", " id , name ,note,extra\n3,Bo,,surplus\n")
+    rows = read_csv_extracts(spark, os.path.join(root, "*.csv"), ["id", "name", "note"]).collect()
+    got = sorted(tuple(r) for r in rows)
+    assert got == [("1", 'Ann, "A"', "two\nlines"), ("2", None, "x"), ("3", "Bo", None)]
+
+
+def test_missing_columns_are_all_named(spark):
+    root = tempfile.mkdtemp(prefix="csv-")
+    _write(root, "a.csv", "id,note\n1,x\n")
+    with pytest.raises(MissingColumnsError, match="name, price"):
+        read_csv_extracts(spark, os.path.join(root, "*.csv"), ["id", "name", "note", "price"])
+
+
+def test_reordered_columns_fail(spark):
+    root = tempfile.mkdtemp(prefix="csv-")
+    _write(root, "a.csv", "id,name\n1,x\n")
+    _write(root, "b.csv", "name,id\ny,2\n")
+    with pytest.raises(Exception):
+        read_csv_extracts(spark, os.path.join(root, "*.csv"), ["id", "name"]).collect()
