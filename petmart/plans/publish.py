@@ -21,7 +21,7 @@ from petmart.layout import RawLayout
 from petmart.operators.partitioning import spread
 from petmart.plans.staging import stage_typed
 from petmart.sources.inputs import read_input, read_layout
-from petmart.runtime import materialize, run_together, scratch_path
+from petmart.runtime import run_together, scratch_path
 from petmart.sources.sinks import (
     FileTransport,
     insert_json_rows,
@@ -128,9 +128,9 @@ def send_reports_http(reports: dict[str, DataFrame], transport) -> None:
 
 
 def _reports(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
-    """The six reports of the raw sales in ``folder``, from one stored staging of the input."""
+    """The six reports of the raw sales stored in ``folder`` (read-only input)."""
     layout = read_layout(spark, folder)
-    staged = materialize(stage_typed(spread(read_input(spark, folder, "raw_sales")), layout), "staged_sales")
+    staged = stage_typed(spread(read_input(spark, folder, "raw_sales")), layout)
     return reports_from_staged(staged, layout)
 
 
