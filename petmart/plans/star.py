@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from petmart.functions.calendar import date_key, date_parts, day_of_week
+from petmart.functions.parsing import parse_date
 from petmart.layout import Dimension, RawLayout
 from petmart.operators.keys import add_dense_key, add_row_id, number_by_row_id
 from petmart.operators.lookup import lookup_key_null_safe
@@ -240,8 +241,9 @@ def dim_suppliers(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def dim_dates(spark: SparkSession, folder: str) -> DataFrame:
-    """Date dimension of the raw sales in ``folder``."""
-    return load_star(spark, folder).dim_dates
+    """Date dimension of the raw sales in ``folder`` (needs only the sale date column)."""
+    raw = spread(read_input(spark, folder, "raw_sales"))
+    return build_date_dimension(raw.select(parse_date("sale_date").alias("sale_date")))
 
 
 def fact_sales(spark: SparkSession, folder: str) -> DataFrame:
