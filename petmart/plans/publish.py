@@ -17,7 +17,6 @@ from pyspark.sql import types as T
 from pyspark.sql.types import StructType
 
 from petmart.plans.reports import REPORTS, reports_from_staged
-from petmart.layout import RawLayout
 from petmart.operators.partitioning import spread
 from petmart.plans.staging import stage_typed
 from petmart.sources.inputs import read_input, read_layout

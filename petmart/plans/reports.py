@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 from petmart.functions.measures import exact_amount, full_name, round_half_up
 from petmart.operators.aggregate import (
     AMOUNT,
-    AMOUNT_N,
     N,
     QTY,
     attach_members,
