@@ -11,6 +11,7 @@ has one row per partition, so shipping it to every task has a fixed bound.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -88,27 +89,30 @@ def add_dense_key(
 ) -> DataFrame:
     """Number the rows 1..N by ``order_by`` (each ascending, NULLs last).
 
-    The input is stored once.  A table whose stored row count is at most
-    ``single_task_rows`` is sorted and numbered by one task; a larger one is
-    range-partitioned and sorted in parallel, and each row's number is its
-    position plus the rows of earlier partitions.  ``tiebreak`` columns only
+    The input is kept (memory, then disk) while it is counted.  A table of at
+    most ``single_task_rows`` rows is sorted and numbered by one task; numbers
+    then depend only on the order of the rows, so a recomputation after a lost
+    executor gives the same numbers.  A larger table is range-partitioned and
+    sorted in parallel, stored once (its range bounds come from a sample), and
+    each row's number is its position plus the rows of earlier partitions.  ``tiebreak`` columns only
     spread equal rows over partitions; use them when rows that tie are
     interchangeable.  Returns ``df``'s columns plus the key.
     """
     order = _order(order_by) + _order(tiebreak or [])
-    stored = materialize(df, label)
-    total = stored.count()
+    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
+    total = kept.count()
     _check_total(total, key_type)
     if total <= single_task_rows:
-        ordered = stored.coalesce(1).sortWithinPartitions(*order)
+        ordered = kept.coalesce(1).sortWithinPartitions(*order)
         return ordered.withColumn(key_name, (F.monotonically_increasing_id() + F.lit(1)).cast(key_type))
     ranged = (
-        stored.repartitionByRange(*order)
+        kept.repartitionByRange(*order)
         .sortWithinPartitions(*order)
         .withColumn(_PART, F.spark_partition_id())
         .withColumn(_POS, F.monotonically_increasing_id())
     )
-    placed = materialize(ranged, label + "-ranged")
+    placed = materialize(ranged, label)
+    kept.unpersist()
     counts = placed.groupBy(_PART).agg(F.count(F.lit(1)).alias("__n"))
     local = F.col(_POS).bitwiseAND(F.lit(_POSITION_MASK))
     keyed = _assign(placed, F.col(_PART), local, counts, key_name, key_type)
