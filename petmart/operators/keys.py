@@ -1,11 +1,11 @@
 """Dense keys and row numbering without funnelling a large table through one task.
 
 ``Window.orderBy(...)`` without a partition moves every row to one task.  Here
-only a table proven small by its stored row count is numbered by one task;
-larger ones are range-partitioned and sorted in parallel instead; each row records
-its partition and position, that result is stored once (the range bounds come
-from a sample, so it must not be recomputed), and a row's number is its position
-plus the row count of all earlier partitions.  The table of per-partition counts
+only a table proven small by its counted rows is numbered by one task; larger
+ones are range-partitioned and sorted in parallel instead: each row records its
+partition and position, that result is stored once (the range bounds come from a
+sample, so it must not be recomputed), and a row's number is its position plus
+the row count of all earlier partitions.  The table of per-partition counts
 has one row per partition, so shipping it to every task has a fixed bound.
 """
 
@@ -41,7 +41,7 @@ def _offset_column(counts: DataFrame, part: Column, key_type: str):
     table, whose size is bounded by the partition count.
     """
     rows = counts.orderBy(_PART).limit(_LITERAL_OFFSETS + 1).collect()
-    if len(rows) <= _LITERAL_OFFSETS:
+    if len(rows) <= _LITERAL_OFFSETS and all(r[_PART] < _LITERAL_OFFSETS for r in rows):
         total = sum(r["__n"] for r in rows)
         _check_total(total, key_type)
         starts, running = {}, 0
@@ -94,9 +94,9 @@ def add_dense_key(
     then depend only on the order of the rows, so a recomputation after a lost
     executor gives the same numbers.  A larger table is range-partitioned and
     sorted in parallel, stored once (its range bounds come from a sample), and
-    each row's number is its position plus the rows of earlier partitions.  ``tiebreak`` columns only
-    spread equal rows over partitions; use them when rows that tie are
-    interchangeable.  Returns ``df``'s columns plus the key.
+    each row's number is its position plus the rows of earlier partitions.
+    ``tiebreak`` columns only spread equal rows over partitions; use them when
+    rows that tie are interchangeable.  Returns ``df``'s columns plus the key.
     """
     order = _order(order_by) + _order(tiebreak or [])
     kept = df.persist(StorageLevel.MEMORY_AND_DISK)

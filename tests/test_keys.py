@@ -52,3 +52,14 @@ def test_large_tables_are_numbered_in_parallel(spark):
     keyed = add_dense_key(df, "k", ["v", "id"], single_task_rows=100)
     plan = keyed._jdf.queryExecution().executedPlan().toString()
     assert "SinglePartition" not in plan and "Window" not in plan and "Coalesce 1" not in plan
+
+
+def test_many_partitions_use_the_offsets_table(spark, monkeypatch):
+    from petmart.operators import keys
+
+    monkeypatch.setattr(keys, "_LITERAL_OFFSETS", 3)
+    df = spark.range(0, 2000, numPartitions=9)
+    numbered = number_by_row_id(add_row_id(df, "rid"), "rid", "n")
+    assert all(r.n == r.id + 1 for r in numbered.collect())
+    keyed = add_dense_key(df.select((F.col("id") * 7 % 2000).alias("v")), "k", ["v"], single_task_rows=0)
+    assert sorted((r.v, r.k) for r in keyed.collect()) == [(v, v + 1) for v in range(2000)]
