@@ -125,3 +125,20 @@ def test_strict_ingest_names_every_missing_column(spark, layout):
     )
     with pytest.raises(MissingColumnsError, match="sale_date, store_city"):
         require_accepted(ingest_drops(files, layout))
+
+
+def test_landing_files_read_from_a_folder(spark):
+    import os
+    import tempfile
+
+    from petmart.sources.landing import read_landing_files
+
+    # Made-up deliveries written as real files.
+    root = tempfile.mkdtemp(prefix="landing-")
+    os.makedirs(os.path.join(root, "drop_1"))
+    with open(os.path.join(root, "drop_1", "ventes n°1.csv"), "w", encoding="utf-8", newline="") as out:
+        out.write('a,b\r\n1,"x\r\ny"\r\n2,\r\n')
+    files = read_landing_files(spark, os.path.join(root, "drop_*", "*"))
+    rows = records_by_name(split_files(files), ["a", "b"], keep=("path",)).collect()
+    assert sorted((r.a, r.b) for r in rows) == [("1", "x\ny"), ("2", None)]
+    assert {r.path for r in rows} == {"drop_1/ventes n°1.csv"}
