@@ -12,11 +12,13 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# One record: runs of unquoted text or whole quoted sections, then its line end.
-RECORD = r'((?:[^"\n]++|"[^"]*+")*+)\n'
-# One field after its leading comma (a comma is put before the first field), quoted
-# or up to the next comma.  Every match is non-empty, so no field is skipped.
-FIELD = r',("(?:[^"]++|"")*+"|[^,]*+)'
+# A field: in quotes, with what follows the closing quote up to the comma, or plain text in
+# which quotes mean nothing.  A quote that is never closed reaches to the end of the text.
+_PLAIN = r"(?:[^,\r\n]++|\r(?!\n))*+"
+_FIELD = rf'(?:"(?:[^"]++|"")*+(?:"{_PLAIN}|\z)|(?!"){_PLAIN})'
+RECORD = rf"(?!\z)({_FIELD}(?:,{_FIELD})*+)(?:\r?\n|\z)"
+# A field after its leading comma (a comma is put before the first one), so no match is empty.
+FIELD = rf",({_FIELD})"
 
 
 def _col(c) -> Column:
@@ -25,9 +27,13 @@ def _col(c) -> Column:
 
 def records(body) -> Column:
     """array<string>: the records of a CSV text, header first, without line ends."""
-    text = F.regexp_replace(_col(body), "\r\n", "\n")
-    terminated = F.when(text.endswith("\n"), text).otherwise(F.concat(text, F.lit("\n")))
-    return F.regexp_extract_all(terminated, F.lit(RECORD), 1)
+    text = _col(body)
+    return F.when(text == "", F.array(F.lit(""))).otherwise(F.regexp_extract_all(text, F.lit(RECORD), 1))
+
+
+def first_record(body) -> Column:
+    """The first record of a CSV text, without reading the others."""
+    return F.regexp_extract(_col(body), "^" + RECORD, 1)
 
 
 def raw_fields(record) -> Column:
@@ -38,8 +44,9 @@ def raw_fields(record) -> Column:
 def unquote(field) -> Column:
     """A field's value: outer quotes removed, doubled quotes halved, empty as NULL."""
     f = _col(field)
-    inner = F.regexp_replace(F.regexp_extract(f, r'(?s)^"(.*)"$', 1), '""', '"')
-    value = F.when(f.startswith('"'), inner).otherwise(f)
+    inner = F.regexp_replace(F.regexp_extract(f, r'^"((?:[^"]++|"")*+)', 1), '""', '"')
+    after = F.regexp_extract(f, r'(?s)^"(?:[^"]++|"")*+"(.*)$', 1)
+    value = F.when(f.startswith('"'), F.concat(inner, after)).otherwise(f)
     return F.nullif(value, F.lit(""))
 
 

@@ -76,6 +76,10 @@ class RawLayout:
     def dimension(self, name: str) -> Dimension:
         return Dimension(name, ENTITY_KEYS[name], self.dim_columns[name])
 
+    def types_of(self, dimension: str) -> dict[str, str]:
+        """Staged type of each attribute of a dimension."""
+        return {c: self.staged_types[c] for c in self.dim_columns[dimension]}
+
     @property
     def dimensions(self) -> tuple[Dimension, ...]:
         return tuple(self.dimension(n) for n in ENTITY_KEYS)

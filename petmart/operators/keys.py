@@ -1,149 +1,65 @@
-"""Dense keys and row numbering without funnelling a large table through one task.
+"""Dense keys and row numbers without sending a table through one task.
 
-``Window.orderBy(...)`` without a partition moves every row to one task.  Here
-only a table proven small by its counted rows is numbered by one task; larger
-ones are range-partitioned and sorted in parallel instead: each row records its
-partition and position, that result is stored once (the range bounds come from a
-sample, so it must not be recomputed), and a row's number is its position plus
-the row count of all earlier partitions.  The table of per-partition counts
-has one row per partition, so shipping it to every task has a fixed bound.
+A table is range-partitioned and sorted in parallel, or read in the order it is stored.
+A row's number is its position within its part plus the rows of all earlier parts.  The
+only thing gathered is one count per part (partition or file).
 """
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
-from pyspark.sql import Column, DataFrame, Window
+from itertools import accumulate
+
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from petmart.runtime import materialize
 
-_POSITION_BITS = 33  # monotonically_increasing_id keeps the partition above bit 33
-_POSITION_MASK = (1 << _POSITION_BITS) - 1
+_POSITION_MASK = (1 << 33) - 1  # monotonically_increasing_id keeps the partition above bit 33
 INT_MAX = 2**31 - 1
 
 _PART = "__part"
 _POS = "__pos"
 
 
-def _order(cols) -> list[Column]:
-    return [F.col(c).asc_nulls_last() if isinstance(c, str) else c for c in cols]
-
-
-# Up to this many partitions, offsets travel inside the plan as a literal array.
-_LITERAL_OFFSETS = 20_000
-
-
-def _offset_column(counts: DataFrame, part: Column, key_type: str):
-    """(offset column, offsets table or None): rows of all partitions before ``part``.
-
-    ``counts`` has one row per partition (``__part``, ``__n``).  Few partitions
-    are collected and inlined as an array; many are joined as a broadcast
-    table, whose size is bounded by the partition count.
-    """
-    rows = counts.orderBy(_PART).limit(_LITERAL_OFFSETS + 1).collect()
-    if len(rows) <= _LITERAL_OFFSETS and all(r[_PART] < _LITERAL_OFFSETS for r in rows):
-        total = sum(r["__n"] for r in rows)
-        _check_total(total, key_type)
-        starts, running = {}, 0
-        for r in rows:
-            starts[r[_PART]] = running
-            running += r["__n"]
-        size = max(starts) + 1 if starts else 1
-        table = F.array(*[F.lit(starts.get(i, 0)).cast("long") for i in range(size)])
-        return F.element_at(table, part.cast("int") + 1), None
-    total = counts.agg(F.sum("__n")).first()[0] or 0
-    _check_total(total, key_type)
-    before = Window.orderBy(_PART).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select(
-        _PART, F.coalesce(F.sum("__n").over(before), F.lit(0)).alias("__offset")
-    )
-    return F.col("__offset"), offsets
-
-
-def _check_total(total: int, key_type: str) -> None:
+def _number(df: DataFrame, position: Column, name: str, key_type: str) -> DataFrame:
+    """Add ``position`` within the row's part to the rows of all earlier parts, counting from 1."""
+    counts = df.groupBy(_PART).agg(F.count(F.lit(1)).alias("n")).orderBy(_PART).collect()
+    total = sum(r["n"] for r in counts)
     if key_type == "int" and total > INT_MAX:
         raise OverflowError(f"{total} rows do not fit int keys; use key_type='long'")
-
-
-def _assign(df: DataFrame, part: Column, local: Column, counts: DataFrame, key_name: str, key_type: str):
-    offset, offsets = _offset_column(counts, part, key_type)
-    if offsets is not None:
-        df = df.withColumn(_PART, part).join(F.broadcast(offsets), _PART)
-    key = (offset + local + F.lit(1)).cast(key_type)
-    return df.withColumn(key_name, key).drop("__offset")
-
-
-# Up to this many rows, numbering is one sorted task: the count is checked first.
-SINGLE_TASK_ROWS = 250_000
+    before = accumulate((r["n"] for r in counts), initial=0)
+    offsets = [(r[_PART], start) for r, start in zip(counts, before, strict=False)]
+    schema = f"{_PART} {df.schema[_PART].dataType.simpleString()}, __start long"
+    offsets = df.sparkSession.createDataFrame(offsets, schema)
+    numbered = df.join(F.broadcast(offsets), _PART, "left")  # one row per part
+    return numbered.withColumn(name, (F.col("__start") + position + 1).cast(key_type)).drop(_PART, _POS, "__start")
 
 
 def add_dense_key(
-    df: DataFrame,
-    key_name: str,
-    order_by: list,
-    *,
-    tiebreak: list | None = None,
-    key_type: str = "int",
-    label: str = "keys",
-    single_task_rows: int = SINGLE_TASK_ROWS,
+    df: DataFrame, key_name: str, order_by: list, *, tiebreak: list | None = None, key_type: str = "int", label: str = "keys"
 ) -> DataFrame:
     """Number the rows 1..N by ``order_by`` (each ascending, NULLs last).
 
-    The input is kept (memory, then disk) while it is counted.  A table of at
-    most ``single_task_rows`` rows is sorted and numbered by one task; numbers
-    then depend only on the order of the rows, so a recomputation after a lost
-    executor gives the same numbers.  A larger table is range-partitioned and
-    sorted in parallel, stored once (its range bounds come from a sample), and
-    each row's number is its position plus the rows of earlier partitions.
-    ``tiebreak`` columns only spread equal rows over partitions; use them when
-    rows that tie are interchangeable.  Returns ``df``'s columns plus the key.
+    The sorted rows are stored once under a new path, since the bounds of their ranges come
+    from a sample.  ``tiebreak`` columns only spread equal rows over partitions; use them
+    when rows that tie are interchangeable.
     """
-    order = _order(order_by) + _order(tiebreak or [])
-    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
-    total = kept.count()
-    _check_total(total, key_type)
-    if total <= single_task_rows:
-        ordered = kept.coalesce(1).sortWithinPartitions(*order)
-        return ordered.withColumn(key_name, (F.monotonically_increasing_id() + F.lit(1)).cast(key_type))
-    ranged = (
-        kept.repartitionByRange(*order)
-        .sortWithinPartitions(*order)
-        .withColumn(_PART, F.spark_partition_id())
-        .withColumn(_POS, F.monotonically_increasing_id())
-    )
-    placed = materialize(ranged, label)
-    kept.unpersist()
-    counts = placed.groupBy(_PART).agg(F.count(F.lit(1)).alias("__n"))
-    local = F.col(_POS).bitwiseAND(F.lit(_POSITION_MASK))
-    keyed = _assign(placed, F.col(_PART), local, counts, key_name, key_type)
-    return keyed.drop(_PART, _POS)
-
+    order = [F.col(c).asc_nulls_last() if isinstance(c, str) else c for c in [*order_by, *(tiebreak or [])]]
+    placed = df.repartitionByRange(*order).sortWithinPartitions(*order)
+    placed = placed.withColumn(_PART, F.spark_partition_id()).withColumn(_POS, F.monotonically_increasing_id())
+    placed = materialize(placed, label)
+    return _number(placed, F.col(_POS).bitwiseAND(F.lit(_POSITION_MASK)), key_name, key_type)
 
-def add_row_id(df: DataFrame, name: str = "raw_row_id") -> DataFrame:
-    """Tag rows with a unique long id that rises in reading order (not dense).
 
-    Take it directly on a scan: the id holds the scan partition and the row's
-    position in it, which is what ``number_by_row_id`` relies on.
-    """
-    return df.withColumn(name, F.monotonically_increasing_id())
-
-
-def number_by_row_id(
-    df: DataFrame,
-    row_id: str,
-    key_name: str,
-    *,
-    counted: DataFrame | None = None,
-    key_type: str = "int",
-) -> DataFrame:
-    """Number rows 1..N in row-id order, for ids made by ``add_row_id`` on every row of a scan.
+def number_stored_rows(df: DataFrame, name: str, key_type: str = "long") -> DataFrame:
+    """Number the rows of a stored table 1..N by file path and position in the file.
 
-    A row's number is its position in its scan partition plus the rows of all
-    earlier partitions; no sort or shuffle of the rows is needed.  ``counted``
-    may name a cheaper table with the same row ids to count partitions from.
+    Take it directly on a Parquet scan.  Rows that come from elsewhere are stored first.
     """
-    part = F.shiftright(F.col(row_id), _POSITION_BITS)
-    source = df if counted is None else counted
-    counts = source.groupBy(part.alias(_PART)).agg(F.count(F.lit(1)).alias("__n"))
-    local = F.col(row_id).bitwiseAND(F.lit(_POSITION_MASK))
-    return _assign(df, part, local, counts, key_name, key_type).drop(_PART)
+    place = [F.col("_metadata.file_path").alias(_PART), F.col("_metadata.row_index").alias(_POS)]
+    try:
+        placed = df.select("*", *place)
+    except AnalysisException:
+        placed = materialize(df, "numbered").select("*", *place)
+    return _number(placed, F.col(_POS), name, key_type)

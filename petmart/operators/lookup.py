@@ -1,37 +1,19 @@
-"""Joins of the star: attribute lookups and fact-to-dimension joins."""
+"""Finding the dimension member of a row by a digest of its attributes."""
 
 from __future__ import annotations
 
-from functools import reduce
+from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def lookup_key_null_safe(facts: DataFrame, dim: DataFrame, key: str, attributes) -> DataFrame:
-    """Append the key of the member whose attribute tuple equals the row's.
+def tuple_digest(types: Mapping[str, str]) -> Column:
+    """A 128-bit digest of the named columns; equal exactly when the tuples are.
 
-    A left join on every attribute where NULL matches NULL; rows keep their
-    count because members are distinct tuples.  Spark picks the strategy from
-    the dimension's measured size: a broadcast when it is small, otherwise a
-    sort-merge join whose skewed partitions adaptive execution splits.
+    NULL equals NULL and differs from empty text, NaN equals NaN and -0.0 equals 0.0, as in
+    grouping.  ``types`` maps each column to its type.  Joins and groupings by the digest
+    sort and shuffle a short key instead of every attribute's text.
     """
-    renamed = {a: f"__dim_{a}" for a in attributes}
-    d = dim.select(F.col(key), *[F.col(a).alias(renamed[a]) for a in attributes])
-    cond = reduce(
-        lambda x, y: x & y,
-        [facts[a].eqNullSafe(d[renamed[a]]) for a in attributes],
-    )
-    return facts.join(d, cond, "left").drop(*renamed.values())
-
-
-def resolve_star_keys(facts: DataFrame, dimensions) -> DataFrame:
-    """Apply the null-safe lookup for each (dimension table, spec) in turn."""
-    for dim_df, spec in dimensions:
-        facts = lookup_key_null_safe(facts, dim_df, spec.key, spec.attributes)
-    return facts
-
-
-def join_fact_dimension(facts: DataFrame, dim: DataFrame, key: str, columns) -> DataFrame:
-    """Left join on a surrogate key: unmatched facts stay, with NULL attributes."""
-    return facts.join(dim.select(key, *columns), key, "left")
+    values = [(F.col(c) + F.lit(0.0) if kind == "double" else F.col(c)).alias(c) for c, kind in types.items()]
+    return F.md5(F.to_json(F.struct(*values), {"ignoreNullFields": "false"}))

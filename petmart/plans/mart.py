@@ -15,7 +15,7 @@ from petmart.plans.ingest import ingest_drops, write_raw_table
 from petmart.plans.publish import publish_all
 from petmart.plans.reports import REPORTS, reports_of
 from petmart.plans.star import Star
-from petmart.runtime import scratch_path
+from petmart.runtime import scratch_path, temporary_copies
 from petmart.sources.inputs import read_input, read_layout
 from petmart.sources.tables import TableStore
 
@@ -35,11 +35,12 @@ def write_star(store: TableStore, raw: DataFrame, layout: RawLayout) -> dict[str
 
     The fact must hold exactly one row per raw row; the commit is refused otherwise.
     """
-    star = Star(raw, layout, snapshot=True)
-    tables = dict(star.dimensions())
-    tables["fact_sales"] = star.fact()
-    expected = {"fact_sales": star.staged.count()}
-    return store.write({t: tables[t] for t in STAR_TABLES}, expected=expected)
+    with temporary_copies(raw.sparkSession):
+        star = Star(raw, layout, snapshot=True)
+        tables = dict(star.dimensions())
+        tables["fact_sales"] = star.fact()
+        expected = {"fact_sales": star.staged.count()}
+        return store.write({t: tables[t] for t in STAR_TABLES}, expected=expected)
 
 
 def stored_reports(store: TableStore) -> dict[str, DataFrame]:

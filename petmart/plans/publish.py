@@ -17,10 +17,9 @@ from pyspark.sql import types as T
 from pyspark.sql.types import StructType
 
 from petmart.plans.reports import REPORTS, reports_from_staged
-from petmart.operators.partitioning import spread
 from petmart.plans.staging import stage_typed
 from petmart.sources.inputs import read_input, read_layout
-from petmart.runtime import run_together, scratch_path
+from petmart.runtime import materialize, run_together, scratch_path, temporary_copies
 from petmart.sources.sinks import (
     FileTransport,
     insert_json_rows,
@@ -116,9 +115,13 @@ def export_json(spark: SparkSession, reports: dict[str, DataFrame], root: str) -
 
 
 def send_reports_http(reports: dict[str, DataFrame], transport) -> None:
-    """Recreate each report's remote table and bulk-insert its rows, slice by slice."""
+    """Recreate each report's remote table and bulk-insert its rows, slice by slice.
+
+    A report is computed and stored before its old table is dropped, so a failing one
+    leaves the remote table as it was.
+    """
     for name, df in reports.items():
-        conformed = df.to(REPORT_SCHEMAS[name])
+        conformed = materialize(df.to(REPORT_SCHEMAS[name]), name)
         recreate_remote_table(transport, name, conformed.schema)
         insert_json_rows(conformed, name, transport)
 
@@ -129,14 +132,15 @@ def send_reports_http(reports: dict[str, DataFrame], transport) -> None:
 def _reports(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
     """The six reports of the raw sales stored in ``folder`` (read-only input)."""
     layout = read_layout(spark, folder)
-    staged = stage_typed(spread(read_input(spark, folder, "raw_sales")), layout)
+    staged = stage_typed(read_input(spark, folder, "raw_sales"), layout)
     return reports_from_staged(staged, layout)
 
 
 def publish_reports(spark: SparkSession, folder: str) -> DataFrame:
     """Publish the six reports to a new store; (report_name, rows) read back."""
     store = TableStore(spark, scratch_path(spark, "reports"))
-    publish_all(store, _reports(spark, folder))
+    with temporary_copies(spark):
+        publish_all(store, _reports(spark, folder))
     return store.current_counts(REPORTS).withColumnRenamed("table_name", "report_name")
 
 
@@ -147,7 +151,8 @@ def report_json_rows(spark: SparkSession, folder: str) -> DataFrame:
 
 def export_reports_json(spark: SparkSession, folder: str) -> DataFrame:
     """JSON-lines export of the six reports; counts read back from the files."""
-    return export_json(spark, _reports(spark, folder), scratch_path(spark, "export"))
+    with temporary_copies(spark):
+        return export_json(spark, _reports(spark, folder), scratch_path(spark, "export"))
 
 
 def publish_reports_http_sink(spark: SparkSession, folder: str) -> DataFrame:
@@ -157,7 +162,8 @@ def publish_reports_http_sink(spark: SparkSession, folder: str) -> DataFrame:
     number of JSON rows it carried.
     """
     capture = scratch_path(spark, "http-requests")
-    send_reports_http(_reports(spark, folder), FileTransport(capture))
+    with temporary_copies(spark):
+        send_reports_http(_reports(spark, folder), FileTransport(capture))
     requests = spark.read.text(capture, wholetext=True)
     first_line = F.substring_index("value", "\n", 1)
     return requests.select(

@@ -17,12 +17,10 @@ from petmart.functions.calendar import date_key
 from petmart.functions.measures import exact_amount, full_name, round_half_up
 from petmart.layout import Dimension, RawLayout
 from petmart.operators.aggregate import (
-    AMOUNT,
-    N,
-    QTY,
     attach_members,
     mean_amount,
     merge_partial_sales,
+    merged_measures,
     orders_count,
     partial_sales,
     top_k,
@@ -30,7 +28,7 @@ from petmart.operators.aggregate import (
     total_quantity,
 )
 from petmart.operators.keys import add_dense_key
-from petmart.operators.partitioning import spread
+from petmart.operators.lookup import tuple_digest
 from petmart.plans.staging import stage_typed
 from petmart.plans.star import Star, build_date_dimension, load_star
 from petmart.runtime import run_together
@@ -64,6 +62,12 @@ def _top_members(facts, dim, key, k, names: dict, measures: dict, rank_by: str)
     return _in_order(out, F.col(rank_by).desc_nulls_last(), F.col(key).asc_nulls_last())
 
 
+def _own_mean(column: str):
+    """A member's value as the rounded mean over its sales; NaN counts as missing, infinity stays."""
+    x = F.col(column).cast("double")
+    return F.when(~F.isnan(x), F.coalesce(round_half_up(exact_amount(x)), x))
+
+
 def product_sales(fact: DataFrame, products: DataFrame, k: int = 10) -> DataFrame:
     """Top k products by revenue with orders, units and mean sale amount."""
     return _top_members(
@@ -134,9 +138,7 @@ def supplier_sales(fact: DataFrame, suppliers: DataFrame, k: int = 5) -> DataFra
     per_pair = partial_sales(fact, ["supplier_key", "product_key"])
     per_supplier = per_pair.groupBy("supplier_key").agg(
         F.count("product_key").cast("long").alias("products_count"),
-        F.sum(N).alias(N),
-        F.sum(QTY).alias(QTY),
-        F.sum(AMOUNT).alias(AMOUNT),
+        *merged_measures(),
     )
     scored = per_supplier.select(
         "supplier_key",
@@ -193,8 +195,8 @@ def product_quality(fact: DataFrame, products: DataFrame) -> DataFrame:
         "product_name",
         "product_category",
         "product_brand",
-        round_half_up(exact_amount("product_rating")).alias("avg_rating"),
-        round_half_up(exact_amount(F.col("product_reviews").cast("double"))).alias("avg_reviews"),
+        _own_mean("product_rating").alias("avg_rating"),
+        _own_mean("product_reviews").alias("avg_reviews"),
     )
     joined = per_product.join(members, "product_key", "left")
     out = joined.select(
@@ -249,25 +251,6 @@ def preview(report: DataFrame, n: int = 5) -> DataFrame:
     return report.limit(n)
 
 
-def supplier_product_estimates(fact: DataFrame, suppliers: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Per supplier: exact order count and an estimate of distinct products sold.
-
-    A HyperLogLog sketch per group (relative standard deviation ``rsd``) is
-    merged map-side, so the cost does not grow with the number of products.
-    """
-    est = fact.groupBy("supplier_key").agg(
-        F.count(F.lit(1)).cast("long").alias("orders_count"),
-        F.approx_count_distinct("product_key", rsd).alias("est"),
-    )
-    joined = est.join(suppliers.select("supplier_key", "supplier_name"), "supplier_key", "left")
-    return joined.select(
-        F.col("supplier_key").cast("int").alias("supplier_key"),
-        "supplier_name",
-        "orders_count",
-        F.greatest(F.col("est"), F.lit(1)).cast("long").alias("products_estimate"),
-    )
-
-
 # Reports straight from staged rows.
 #
 # A member's key is a one-to-one function of its attribute tuple, so grouping
@@ -321,13 +304,10 @@ def supplier_member_sales(staged: DataFrame, layout: RawLayout) -> DataFrame:
     is one distinct product of the supplier.
     """
     spec = layout.dimension("suppliers")
-    products = layout.dimension("products")
-    pairs = member_totals(staged, spec, extra=products.attributes)
+    pairs = member_totals(staged, spec, extra=[tuple_digest(layout.types_of("products")).alias("product")])
     per_supplier = pairs.groupBy(*spec.attributes).agg(
         F.count(F.lit(1)).cast("long").alias("products_count"),
-        F.sum(N).alias(N),
-        F.sum(QTY).alias(QTY),
-        F.sum(AMOUNT).alias(AMOUNT),
+        *merged_measures(),
     )
     return keyed_members(per_supplier, spec)
 
@@ -403,8 +383,8 @@ def products_by_quality(members: DataFrame) -> DataFrame:
         "product_name",
         "product_category",
         "product_brand",
-        round_half_up(exact_amount("product_rating")).alias("avg_rating"),
-        round_half_up(exact_amount(F.col("product_reviews").cast("double"))).alias("avg_reviews"),
+        _own_mean("product_rating").alias("avg_rating"),
+        _own_mean("product_reviews").alias("avg_reviews"),
         orders_count().alias("orders_count"),
         total_quantity().alias("total_quantity_sold"),
         total_amount().alias("total_sales_amount"),
@@ -416,13 +396,17 @@ def products_by_quality(members: DataFrame) -> DataFrame:
     )
 
 
-def supplier_estimates_from_staged(staged: DataFrame, layout: RawLayout, rsd: float = 0.01) -> DataFrame:
-    """Per supplier: exact orders and a sketch estimate of distinct products, from staged rows."""
+def supplier_estimates_from_staged(staged: DataFrame, layout: RawLayout, sketch_bits: int = 14) -> DataFrame:
+    """Per supplier: exact orders and a sketch estimate of distinct products, from staged rows.
+
+    A supplier's sketch stays as small as its number of products and never exceeds
+    ``2 ** sketch_bits`` bytes; 14 bits err by less than one percent as a rule.
+    """
     spec = layout.dimension("suppliers")
-    products = layout.dimension("products")
+    product = tuple_digest(layout.types_of("products"))
     per_supplier = staged.groupBy(*spec.attributes).agg(
         F.count(F.lit(1)).cast("long").alias("orders_count"),
-        F.approx_count_distinct(F.struct(*products.attributes), rsd).alias("est"),
+        F.hll_sketch_estimate(F.hll_sketch_agg(product, F.lit(sketch_bits))).alias("est"),
     )
     keyed = keyed_members(per_supplier, spec)
     return keyed.select(
@@ -457,7 +441,7 @@ def reports_from_staged(staged: DataFrame, layout: RawLayout) -> dict[str, DataF
 
 def _staged(spark: SparkSession, folder: str):
     layout = read_layout(spark, folder)
-    return stage_typed(spread(read_input(spark, folder, "raw_sales")), layout), layout
+    return stage_typed(read_input(spark, folder, "raw_sales"), layout), layout
 
 
 # Jobs over the tables of a folder.

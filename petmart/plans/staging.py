@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from petmart.functions.parsing import parse_as, parse_int
 from petmart.layout import RawLayout
-from petmart.operators.keys import add_row_id
-from petmart.operators.partitioning import spread
+from petmart.operators.keys import number_stored_rows
+from petmart.operators.lookup import tuple_digest
 from petmart.sources.inputs import read_input, read_layout
 
 
@@ -78,12 +78,12 @@ def count_unparseable_values(raw: DataFrame, layout: RawLayout) -> DataFrame:
 def find_repeated_source_ids(raw: DataFrame) -> DataFrame:
     """Sale ids held by more than one raw row, with how many distinct raw tuples share them.
 
-    Rows are first counted per (id, whole tuple) so exact repeats collapse
-    before the regrouping by id.
+    Ids with a single row are dropped first; only then are whole rows compared, by digest.
     """
-    cols = raw.columns
-    with_id = raw.withColumn("source_id", parse_int("id")).where(F.col("source_id").isNotNull())
-    per_tuple = with_id.groupBy("source_id", *cols).agg(F.count(F.lit(1)).alias("n"))
+    source_id = parse_int("id").alias("source_id")
+    ids = raw.select(source_id).where(F.col("source_id").isNotNull()).groupBy("source_id").count().where("count > 1")
+    rows = raw.select(source_id, tuple_digest(dict(raw.dtypes)).alias("row")).join(ids, "source_id", "left_semi")
+    per_tuple = rows.groupBy("source_id", "row").agg(F.count(F.lit(1)).alias("n"))
     per_id = per_tuple.groupBy("source_id").agg(
         F.sum("n").cast("long").alias("rows"),
         F.count(F.lit(1)).cast("long").alias("distinct_rows"),
@@ -93,7 +93,7 @@ def find_repeated_source_ids(raw: DataFrame) -> DataFrame:
 
 def summarize_row_ids(raw: DataFrame, name: str = "raw_row_id") -> DataFrame:
     """Row count, distinct row ids and missing row ids of the tagged raw table."""
-    ids = spread(add_row_id(raw, name).select(name))
+    ids = number_stored_rows(raw, name).select(name)
     return ids.agg(
         F.count(F.lit(1)).cast("long").alias("rows"),
         F.count_distinct(name).cast("long").alias("distinct_ids"),
@@ -106,24 +106,24 @@ def summarize_row_ids(raw: DataFrame, name: str = "raw_row_id") -> DataFrame:
 
 def stage_typed_sales(spark: SparkSession, folder: str) -> DataFrame:
     """The raw sales rows with typed columns and ``source_id``."""
-    return stage_typed(spread(read_input(spark, folder, "raw_sales")), read_layout(spark, folder))
+    return stage_typed(read_input(spark, folder, "raw_sales"), read_layout(spark, folder))
 
 
 def typed_column_profile(spark: SparkSession, folder: str) -> DataFrame:
     """Conversion failure counts per converted column of the raw sales table."""
-    raw = spread(read_input(spark, folder, "raw_sales"))
+    raw = read_input(spark, folder, "raw_sales")
     return profile_typed_columns(raw, read_layout(spark, folder))
 
 
 def unparseable_value_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Distinct raw texts that fail conversion, per column, with row counts."""
-    raw = spread(read_input(spark, folder, "raw_sales"))
+    raw = read_input(spark, folder, "raw_sales")
     return count_unparseable_values(raw, read_layout(spark, folder))
 
 
 def repeated_source_ids(spark: SparkSession, folder: str) -> DataFrame:
     """Sale ids used by more than one raw row: exact repeats against reused ids."""
-    return find_repeated_source_ids(spread(read_input(spark, folder, "raw_sales")))
+    return find_repeated_source_ids(read_input(spark, folder, "raw_sales"))
 
 
 def raw_row_ids(spark: SparkSession, folder: str) -> DataFrame:

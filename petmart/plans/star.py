@@ -5,7 +5,7 @@ staged rows (NULL equal to NULL, NaN equal to NaN, text compared exactly).  Its
 key numbers the members 1..N in attribute order, each ascending with NULLs
 last, so one new tuple renumbers all later members and the fact must be rebuilt
 with its dimensions.  The fact keeps one row per raw row and swaps attributes
-for keys; ``sale_key`` follows the raw table's reading order.
+for keys; ``sale_key`` follows the order of the raw table's files and rows.
 """
 
 from __future__ import annotations
@@ -18,22 +18,20 @@ from pyspark.sql import functions as F
 from petmart.functions.calendar import date_key, date_parts, day_of_week
 from petmart.functions.parsing import parse_date
 from petmart.layout import Dimension, RawLayout
-from petmart.operators.keys import add_dense_key, add_row_id, number_by_row_id
-from petmart.operators.lookup import lookup_key_null_safe
-from petmart.operators.partitioning import spread
+from petmart.operators.keys import add_dense_key, number_stored_rows
+from petmart.operators.lookup import tuple_digest
 from petmart.plans.staging import stage_typed
 from petmart.runtime import materialize, run_together
 from petmart.sources.inputs import read_input, read_layout
 
 ROW_ID = "raw_row_id"
-DATE_COLUMNS = ["date_key", "sale_date", "year", "quarter", "month", "day", "day_of_week"]
 
 
-def build_dimension(staged: DataFrame, spec: Dimension) -> DataFrame:
+def build_dimension(staged: DataFrame, spec: Dimension, key_type: str = "int") -> DataFrame:
     """Distinct attribute tuples numbered by their attributes (dense, 1..N)."""
     attrs = list(spec.attributes)
     members = staged.select(*attrs).distinct()
-    keyed = add_dense_key(members, spec.key, attrs, label=spec.table)
+    keyed = add_dense_key(members, spec.key, attrs, key_type=key_type, label=spec.table)
     return keyed.select(spec.key, *attrs)
 
 
@@ -60,12 +58,12 @@ class Star:
     With ``snapshot=True`` the staged rows (with their row ids) are stored once
     in the shared work folder, so every table of the star comes from the same
     reading of the input.  Otherwise each table reads and converts only the
-    raw columns it needs.
+    raw columns it needs.  ``key_type="long"`` allows more than 2**31 sales or members.
     """
 
-    def __init__(self, raw: DataFrame, layout: RawLayout, *, snapshot: bool = False):
-        self.layout = layout
-        staged = stage_typed(spread(add_row_id(raw, ROW_ID)), layout, keep=[ROW_ID])
+    def __init__(self, raw: DataFrame, layout: RawLayout, *, snapshot: bool = False, key_type: str = "int"):
+        self.layout, self.key_type = layout, key_type
+        staged = stage_typed(number_stored_rows(raw, ROW_ID), layout, keep=[ROW_ID])
         self.staged = materialize(staged, "staged_sales") if snapshot else staged
         self._dims: dict[str, DataFrame] = {}
 
@@ -74,13 +72,13 @@ class Star:
 
     def dimension(self, name: str) -> DataFrame:
         if name not in self._dims:
-            self._dims[name] = build_dimension(self.staged, self.spec(name))
+            self._dims[name] = build_dimension(self.staged, self.spec(name), self.key_type)
         return self._dims[name]
 
     def build(self, names) -> None:
         """Build the named dimensions that are not built yet, at the same time."""
         todo = [n for n in names if n not in self._dims]
-        built = run_together({n: (lambda n=n: build_dimension(self.staged, self.spec(n))) for n in todo})
+        built = run_together({n: (lambda n=n: build_dimension(self.staged, self.spec(n), self.key_type)) for n in todo})
         self._dims.update(built)
 
     @cached_property
@@ -98,13 +96,19 @@ class Star:
         """The sales fact.  ``dims`` limits the key lookups to the dimensions a caller needs."""
         names = _entity_names(self.layout) if dims is None else list(dims)
         self.build(names)
-        facts = self.staged
-        for name in names:
-            spec = self.spec(name)
-            facts = lookup_key_null_safe(facts, self.dimension(name), spec.key, spec.attributes)
-        facts = facts.withColumn("date_key", date_key(self.layout.date_column))
+        digests = {n: tuple_digest(self.layout.types_of(n)) for n in names}
+        facts = self.staged.select(
+            ROW_ID,
+            "source_id",
+            date_key(self.layout.date_column).alias("date_key"),
+            *fact_measure_columns(self.layout),
+            *[digest.alias(f"__{n}") for n, digest in digests.items()],
+        )
+        for name, digest in digests.items():
+            members = self.dimension(name).select(self.spec(name).key, digest.alias(f"__{name}"))
+            facts = facts.join(members, f"__{name}", "left").drop(f"__{name}")
         if sale_key:
-            facts = number_by_row_id(facts, ROW_ID, "sale_key", counted=self.staged)
+            facts = facts.withColumn("sale_key", F.col(ROW_ID).cast(self.key_type))
         cols = (["sale_key"] if sale_key else []) + ["source_id"]
         cols += [self.spec(n).key for n in names] + ["date_key"]
         cols += fact_measure_columns(self.layout)
@@ -131,7 +135,7 @@ def stable_fact(star: Star) -> DataFrame:
     """
     facts = star.fact(sale_key=False, keep_row_id=True)
     order = [c for c in facts.columns if c != ROW_ID]
-    keyed = add_dense_key(facts, "sale_key", order, tiebreak=[ROW_ID], label="fact_stable")
+    keyed = add_dense_key(facts, "sale_key", order, tiebreak=[ROW_ID], key_type=star.key_type, label="fact_stable")
     return keyed.select("sale_key", *order)
 
 
@@ -162,54 +166,35 @@ def integrity_audit(star: Star, fact: DataFrame) -> DataFrame:
             F.sum(F.when(F.col("found").isNull(), F.col("n")).otherwise(0)).cast("long").alias("facts_unmatched"),
         )
     )
+    per_table = materialize(per_table, "audit")  # one row per dimension
     audit = members.join(per_table, "table_name", "left").select(
         "table_name",
         "rows",
         F.coalesce("facts_matched", F.lit(0)).cast("long").alias("facts_matched"),
         F.coalesce("facts_unmatched", F.lit(0)).cast("long").alias("facts_unmatched"),
     )
-    fact_row = fact.agg(
+    # Every fact has one date key, found or not.
+    fact_row = per_table.where("table_name = 'dim_dates'").agg(
         F.lit("fact_sales").alias("table_name"),
-        F.count(F.lit(1)).cast("long").alias("rows"),
+        F.coalesce(F.sum(F.col("facts_matched") + F.col("facts_unmatched")), F.lit(0)).cast("long").alias("rows"),
         F.lit(None).cast("long").alias("facts_matched"),
         F.lit(None).cast("long").alias("facts_unmatched"),
     )
     return audit.unionByName(fact_row)
 
 
-def wide_view(star: Star, fact: DataFrame) -> DataFrame:
-    """Each fact joined back to the members its keys name, as one flat row."""
+def wide_view(star: Star) -> DataFrame:
+    """Each sale with all attributes of the members it refers to, as one flat row.
+
+    A member's attributes are the staged values of its sales, so no table is joined.
+    """
     layout = star.layout
-    wide = fact
-    for name in _entity_names(layout):
-        spec = star.spec(name)
-        wide = wide.join(star.dimension(name), spec.key, "left")
-    wide = wide.join(star.dim_dates, "date_key", "left")
-    cols = ["sale_key", "source_id"]
+    date = F.col(layout.date_column)
+    cols = [F.col(ROW_ID).cast(star.key_type).alias("sale_key"), F.col("source_id")]
     for name in _entity_names(layout):
-        cols += list(star.spec(name).attributes)
-    cols += [c for c in DATE_COLUMNS if c != "date_key"]
-    cols += fact_measure_columns(layout)
-    return wide.select(*cols)
-
-
-def versions_per_source_id(fact: DataFrame) -> DataFrame:
-    """How many members each source customer, seller and product id splits into."""
-    pairs = F.array(
-        F.struct(F.lit("customers").alias("dimension"), F.col("sale_customer_id").alias("source_id"), F.col("customer_key").alias("key")),
-        F.struct(F.lit("sellers").alias("dimension"), F.col("sale_seller_id").alias("source_id"), F.col("seller_key").alias("key")),
-        F.struct(F.lit("products").alias("dimension"), F.col("sale_product_id").alias("source_id"), F.col("product_key").alias("key")),
-    )
-    per_key = (
-        fact.select(F.inline(pairs))
-        .where(F.col("source_id").isNotNull())
-        .groupBy("dimension", "source_id", "key")
-        .agg(F.count(F.lit(1)).alias("n"))
-    )
-    return per_key.groupBy("dimension", "source_id").agg(
-        F.count("key").cast("long").alias("members"),
-        F.sum("n").cast("long").alias("facts"),
-    )
+        cols += [F.col(c) for c in star.spec(name).attributes]
+    cols += [date.alias("sale_date"), *date_parts(date), day_of_week(date).alias("day_of_week")]
+    return star.staged.select(*cols, *fact_measure_columns(layout))
 
 
 # Jobs over the tables of a folder.
@@ -242,7 +227,7 @@ def dim_suppliers(spark: SparkSession, folder: str) -> DataFrame:
 
 def dim_dates(spark: SparkSession, folder: str) -> DataFrame:
     """Date dimension of the raw sales in ``folder`` (needs only the sale date column)."""
-    raw = spread(read_input(spark, folder, "raw_sales"))
+    raw = read_input(spark, folder, "raw_sales")
     return build_date_dimension(raw.select(parse_date("sale_date").alias("sale_date")))
 
 
@@ -268,18 +253,17 @@ def star_integrity_audit(spark: SparkSession, folder: str) -> DataFrame:
 
 def sales_wide_view(spark: SparkSession, folder: str) -> DataFrame:
     """One flat row per sale with all member attributes."""
-    star = load_star(spark, folder)
-    return wide_view(star, star.fact())
+    return wide_view(load_star(spark, folder))
 
 
 def versions_from_staged(staged: DataFrame, layout: RawLayout) -> DataFrame:
     """Members per source id, counted as distinct attribute tuples (one per member)."""
     out = None
     for name, id_col in (("customers", "sale_customer_id"), ("sellers", "sale_seller_id"), ("products", "sale_product_id")):
-        attrs = list(layout.dimension(name).attributes)
+        member = tuple_digest(layout.types_of(name)).alias("member")
         per_member = (
             staged.where(F.col(id_col).isNotNull())
-            .groupBy(F.col(id_col).alias("source_id"), *attrs)
+            .groupBy(F.col(id_col).alias("source_id"), member)
             .agg(F.count(F.lit(1)).alias("n"))
         )
         part = per_member.groupBy("source_id").agg(

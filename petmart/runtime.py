@@ -9,15 +9,18 @@ gets a fresh private folder.
 
 from __future__ import annotations
 
+import contextvars
 import datetime as _dt
 import tempfile
 import uuid
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
 _LOCAL_WORK: dict[int, str] = {}
+_COPIES: contextvars.ContextVar[list[str] | None] = contextvars.ContextVar("copies", default=None)
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
@@ -62,10 +65,31 @@ def materialize(df: DataFrame, label: str) -> DataFrame:
     """
     spark = df.sparkSession
     path = scratch_path(spark, label)
+    copies = _COPIES.get()
+    if copies is not None:
+        copies.append(path)
     df.write.parquet(path)
     return spark.read.parquet(path)
 
 
+@contextmanager
+def temporary_copies(spark: SparkSession) -> Iterator[None]:
+    """Delete what ``materialize`` stored inside this block when the block ends.
+
+    For jobs that write their results elsewhere before they return.  Copies that other
+    jobs of the session make at the same time are left alone.
+    """
+    made: list[str] = []
+    token = _COPIES.set(made)
+    try:
+        yield
+    finally:
+        _COPIES.reset(token)
+        for name in made:
+            path = spark._jvm.org.apache.hadoop.fs.Path(name)
+            path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+
+
 def run_together(tasks: Mapping[str, Callable[[], object]], workers: int = 8) -> dict[str, object]:
     """Run independent Spark actions at the same time and return their results by name.
 
@@ -76,7 +100,7 @@ def run_together(tasks: Mapping[str, Callable[[], object]], workers: int = 8) ->
     if len(tasks) <= 1:
         return {name: fn() for name, fn in tasks.items()}
     with ThreadPoolExecutor(max_workers=min(workers, len(tasks))) as pool:
-        futures = {name: pool.submit(fn) for name, fn in tasks.items()}
+        futures = {name: pool.submit(contextvars.copy_context().run, fn) for name, fn in tasks.items()}
         errors = [f.exception() for f in futures.values() if f.exception() is not None]
         if errors:
             raise errors[0]

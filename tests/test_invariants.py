@@ -38,7 +38,7 @@ def test_fact_rows_equal_raw_rows_and_keys_are_dense(spark, star):
 def test_wide_view_gives_back_staged_rows(spark, star):
     layout = star.layout
     staged = stage_typed(read_input(spark, tables("sf0.001"), "raw_sales"), layout).drop("id")
-    wide = wide_view(star, star.fact()).drop("sale_key", "year", "quarter", "month", "day", "day_of_week")
+    wide = wide_view(star).drop("sale_key", "year", "quarter", "month", "day", "day_of_week")
     wide = wide.select(*staged.columns)
     assert wide.exceptAll(staged).count() == 0 and staged.exceptAll(wide).count() == 0
 

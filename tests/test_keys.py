@@ -1,65 +1,90 @@
-"""Dense keys and row numbering: equal to a global row_number, independent of partitioning."""
+"""Dense keys and row numbers: equal to a global row_number, independent of partitioning."""
 
 from __future__ import annotations
 
 import pytest
-
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from petmart.operators.keys import add_dense_key, add_row_id, number_by_row_id
+from petmart.operators.keys import add_dense_key, number_stored_rows
 from petmart.plans.star import load_star
+from petmart.runtime import scratch_path
 from tests.conftest import tables
 
 
-@pytest.mark.parametrize("single_task_rows", [0, 1000])
-def test_dense_key_equals_row_number(spark, single_task_rows):
+def test_dense_key_equals_row_number(spark):
     # Made-up rows with NULLs and NaN in the ordering columns.
-    rows = [(a, b) for a in ("x", "y", None, "é", "é") for b in (1.5, None, float("nan"), -2.0)]
+    rows = [(a, b) for a in ("x", "y", None, "é", "é") for b in (1.5, None, float("nan"), -2.0)]
     df = spark.createDataFrame(rows, "a string, b double").repartition(5)
     order = [F.col("a").asc_nulls_last(), F.col("b").asc_nulls_last()]
     want = df.withColumn("k", F.row_number().over(Window.orderBy(*order)))
-    got = add_dense_key(df, "k", ["a", "b"], single_task_rows=single_task_rows)
+    got = add_dense_key(df, "k", ["a", "b"])
     norm = lambda d: sorted(repr((r.a, None if r.b is None else str(r.b), r.k)) for r in d.collect())
     assert norm(got) == norm(want)
     assert sorted(r.k for r in got.collect()) == list(range(1, len(rows) + 1))
 
 
-@pytest.mark.parametrize("single_task_rows", [0, 10_000])
-def test_keys_survive_repartitioning(spark, single_task_rows):
+def test_keys_survive_repartitioning(spark):
     df = spark.range(0, 5000).select((F.col("id") * 7919 % 5003).alias("v"))
-    a = {r.v: r.k for r in add_dense_key(df.repartition(3), "k", ["v"], single_task_rows=single_task_rows).collect()}
-    b = {r.v: r.k for r in add_dense_key(df.repartition(11), "k", ["v"], single_task_rows=single_task_rows).collect()}
+    a, b = ({r.v: r.k for r in add_dense_key(df.repartition(n), "k", ["v"]).collect()} for n in (3, 11))
     assert a == b
     assert sorted(a.values()) == list(range(1, len(a) + 1))
 
 
-def test_number_by_row_id_follows_reading_order(spark):
-    df = spark.range(0, 1000, numPartitions=7)
-    numbered = number_by_row_id(add_row_id(df, "rid"), "rid", "n")
-    assert all(r.n == r.id + 1 for r in numbered.collect())
-
-
-def test_no_single_partition_window_over_tables(spark):
-    star = load_star(spark, tables("sf0.001"), snapshot=True)
-    for df in [star.dimension("products"), star.fact()]:
-        plan = df._jdf.queryExecution().executedPlan().toString()
-        assert "Window" not in plan
-
-
-def test_large_tables_are_numbered_in_parallel(spark):
-    df = spark.range(0, 3000).select((F.col("id") % 1000).alias("v"), "id")
-    keyed = add_dense_key(df, "k", ["v", "id"], single_task_rows=100)
-    plan = keyed._jdf.queryExecution().executedPlan().toString()
-    assert "SinglePartition" not in plan and "Window" not in plan and "Coalesce 1" not in plan
+def test_rows_are_numbered_by_file_and_position(spark):
+    path = scratch_path(spark, "files")
+    # Small files come first by name, although Spark reads large ones first.
+    for part, (start, stop) in enumerate([(0, 10), (10, 9000), (9000, 9500)]):
+        spark.range(start, stop, numPartitions=1).write.parquet(f"{path}/part={part}")
+    numbered = number_stored_rows(spark.read.parquet(path), "n")
+    assert numbered.count() == 9500
+    assert numbered.where("n != id + 1").count() == 0
 
 
-def test_many_partitions_use_the_offsets_table(spark, monkeypatch):
+def test_int_keys_overflow_is_an_error(spark, monkeypatch):
     from petmart.operators import keys
 
-    monkeypatch.setattr(keys, "_LITERAL_OFFSETS", 3)
-    df = spark.range(0, 2000, numPartitions=9)
-    numbered = number_by_row_id(add_row_id(df, "rid"), "rid", "n")
-    assert all(r.n == r.id + 1 for r in numbered.collect())
-    keyed = add_dense_key(df.select((F.col("id") * 7 % 2000).alias("v")), "k", ["v"], single_task_rows=0)
-    assert sorted((r.v, r.k) for r in keyed.collect()) == [(v, v + 1) for v in range(2000)]
+    monkeypatch.setattr(keys, "INT_MAX", 9)
+    with pytest.raises(OverflowError):
+        add_dense_key(spark.range(10), "k", ["id"])
+    assert add_dense_key(spark.range(10), "k", ["id"], key_type="long").count() == 10
+
+
+def test_no_single_task_over_tables_and_no_sort_by_attributes(spark):
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        star = load_star(spark, tables("sf0.001"), snapshot=True)
+        for df in [star.dimension("products"), star.fact()]:
+            plan = df._jdf.queryExecution().executedPlan().toString()
+            assert "Window" not in plan and "SinglePartition" not in plan
+            assert not [x for x in plan.splitlines() if "Sort [" in x and "product_description" in x]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
+def test_a_replaced_table_gives_new_members(spark):
+    rows = spark.read.parquet(f"{tables('sf0.001')}/raw_sales.parquet")
+    layout = load_star(spark, tables("sf0.001")).layout
+    from petmart.plans.star import Star
+
+    path = scratch_path(spark, "replaced")
+    for part in (rows.limit(300), rows.orderBy(F.desc("id")).limit(500)):
+        part.coalesce(1).write.mode("overwrite").parquet(path)
+        fact = Star(spark.read.parquet(path), layout).fact()
+        assert fact.where("customer_key is null or product_key is null or store_key is null").count() == 0
+
+
+def test_a_star_build_leaves_only_its_tables(spark, tmp_path):
+    from petmart.plans.mart import STAR_TABLES, write_star
+    from petmart.runtime import checkpoint_dir
+    from petmart.sources.tables import TableStore
+
+    work = spark._jvm.org.apache.hadoop.fs.Path(f"{checkpoint_dir(spark)}/petmart")
+    files = work.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    held = lambda: {str(f.getPath()) for f in files.listStatus(work)} if files.exists(work) else set()
+    star = load_star(spark, tables("sf0.001"))
+    before = held()
+    raw = spark.read.parquet(f"{tables('sf0.001')}/raw_sales.parquet")
+    counts = write_star(TableStore(spark, str(tmp_path)), raw, star.layout)
+    assert set(counts) == set(STAR_TABLES) and held() == before

@@ -27,11 +27,14 @@ BODIES = [
     "a,b,c",
     'a,b,c\n"q",,"r"',
     ' a ,\tb\t,c\n1,2,3\n',
+    'a,b,c\n5" bowl,2,x "y" z\n7" plate,"q"r,\n',
+    'a,b,c\r\n"two\r\nlines","a\nb",3\r\n4,5,"6"\r\n',
+    'a,b,c\n1,2,"never closed, and\nmore',
 ]
 
 
 def _python_records(body):
-    return list(csv.reader(io.StringIO(body.replace("\r\n", "\n"), newline="")))
+    return list(csv.reader(io.StringIO(body, newline="")))
 
 
 @pytest.fixture(scope="module")
@@ -140,5 +143,23 @@ def test_landing_files_read_from_a_folder(spark):
         out.write('a,b\r\n1,"x\r\ny"\r\n2,\r\n')
     files = read_landing_files(spark, os.path.join(root, "drop_*", "*"))
     rows = records_by_name(split_files(files), ["a", "b"], keep=("path",)).collect()
-    assert sorted((r.a, r.b) for r in rows) == [("1", "x\ny"), ("2", None)]
+    assert sorted((r.a, r.b) for r in rows) == [("1", "x\r\ny"), ("2", None)]
     assert {r.path for r in rows} == {"drop_1/ventes n°1.csv"}
+
+
+def test_a_folder_load_judges_each_file_and_keeps_the_old_table(spark):
+    from petmart.layout import RawLayout
+    from petmart.plans.ingest import load_folder
+    from petmart.runtime import scratch_path
+    from petmart.sources.tables import TableStore
+
+    layout = RawLayout(("a", "b"), {"a": "string", "b": "string"}, {})
+    store = TableStore(spark, scratch_path(spark, "folder-load"))
+    good = [("drop_1/é 1.csv", "a,b\n1,2\n"), ("drop_1/x.csv", "b,a\n1,2\n"), ("drop_2/y.csv", "a , b,more\n3,,5\n4\n")]
+    for _ in range(2):
+        assert load_folder(store, spark.createDataFrame(good, "path string, body string"), layout) == 3
+    want = [("drop_1/é 1.csv", "1", "2"), ("drop_2/y.csv", "3", None), ("drop_2/y.csv", "4", None)]
+    assert sorted(tuple(r) for r in store.read("raw_sales").collect()) == want
+    with pytest.raises(MissingColumnsError):
+        load_folder(store, spark.createDataFrame(good[1:2], "path string, body string"), layout)
+    assert store.read("raw_sales").count() == 3

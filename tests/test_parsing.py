@@ -104,3 +104,12 @@ def test_money_rounding_is_exact_half_up(spark):
 def test_full_name(spark):
     df = spark.createDataFrame([("Ann", "Lee"), ("Ann", None), (None, None), (" A ", "B")], "a string, b string")
     assert [r[0] for r in df.select(measures.full_name("a", "b")).collect()] == ["Ann Lee", "Ann", "", " A  B"]
+
+
+def test_amounts_beyond_decimals_still_count(spark):
+    from petmart.operators.aggregate import merge_partial_sales, partial_sales, total_amount
+
+    rows = [("a", 1e21), ("a", 5.0), ("b", 9e19), ("b", 9e19), ("c", 0.1), ("c", 0.2), ("c", float("nan")), ("d", None)]
+    sales = spark.createDataFrame(rows, "k string, sale_total_price double").selectExpr("*", "1 as sale_quantity", "rand() as r")
+    merged = merge_partial_sales(partial_sales(sales, ["k", "r"]), ["k"])
+    assert {r[0]: r[1] for r in merged.select("k", total_amount()).collect()} == {"a": 1e21, "b": 1.8e20, "c": 0.3, "d": None}

@@ -84,3 +84,27 @@ def test_database_copy_round_trips_odd_rows(spark):
     for _ in range(2):
         back = copy_raw_to_database(df, url=url, table="notes")
         assert sorted(map(repr, back.collect())) == sorted(map(repr, df.collect()))
+
+
+def test_a_failing_report_leaves_its_remote_table(spark):
+    from petmart.plans.publish import REPORT_SCHEMAS, send_reports_http
+
+    name = "report_time_sales"
+    broken = spark.range(1).selectExpr(*[f"cast(raise_error('no report') as {f.dataType.simpleString()}) as {f.name}" for f in REPORT_SCHEMAS[name]])
+    sent = []
+    with pytest.raises(Exception, match="no report"):
+        send_reports_http({name: broken}, sent.append)
+    assert sent == []
+
+
+def test_http_requests_carry_credentials_in_headers(monkeypatch):
+    import io
+    import urllib.request
+
+    from petmart.sources.sinks import HttpTransport
+
+    seen = []
+    monkeypatch.setattr(urllib.request, "urlopen", lambda request, timeout: seen.append(request) or io.BytesIO(b"Ok"))
+    # Made-up address and credentials.
+    HttpTransport("http://store.invalid:8123/", user="u", password="p", database="d")(b"SELECT 1")
+    assert seen[0].data == b"SELECT 1" and seen[0].full_url.endswith("?database=d") and "p" in seen[0].headers.values()
