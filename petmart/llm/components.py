@@ -17,11 +17,8 @@ def connected_components(links: DataFrame, a: str = "a", b: str = "b") -> DataFr
     with very many neighbours costs one partial minimum per task and a join whose
     large side Spark can split.  Each round is written to the shared work folder.
     """
-    tree = (
-        links.where(F.col(a) != F.col(b))
-        .select(F.greatest(a, b).alias("u"), F.least(a, b).alias("v"))
-        .distinct()
-    )
+    different = links.where(F.col(a) != F.col(b))
+    tree = materialize(different.select(F.greatest(a, b).alias("u"), F.least(a, b).alias("v")).distinct(), "links")
     seen = None
     while True:
         both = tree.union(tree.select(F.col("v").alias("u"), F.col("u").alias("v")))

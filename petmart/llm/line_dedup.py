@@ -1,8 +1,8 @@
 """Fuzzy removal of repeated lines, with DataFrame operations only.
 
-A line is normalised to its lower-case words of letters.  Two lines are linked
+A line is normalised to lower case without ASCII digits and punctuation.  Two lines are linked
 when their 64-bit SimHash fingerprints differ in at most ``RADIUS`` bits and
-their edit similarity (1 - edits / longer length) is at least ``SIMILARITY``;
+their edit similarity (1 - changed words / words of the longer) is at least ``SIMILARITY``;
 equal normalised lines are always linked.  Of each connected group one occurrence
 stays: the first in the document with the smallest id.  All others are removed.
 
@@ -32,16 +32,18 @@ BLOCKS = ((0, 13), (13, 13), (26, 13), (39, 13), (52, 12))
 # Lines to verify are sent to every task only up to this counted number; beyond it they are joined by shuffle.
 BROADCAST_LINES = 500_000
 
+_MARKS = r" ?[!-@\[-`{-~]+"  # ASCII digits and punctuation, with one space before
 _PAIR_OF_LANES = 0x0000000100000001
 
 
 def _lines(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    """(id, pos, words, line) of every line long enough to be compared."""
-    letters = F.regexp_replace(F.lower(F.col(text_col)), r"[^\p{L}\n]+", " ")
+    """(id, pos, text, line) of every line long enough to be compared."""
+    letters = F.regexp_replace(F.lower(F.col(text_col)), _MARKS, "")
     rows = docs.select(F.col(id_col).alias("id"), F.posexplode(F.split(letters, "\n")).alias("pos", "text"))
     rows = rows.select("id", "pos", F.trim("text").alias("text"))
-    rows = rows.select("id", "pos", "text", F.split("text", " ").alias("words")).where(F.size("words") >= MIN_WORDS)
-    return rows.select("id", "pos", "text", "words", F.xxhash64("text").alias("line"))
+    # A text of fewer words than asked for has no more after cutting it at that word.
+    rows = rows.where(F.substring_index("text", " ", MIN_WORDS - 1) != F.col("text"))
+    return rows.select("id", "pos", "text", F.xxhash64("text").alias("line"))
 
 
 def _fingerprint() -> Column:
@@ -63,7 +65,7 @@ def fingerprint_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     Words are counted into the line's bit counters before the shuffle, so a line
     that fills a third of the corpus still sends one row per task.
     """
-    words = _lines(docs, id_col, text_col).select("id", "line", F.posexplode("words").alias("i", "word"))
+    words = _lines(docs, id_col, text_col).select("id", "line", F.posexplode(F.split("text", " ")).alias("i", "word"))
     hashed = words.select("id", "line", "i", F.xxhash64("word").alias("h"))
     sums = [F.sum(F.shiftright("h", j).bitwiseAND(F.lit(_PAIR_OF_LANES))).alias(f"s{j}") for j in range(32)]
     counted = hashed.groupBy("line").agg(
@@ -75,6 +77,12 @@ def fingerprint_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     return counted.select("line", _fingerprint().alias("fingerprint"), "first_id", "occurrences")
 
 
+def _one_sign_per_word() -> Column:
+    """The text with every word replaced by one character, so that edits count words."""
+    sign = F.transform(F.split("text", " "), lambda w: F.lpad(F.hex(F.pmod(F.xxhash64(w), F.lit(50_000)) + 256), 4, "0"))
+    return F.decode(F.unhex(F.array_join(sign, "")), "UTF-16BE")
+
+
 def _near_fingerprints(lines: DataFrame) -> DataFrame:
     """Pairs (x, y) of fingerprints within the radius, and (x, x) where several lines share x."""
     shared = lines.groupBy("fingerprint").agg(F.count(F.lit(1)).alias("n"))
@@ -111,12 +119,24 @@ def link_lines(docs: DataFrame, lines: DataFrame, id_col: str = "doc_id", text_c
     ids = wanted.select(F.col("id").alias(id_col)).distinct()
     holders = docs.select(id_col, text_col).join(F.broadcast(ids) if small else ids, id_col, "left_semi")
     found = _lines(holders, id_col, text_col).select("id", "line", "text")
-    texts = found.join(F.broadcast(wanted) if small else wanted, ["id", "line"]).select("line", "text")
+    texts = found.join(F.broadcast(wanted) if small else wanted, ["id", "line"]).select("line", _one_sign_per_word().alias("text"))
     texts = materialize(texts.dropDuplicates(["line"]), "line-texts")
-    both = pairs.select("a", "b").join(texts.select(F.col("line").alias("a"), F.col("text").alias("ta")), "a")
-    both = both.join(texts.select(F.col("line").alias("b"), F.col("text").alias("tb")), "b")
     allowed = f"cast(floor({1 - SIMILARITY:.6f} * greatest(length(ta), length(tb))) as int)"
-    return both.where(F.expr(f"levenshtein(ta, tb, {allowed}) >= 0")).select("a", "b")
+
+    def verified(some: DataFrame) -> DataFrame:
+        both = some.join(texts.select(F.col("line").alias("a"), F.col("text").alias("ta")), "a")
+        both = both.join(texts.select(F.col("line").alias("b"), F.col("text").alias("tb")), "b")
+        return materialize(both.where(F.expr(f"levenshtein(ta, tb, {allowed}) >= 0")).select("a", "b"), "line-links")
+
+    # First each line is compared with its smallest partner only.  Most lines of a large
+    # group are then connected, and a pair within one group needs no comparison any more.
+    pairs = pairs.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
+    links = verified(pairs.groupBy("a").agg(F.min("b").alias("b")))
+    groups = materialize(connected_components(links), "line-groups")
+    apart = pairs.join(groups.select(F.col("node").alias("a"), F.col("root").alias("ra")), "a", "left")
+    apart = apart.join(groups.select(F.col("node").alias("b"), F.col("root").alias("rb")), "b", "left")
+    apart = apart.where(F.coalesce("ra", "a") != F.coalesce("rb", "b")).select("a", "b")
+    return links.union(verified(apart))
 
 
 def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
