@@ -20,6 +20,7 @@ repeat an id follow each other in the order of their texts; an empty table makes
 from __future__ import annotations
 
 import os
+import re
 import uuid
 import zlib
 from collections.abc import Iterator
@@ -40,6 +41,8 @@ TOKENIZER_FILE = "word_bpe_49k.json"
 END_ID = 2
 FILE_TOKENS = 1 << 23  # a file is closed once it holds this many
 
+_BORDER = "<|startoftext|>"  # a special token put between words, so that many are encoded in one call
+_AFTER_WORD = re.compile(r"(?<=[a-z])([,.]) ")
 _MAGIC = b"DACTOK01"
 _LEVELS = 4
 _RANK_BITS = 512
@@ -124,13 +127,39 @@ def _word_codes(path: str) -> WordCodes:
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_file(path)
-    encode = getattr(tokenizer, "encode_batch_fast", tokenizer.encode_batch)
-    return WordCodes(lambda words: [np.array(e.ids, "<u4").tobytes() for e in encode(words, add_special_tokens=False)])
+    border = tokenizer.token_to_id(_BORDER)
+
+    def encode(words: list[str]) -> list[bytes]:
+        plain = [i for i, w in enumerate(words) if _BORDER not in w]
+        runs = [plain[i : i + 1_000] for i in range(0, len(plain), 1_000)] if border is not None else []
+        done = {i for run in runs for i in run}
+        runs += [[i] for i in range(len(words)) if i not in done]
+        out = [b""] * len(words)
+        for run, e in zip(runs, tokenizer.encode_batch_fast([_BORDER.join(words[i] for i in run) for run in runs], add_special_tokens=False), strict=True):
+            ids = np.array(e.ids, "<u4")
+            cuts = np.flatnonzero(ids == border).tolist() if len(run) > 1 else []
+            data = ids.tobytes()
+            for i, start, stop in zip(run, [0, *(c + 1 for c in cuts)], [*cuts, len(ids)], strict=True):
+                out[i] = data[4 * start : 4 * stop]
+        return out
+
+    return WordCodes(encode)
+
+
+def _common_spelling(text: str) -> str:
+    """The text with fewer different words but the same ids.
+
+    The tokenizer lower-cases words and parts them from punctuation, so both may be done
+    beforehand.  Texts where case could matter (special tokens, a capital sigma) stay as they are.
+    """
+    if "<|" in text or "Σ" in text:
+        return text
+    return _AFTER_WORD.sub(r" \1 ", text.replace("\n", " ").lower())
 
 
 def encode_texts(texts: list[str], path: str, end_id: int = END_ID) -> list[np.ndarray]:
     """Ids of each text with the end id appended."""
-    codes = _word_codes(path).join([t.replace("\n", " ").split(" ") for t in texts])
+    codes = _word_codes(path).join([_common_spelling(t).replace("\n", " ").split(" ") for t in texts])
     end = np.array([end_id], "<u4").tobytes()
     return [np.frombuffer(ids + end, "<u4") for ids in codes]
 

@@ -4,14 +4,15 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-MOST_WORDS = 400_000
+MOST_WORDS = 700_000
 
 
 class WordCodes:
     """Encodes each different word once and joins the results.
 
-    ``encode`` turns a list of words into one bytes object per word.  At most about
-    ``most`` words are remembered; beyond that the memory starts anew.
+    ``encode`` turns a list of words into one bytes object per word.  The first ``most``
+    different words are remembered, which soon are all the common ones; others are
+    encoded again for each call.
     """
 
     def __init__(self, encode: Callable[[list[str]], list[bytes]], most: int = MOST_WORDS):
@@ -20,13 +21,13 @@ class WordCodes:
 
     def join(self, texts: list[list[str]]) -> list[bytes]:
         """The joined codes of each text's words."""
-        used = set().union(*texts)
-        new = used - self.known.keys()
-        if new and len(self.known) + len(new) > self.most:
-            self.known.clear()
-            new = used
+        new = sorted(set().union(*texts) - self.known.keys())
+        full = len(self.known) + len(new) > self.most
         if new:
-            ordered = sorted(new)
-            self.known.update(zip(ordered, self.encode(ordered), strict=True))
+            self.known.update(zip(new, self.encode(new), strict=True))
         get = self.known.__getitem__
-        return [b"".join(map(get, words)) for words in texts]
+        codes = [b"".join(map(get, words)) for words in texts]
+        if full:
+            for word in new:
+                del self.known[word]
+        return codes
