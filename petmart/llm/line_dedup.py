@@ -15,8 +15,9 @@ from __future__ import annotations
 
 from functools import reduce
 from itertools import combinations
+from string import digits, punctuation
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from petmart.llm.components import connected_components
@@ -29,11 +30,10 @@ MIN_WORDS = 5
 # A fingerprint is cut into RADIUS + 2 blocks (first bit, bits).  Fingerprints within
 # the radius agree on two of them, so pairs of blocks are the join keys.
 BLOCKS = ((0, 13), (13, 13), (26, 13), (39, 13), (52, 12))
-# Lines to verify are sent to every task only up to this counted number; beyond it they are joined by shuffle.
-BROADCAST_LINES = 500_000
-
-_MARKS = r" ?[!-@\[-`{-~]+"  # ASCII digits and punctuation, with one space before
-_PAIR_OF_LANES = 0x0000000100000001
+# Listed one by one, as the regular expression engine then tests a character by one look into a table.
+_MARKS = " ?[" + "".join(c if c.isdigit() else "\\" + c for c in digits + punctuation) + "]+"
+# Words are summed in runs of 64 (6 bits): eight counters share a long, and none may pass 127.
+_RUN_BITS = 6
 
 
 def _lines(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
@@ -46,35 +46,42 @@ def _lines(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     return rows.select("id", "pos", "text", F.xxhash64("text").alias("line"))
 
 
-def _fingerprint() -> Column:
-    """Bit b is set when more than half of the word hashes have it; counters sit two to a long."""
-    half = F.col("n") / 2
-    bits = []
-    for j in range(32):
-        low = F.col(f"s{j}").bitwiseAND(F.lit(0xFFFFFFFF))
-        high = F.shiftrightunsigned(F.col(f"s{j}"), 32)
-        bits.append(F.when(low > half, F.lit(1 << j)).otherwise(F.lit(0)).cast("long"))
-        top = (1 << (j + 32)) - (1 << 64 if j == 31 else 0)
-        bits.append(F.when(high > half, F.lit(top)).otherwise(F.lit(0)).cast("long"))
-    return reduce(lambda x, y: x.bitwiseOR(y), bits)
+def _fingerprint(counted: DataFrame) -> DataFrame:
+    """``counted`` with a fingerprint, whose bit b is set when more than half of the n word hashes have it.
 
+    Column s{j} counts bit j in its lower and bit j + 32 in its upper half.  Adding ``lift``
+    to both halves carries into their bit 30 exactly if the count passes half of n.
+    """
+    both = F.lit(0x0000000100000001)
+    lifted = counted.withColumn("lift", ((1 << 30) - 1 - F.shiftright("n", 1)) * both)
+    bits = [F.shiftleft(F.shiftright(F.col(f"s{j}") + F.col("lift"), 30).bitwiseAND(both), j) for j in range(32)]
+    return lifted.withColumn("fingerprint", reduce(lambda x, y: x.bitwiseOR(y), bits))
 
-def fingerprint_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+
+def _fingerprint_different(lines: DataFrame) -> DataFrame:
     """One row per different normalised line: line, fingerprint, first document, occurrences.
 
-    Words are counted into the line's bit counters before the shuffle, so a line
-    that fills a third of the corpus still sends one row per task.
+    Each task sends a line once, however often it holds it, so a line that fills a third
+    of the corpus is no burden.  What follows stays where the first grouping put the line.
     """
-    words = _lines(docs, id_col, text_col).select("id", "line", F.posexplode(F.split("text", " ")).alias("i", "word"))
-    hashed = words.select("id", "line", "i", F.xxhash64("word").alias("h"))
-    sums = [F.sum(F.shiftright("h", j).bitwiseAND(F.lit(_PAIR_OF_LANES))).alias(f"s{j}") for j in range(32)]
-    counted = hashed.groupBy("line").agg(
-        F.count(F.lit(1)).alias("n"),
-        F.min("id").alias("first_id"),
-        F.sum(F.when(F.col("i") == 0, 1).otherwise(0)).alias("occurrences"),
-        *sums,
+    known = ["line", "first_id", "occurrences"]
+    once = lines.groupBy("line").agg(
+        F.min("id").alias("first_id"), F.count(F.lit(1)).alias("occurrences"), F.first("text").alias("text")
     )
-    return counted.select("line", _fingerprint().alias("fingerprint"), "first_id", "occurrences")
+    words = once.select(*known, F.posexplode(F.split("text", " ")).alias("i", "word"))
+    hashed = words.select(*known, F.shiftright("i", _RUN_BITS).alias("run"), F.xxhash64("word").alias("h"))
+    eighths = [F.sum(F.shiftright("h", j).bitwiseAND(F.lit(0x0101010101010101))).alias(f"e{j}") for j in range(8)]
+    runs = hashed.groupBy(*known, "run").agg(F.count(F.lit(1)).alias("n"), *eighths)
+    halves = [
+        F.sum(F.shiftright(f"e{j % 8}", j - j % 8).bitwiseAND(F.lit(0x000000FF000000FF))).alias(f"s{j}") for j in range(32)
+    ]
+    counted = runs.groupBy(*known).agg(F.sum("n").alias("n"), *halves)
+    return _fingerprint(counted).select("line", "fingerprint", "first_id", "occurrences")
+
+
+def fingerprint_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """(line, fingerprint, first_id, occurrences) of every different normalised line of ``docs``."""
+    return _fingerprint_different(_lines(docs, id_col, text_col))
 
 
 def _one_sign_per_word() -> Column:
@@ -97,30 +104,23 @@ def _near_fingerprints(lines: DataFrame) -> DataFrame:
         for i, (p, q) in enumerate(combinations(range(len(BLOCKS)), 2))
     ]
     keyed = shared.select("fingerprint", F.explode(F.array(*keys)).alias("key"))
-    together = keyed.withColumn("n", F.count(F.lit(1)).over(Window.partitionBy("key"))).where("n > 1")
-    together = materialize(together.select("key", "fingerprint"), "line-blocks")
-    left = together.select("key", F.col("fingerprint").alias("x"))
-    right = together.select("key", F.col("fingerprint").alias("y"))
+    left = keyed.select("key", F.col("fingerprint").alias("x"))
+    right = keyed.select("key", F.col("fingerprint").alias("y"))
     near = (F.col("x") < F.col("y")) & (F.bit_count(F.col("x").bitwiseXOR(F.col("y"))) <= RADIUS)
     return left.join(right, "key").where(near).select("x", "y").distinct().union(own)
 
 
-def link_lines(docs: DataFrame, lines: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def link_lines(lines: DataFrame, different: DataFrame) -> DataFrame:
     """Links (a, b) between different normalised lines that pass both tests."""
     def side(fp: str, name: str) -> DataFrame:
-        return lines.select(F.col("fingerprint").alias(fp), F.col("line").alias(name), F.col("first_id").alias(f"{name}_id"))
+        return different.select(F.col("fingerprint").alias(fp), F.col("line").alias(name))
 
-    pairs = _near_fingerprints(lines).join(side("x", "a"), "x").join(side("y", "b"), "y")
+    pairs = _near_fingerprints(different).join(side("x", "a"), "x").join(side("y", "b"), "y")
     pairs = pairs.where((F.col("x") != F.col("y")) | (F.col("a") < F.col("b")))
-    pairs = materialize(pairs.select("a", "a_id", "b", "b_id"), "line-pairs")
-    wanted = pairs.select(F.col("a").alias("line"), F.col("a_id").alias("id")).union(pairs.select("b", "b_id")).distinct()
-    wanted = materialize(wanted, "line-wanted")
-    small = wanted.count() <= BROADCAST_LINES
-    ids = wanted.select(F.col("id").alias(id_col)).distinct()
-    holders = docs.select(id_col, text_col).join(F.broadcast(ids) if small else ids, id_col, "left_semi")
-    found = _lines(holders, id_col, text_col).select("id", "line", "text")
-    texts = found.join(F.broadcast(wanted) if small else wanted, ["id", "line"]).select("line", _one_sign_per_word().alias("text"))
-    texts = materialize(texts.dropDuplicates(["line"]), "line-texts")
+    pairs = materialize(pairs.select("a", "b"), "line-pairs")
+    wanted = materialize(pairs.select(F.col("a").alias("line")).union(pairs.select("b")).distinct(), "line-wanted")
+    texts = lines.select("line", "text").join(wanted, "line").dropDuplicates(["line"])
+    texts = materialize(texts.select("line", _one_sign_per_word().alias("text")), "line-texts")
     allowed = f"cast(floor({1 - SIMILARITY:.6f} * greatest(length(ta), length(tb))) as int)"
 
     def verified(some: DataFrame) -> DataFrame:
@@ -139,11 +139,11 @@ def link_lines(docs: DataFrame, lines: DataFrame, id_col: str = "doc_id", text_c
     return links.union(verified(apart))
 
 
-def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def repeated_lines(lines: DataFrame) -> DataFrame:
     """(line, group, keeper) of every normalised line that occurs again, itself or nearly."""
-    lines = materialize(fingerprint_lines(docs, id_col, text_col), "lines")
-    groups = connected_components(link_lines(docs, lines, id_col, text_col))
-    joined = lines.join(groups.withColumnRenamed("node", "line"), "line", "left")
+    different = materialize(_fingerprint_different(lines), "lines-different")
+    groups = connected_components(link_lines(lines, different))
+    joined = different.join(groups.withColumnRenamed("node", "line"), "line", "left")
     member = joined.select("line", F.coalesce("root", "line").alias("group"), "first_id", "occurrences")
     member = member.where((F.col("occurrences") > 1) | F.col("root").isNotNull())
     keeper = member.groupBy("group").agg(F.min("first_id").alias("keeper"))
@@ -155,26 +155,24 @@ def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str =
 
     If ``docs`` already has columns of those two names, they are replaced.
     """
-    repeated = materialize(repeated_lines(docs, id_col, text_col), "lines-repeated")
-    seen = _lines(docs, id_col, text_col).select("id", "pos", "line").join(repeated, "line")
+    lines = materialize(_lines(docs, id_col, text_col), "lines")
+    repeated = materialize(repeated_lines(lines), "lines-repeated")
+    seen = lines.select("id", "pos", "line").join(repeated, "line")
     per_group = seen.groupBy("id", "group", "keeper").agg(F.collect_set("pos").alias("at"))
     kept_here = F.col("keeper").eqNullSafe(F.col("id"))
     cut = F.when(kept_here, F.array_except("at", F.array(F.array_min("at")))).otherwise(F.col("at"))
     removed = per_group.select("id", cut.alias("at")).groupBy("id").agg(F.flatten(F.collect_list("at")).alias("__cut"))
-    removed = removed.where(F.size("__cut") > 0).withColumnRenamed("id", "__id")
+    removed = materialize(removed.where(F.size("__cut") > 0).withColumnRenamed("id", "__id"), "lines-removed")
 
     columns = [c for c in docs.columns if c not in ("lines_before", "lines_removed")]
-    split = docs.select(
-        *[F.split(text_col, "\n").alias("__lines") if c == text_col else F.col(c) for c in columns]
-    )
-    joined = split.join(removed, split[id_col].eqNullSafe(removed["__id"]), "left")
-    stay = F.array_except(F.sequence(F.lit(0), F.size("__lines") - 1), F.col("__cut"))
-    text = F.when(F.col("__cut").isNull(), F.array_join("__lines", "\n")).otherwise(
-        F.array_join(F.transform(stay, lambda i: F.get("__lines", i)), "\n")
-    )
+    joined = docs.select(columns).join(removed, docs[id_col].eqNullSafe(removed["__id"]), "left")
+    parts = F.split(text_col, "\n")
+    stay = F.array_except(F.sequence(F.lit(0), F.size(parts) - 1), F.col("__cut"))
+    rest = F.array_join(F.transform(stay, lambda i: F.get(parts, i)), "\n")
+    text = F.when(F.col("__cut").isNull(), F.col(text_col)).otherwise(rest)
     return joined.select(
         *[text.alias(c) if c == text_col else F.col(c) for c in columns],
-        F.greatest(F.size("__lines"), F.lit(0)).alias("lines_before"),
+        F.greatest(F.size(parts), F.lit(0)).alias("lines_before"),
         F.greatest(F.size("__cut"), F.lit(0)).alias("lines_removed"),
     )
 

@@ -86,6 +86,18 @@ def docs_note():
     return F.lit("note")
 
 
+def test_line_fingerprints_match_brute_force(spark):
+    rng = random.Random(8)
+    texts = [prose(rng, n) for n in (5, 6, 64, 65, 128, 700)] + ["same " * 300 + "end"]
+    got = line_dedup.fingerprint_lines(table(spark, [*texts, "\n".join([texts[2]] * 5)])).collect()
+    for row in got:
+        hashes = [xxhash.xxh64_intdigest(w, 42) for w in texts[row["first_id"]].split()]
+        code = sum(1 << b for b in range(64) if 2 * sum(h >> b & 1 for h in hashes) > len(hashes))
+        assert row["fingerprint"] & (2**64 - 1) == code
+        assert row["occurrences"] == (6 if row["first_id"] == 2 else 1)
+    assert len(got) == len(texts)
+
+
 def test_fuzzy_lines_are_linked_within_both_limits(spark):
     rng = random.Random(5)
     base = prose(rng, 200).split()
