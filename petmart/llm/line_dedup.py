@@ -1,10 +1,13 @@
-"""Fuzzy removal of repeated lines, with DataFrame operations only.
+"""Fuzzy removal of repeated lines.
 
-A line is normalised to lower case without ASCII digits and punctuation.  Two lines are linked
-when their 64-bit SimHash fingerprints differ in at most ``RADIUS`` bits and
-their edit similarity (1 - changed words / words of the longer) is at least ``SIMILARITY``;
-equal normalised lines are always linked.  Of each connected group one occurrence
-stays: the first in the document with the smallest id.  All others are removed.
+A line is compared by its words: lower-case, without ASCII digits and punctuation, split at
+white space and control characters.  Two lines are linked when their 64-bit SimHash
+fingerprints differ in at most ``RADIUS`` bits and their edit similarity (1 - changed words /
+words of the longer) is at least ``SIMILARITY``; lines of equal words are always linked.  Of
+each connected group one occurrence stays: the first in the document with the smallest id.
+All others are removed.
+
+Words are hashed in numpy, batch by batch; grouping, joins and the edit distance are Spark's.
 
 Defined results for odd input: a null text stays null; an empty text stays empty;
 lines of fewer than ``MIN_WORDS`` words (headings, list items, blank lines) are
@@ -13,13 +16,18 @@ never removed; rows that repeat a document id count as that one document.
 
 from __future__ import annotations
 
-from functools import reduce
+from collections.abc import Iterator
 from itertools import combinations
 from string import digits, punctuation
 
+import numpy as np
+import pyarrow as pa
+import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from petmart.llm.batches import slices
 from petmart.llm.components import connected_components
 from petmart.runtime import materialize
 from petmart.sources.inputs import read_input
@@ -30,68 +38,104 @@ MIN_WORDS = 5
 # A fingerprint is cut into RADIUS + 2 blocks (first bit, bits).  Fingerprints within
 # the radius agree on two of them, so pairs of blocks are the join keys.
 BLOCKS = ((0, 13), (13, 13), (26, 13), (39, 13), (52, 12))
-# Listed one by one, as the regular expression engine then tests a character by one look into a table.
-_MARKS = " ?[" + "".join(c if c.isdigit() else "\\" + c for c in digits + punctuation) + "]+"
-# Words are summed in runs of 64 (6 bits): eight counters share a long, and none may pass 127.
-_RUN_BITS = 6
+_MARKS = (digits + punctuation).encode()
+_BASE = 0x9E3779B97F4A7C15
+_SLICE_BYTES = 1 << 20  # small enough for the arrays of a slice to stay in a processor's cache
 
 
-def _lines(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    """(id, pos, text, line) of every line long enough to be compared."""
-    letters = F.regexp_replace(F.lower(F.col(text_col)), _MARKS, "")
-    rows = docs.select(F.col(id_col).alias("id"), F.posexplode(F.split(letters, "\n")).alias("pos", "text"))
-    rows = rows.select("id", "pos", F.trim("text").alias("text"))
-    # A text of fewer words than asked for has no more after cutting it at that word.
-    rows = rows.where(F.substring_index("text", " ", MIN_WORDS - 1) != F.col("text"))
-    return rows.select("id", "pos", "text", F.xxhash64("text").alias("line"))
+def _word_codes(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """A 64-bit hash of every word of all texts in a row, and the number of words in each line.
 
+    The hash is the sum of byte i times ``_BASE`` to the power i + 1, with its bits mixed.
+    """
+    letters = np.frombuffer("\n".join(texts).lower().encode().translate(None, _MARKS), np.uint8)
+    line_ends = letters == ord("\n")
+    at = np.flatnonzero(letters > ord(" "))
+    if not len(at):
+        return np.zeros(0, np.uint64), np.zeros(int(line_ends.sum()) + 1, np.int64)
+    starts = np.flatnonzero(np.diff(at, prepend=-2) > 1)
+    lengths = np.diff(starts, append=len(at))
+    powers = np.cumprod(np.full(lengths.max(), _BASE, np.uint64))
+    codes = np.add.reduceat(letters[at] * powers[np.arange(len(at)) - np.repeat(starts, lengths)], starts)
+    for shift in (32, 29):
+        codes = (codes ^ (codes >> np.uint64(shift))) * np.uint64(_BASE)
+    codes ^= codes >> np.uint64(32)
+    return codes, np.bincount(np.cumsum(line_ends)[at[starts]], minlength=int(line_ends.sum()) + 1)
+
+
+def _fingerprints(codes: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """Per line, the bits that more than half of its word hashes have.
+
+    Eight one-byte counters share a number, so words are summed in runs of at most 255.
+    """
+    place = np.arange(len(codes)) - np.repeat(starts, lengths)
+    runs = np.flatnonzero(place % 255 == 0)
+    low_bits = np.uint64(0x0101010101010101)
+    sums = [np.add.reduceat((codes >> np.uint64(j)) & low_bits, runs).view(np.uint8).reshape(-1, 8) for j in range(8)]
+    counts = np.stack(sums, axis=2).reshape(-1, 64).astype(np.int64)
+    counts = np.add.reduceat(counts, np.searchsorted(runs, starts), axis=0)
+    return np.packbits(2 * counts > lengths[:, None], axis=1, bitorder="little").view(np.int64).ravel()
+
+
+def _read_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """(id, pos, line, fingerprint, words) of every line of (id, text) long enough to be compared."""
+    for batch in batches:
+        for part in slices(batch.filter(batch.column("text").is_valid()), "text", _SLICE_BYTES):
+            texts = part.column("text").to_pylist()
+            codes, lengths = _word_codes(texts)
+            per_text = np.array([text.count("\n") + 1 for text in texts])
+            owner = np.repeat(np.arange(len(texts)), per_text)
+            pos = np.arange(len(owner)) - np.repeat(np.cumsum(per_text) - per_text, per_text)
+            enough = lengths >= MIN_WORDS
+            if not enough.any():
+                continue
+            codes, lengths = codes[np.repeat(enough, lengths)], lengths[enough]
+            ends = np.cumsum(lengths)
+            starts = ends - lengths
+            raw = codes.tobytes()
+            # One character per word, so that an edit distance between lines counts words.
+            signs = (codes % np.uint64(50_000) + np.uint64(256)).astype("<u4").tobytes().decode("utf-32-le")
+            spans = list(zip(starts.tolist(), ends.tolist(), strict=True))
+            lines = np.array([xxhash.xxh64_intdigest(raw[8 * s : 8 * e], 42) for s, e in spans], np.uint64)
+            columns = [
+                part.column("id").take(pa.array(owner[enough])),
+                pa.array(pos[enough].astype(np.int32)),
+                pa.array(lines.view(np.int64)),
+                pa.array(_fingerprints(codes, starts, lengths)),
+                pa.array([signs[s:e] for s, e in spans], pa.string()),
+            ]
+            yield pa.RecordBatch.from_arrays(columns, ["id", "pos", "line", "fingerprint", "words"])
 
-def _fingerprint(counted: DataFrame) -> DataFrame:
-    """``counted`` with a fingerprint, whose bit b is set when more than half of the n word hashes have it.
 
-    Column s{j} counts bit j in its lower and bit j + 32 in its upper half.  Adding ``lift``
-    to both halves carries into their bit 30 exactly if the count passes half of n.
-    """
-    both = F.lit(0x0000000100000001)
-    lifted = counted.withColumn("lift", ((1 << 30) - 1 - F.shiftright("n", 1)) * both)
-    bits = [F.shiftleft(F.shiftright(F.col(f"s{j}") + F.col("lift"), 30).bitwiseAND(both), j) for j in range(32)]
-    return lifted.withColumn("fingerprint", reduce(lambda x, y: x.bitwiseOR(y), bits))
+def _lines(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
+    schema = T.StructType([T.StructField("id", texts.schema["id"].dataType)])
+    schema = schema.add("pos", "integer").add("line", "long").add("fingerprint", "long").add("words", "string")
+    return texts.mapInArrow(_read_lines, schema)
 
 
-def _fingerprint_different(lines: DataFrame) -> DataFrame:
-    """One row per different normalised line: line, fingerprint, first document, occurrences.
+def _different(lines: DataFrame) -> DataFrame:
+    """One row per different line: line, fingerprint, first document, occurrences.
 
     Each task sends a line once, however often it holds it, so a line that fills a third
-    of the corpus is no burden.  What follows stays where the first grouping put the line.
+    of the corpus is no burden.
     """
-    known = ["line", "first_id", "occurrences"]
-    once = lines.groupBy("line").agg(
-        F.min("id").alias("first_id"), F.count(F.lit(1)).alias("occurrences"), F.first("text").alias("text")
+    return lines.groupBy("line").agg(
+        F.min("fingerprint").alias("fingerprint"), F.min("id").alias("first_id"), F.count(F.lit(1)).alias("occurrences")
     )
-    words = once.select(*known, F.posexplode(F.split("text", " ")).alias("i", "word"))
-    hashed = words.select(*known, F.shiftright("i", _RUN_BITS).alias("run"), F.xxhash64("word").alias("h"))
-    eighths = [F.sum(F.shiftright("h", j).bitwiseAND(F.lit(0x0101010101010101))).alias(f"e{j}") for j in range(8)]
-    runs = hashed.groupBy(*known, "run").agg(F.count(F.lit(1)).alias("n"), *eighths)
-    halves = [
-        F.sum(F.shiftright(f"e{j % 8}", j - j % 8).bitwiseAND(F.lit(0x000000FF000000FF))).alias(f"s{j}") for j in range(32)
-    ]
-    counted = runs.groupBy(*known).agg(F.sum("n").alias("n"), *halves)
-    return _fingerprint(counted).select("line", "fingerprint", "first_id", "occurrences")
 
 
 def fingerprint_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """(line, fingerprint, first_id, occurrences) of every different normalised line of ``docs``."""
-    return _fingerprint_different(_lines(docs, id_col, text_col))
-
-
-def _one_sign_per_word() -> Column:
-    """The text with every word replaced by one character, so that edits count words."""
-    sign = F.transform(F.split("text", " "), lambda w: F.lpad(F.hex(F.pmod(F.xxhash64(w), F.lit(50_000)) + 256), 4, "0"))
-    return F.decode(F.unhex(F.array_join(sign, "")), "UTF-16BE")
+    """(line, fingerprint, first_id, occurrences) of every different line of ``docs``."""
+    return _different(_lines(docs, id_col, text_col))
 
 
 def _near_fingerprints(lines: DataFrame) -> DataFrame:
-    """Pairs (x, y) of fingerprints within the radius, and (x, x) where several lines share x."""
+    """Pairs (x, y) of fingerprints within the radius, and (x, x) where several lines share x.
+
+    Most keys belong to one fingerprint and some to two, which their minimum and maximum
+    name.  Only keys of three or more are joined.
+    """
     shared = lines.groupBy("fingerprint").agg(F.count(F.lit(1)).alias("n"))
     own = shared.where("n > 1").select(F.col("fingerprint").alias("x"), F.col("fingerprint").alias("y"))
 
@@ -104,14 +148,17 @@ def _near_fingerprints(lines: DataFrame) -> DataFrame:
         for i, (p, q) in enumerate(combinations(range(len(BLOCKS)), 2))
     ]
     keyed = shared.select("fingerprint", F.explode(F.array(*keys)).alias("key"))
-    left = keyed.select("key", F.col("fingerprint").alias("x"))
-    right = keyed.select("key", F.col("fingerprint").alias("y"))
-    near = (F.col("x") < F.col("y")) & (F.bit_count(F.col("x").bitwiseXOR(F.col("y"))) <= RADIUS)
-    return left.join(right, "key").where(near).select("x", "y").distinct().union(own)
+    sizes = keyed.groupBy("key").agg(F.count(F.lit(1)).alias("n"), F.min("fingerprint").alias("x"), F.max("fingerprint").alias("y"))
+    sizes = materialize(sizes.where("n > 1"), "line-keys")
+    many = materialize(keyed.join(sizes.where("n > 2").select("key"), "key"), "line-blocks")
+    left = many.select("key", F.col("fingerprint").alias("x"))
+    right = many.select("key", F.col("fingerprint").alias("y"))
+    pairs = sizes.where("n = 2").select("x", "y").union(left.join(right, "key").where("x < y").select("x", "y"))
+    return pairs.where(F.bit_count(F.col("x").bitwiseXOR(F.col("y"))) <= RADIUS).distinct().union(own)
 
 
 def link_lines(lines: DataFrame, different: DataFrame) -> DataFrame:
-    """Links (a, b) between different normalised lines that pass both tests."""
+    """Links (a, b) between different lines that pass both tests."""
     def side(fp: str, name: str) -> DataFrame:
         return different.select(F.col("fingerprint").alias(fp), F.col("line").alias(name))
 
@@ -119,8 +166,8 @@ def link_lines(lines: DataFrame, different: DataFrame) -> DataFrame:
     pairs = pairs.where((F.col("x") != F.col("y")) | (F.col("a") < F.col("b")))
     pairs = materialize(pairs.select("a", "b"), "line-pairs")
     wanted = materialize(pairs.select(F.col("a").alias("line")).union(pairs.select("b")).distinct(), "line-wanted")
-    texts = lines.select("line", "text").join(wanted, "line").dropDuplicates(["line"])
-    texts = materialize(texts.select("line", _one_sign_per_word().alias("text")), "line-texts")
+    texts = lines.select("line", F.col("words").alias("text")).join(wanted, "line").dropDuplicates(["line"])
+    texts = materialize(texts, "line-texts")
     allowed = f"cast(floor({1 - SIMILARITY:.6f} * greatest(length(ta), length(tb))) as int)"
 
     def verified(some: DataFrame) -> DataFrame:
@@ -140,8 +187,8 @@ def link_lines(lines: DataFrame, different: DataFrame) -> DataFrame:
 
 
 def repeated_lines(lines: DataFrame) -> DataFrame:
-    """(line, group, keeper) of every normalised line that occurs again, itself or nearly."""
-    different = materialize(_fingerprint_different(lines), "lines-different")
+    """(line, group, keeper) of every line that occurs again, itself or nearly."""
+    different = materialize(_different(lines), "lines-different")
     groups = connected_components(link_lines(lines, different))
     joined = different.join(groups.withColumnRenamed("node", "line"), "line", "left")
     member = joined.select("line", F.coalesce("root", "line").alias("group"), "first_id", "occurrences")

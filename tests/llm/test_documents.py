@@ -86,12 +86,20 @@ def docs_note():
     return F.lit("note")
 
 
+def word_hash(word):
+    base, mask = 0x9E3779B97F4A7C15, 2**64 - 1
+    code = sum(byte * pow(base, i, 2**64) for i, byte in enumerate(word.encode(), 1)) & mask
+    for shift in (32, 29):
+        code = (code ^ code >> shift) * base & mask
+    return code ^ code >> 32
+
+
 def test_line_fingerprints_match_brute_force(spark):
     rng = random.Random(8)
-    texts = [prose(rng, n) for n in (5, 6, 64, 65, 128, 700)] + ["same " * 300 + "end"]
+    texts = [prose(rng, n) for n in (5, 6, 64, 65, 128, 255, 256, 700)] + ["same " * 300 + "end", "é " * 5 + "x" * 5_000]
     got = line_dedup.fingerprint_lines(table(spark, [*texts, "\n".join([texts[2]] * 5)])).collect()
     for row in got:
-        hashes = [xxhash.xxh64_intdigest(w, 42) for w in texts[row["first_id"]].split()]
+        hashes = [word_hash(w) for w in texts[row["first_id"]].split()]
         code = sum(1 << b for b in range(64) if 2 * sum(h >> b & 1 for h in hashes) > len(hashes))
         assert row["fingerprint"] & (2**64 - 1) == code
         assert row["occurrences"] == (6 if row["first_id"] == 2 else 1)
