@@ -8,10 +8,12 @@ import os
 import duckdb
 import pytest
 
-from petmart.plans import reports, reports_sql, staging, staging_sql, star, star_sql
+from petmart.plans import analysis, analysis_sql, reports, reports_sql, staging, staging_sql, star, star_sql
 from tests.conftest import tables
 
 CASES = {
+    "sales_cube": (analysis.sales_cube, analysis_sql.SALES_CUBE_SQL),
+    "product_price_history": (analysis.product_price_history, analysis_sql.PRODUCT_PRICE_HISTORY_SQL),
     "stage_typed_sales": (staging.stage_typed_sales, staging_sql.STAGE_TYPED_SALES_SQL),
     "raw_row_ids": (staging.raw_row_ids, staging_sql.RAW_ROW_IDS_SQL),
     "typed_column_profile": (staging.typed_column_profile, staging_sql.TYPED_COLUMN_PROFILE_SQL),
