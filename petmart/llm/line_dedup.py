@@ -38,6 +38,7 @@ MIN_WORDS = 5
 # A fingerprint is cut into RADIUS + 2 blocks (first bit, bits).  Fingerprints within
 # the radius agree on two of them, so pairs of blocks are the join keys.
 BLOCKS = ((0, 13), (13, 13), (26, 13), (39, 13), (52, 12))
+JUMPS = 3
 _MARKS = (digits + punctuation).encode()
 _BASE = 0x9E3779B97F4A7C15
 _SLICE_BYTES = 1 << 20  # small enough for the arrays of a slice to stay in a processor's cache
@@ -175,13 +176,16 @@ def link_lines(lines: DataFrame, different: DataFrame) -> DataFrame:
         both = both.join(texts.select(F.col("line").alias("b"), F.col("text").alias("tb")), "b")
         return materialize(both.where(F.expr(f"levenshtein(ta, tb, {allowed}) >= 0")).select("a", "b"), "line-links")
 
-    # First each line is compared with its smallest partner only.  Most lines of a large
-    # group are then connected, and a pair within one group needs no comparison any more.
+    # First each line is compared with its smallest partner only.  These links form trees, in
+    # which every jump doubles how far up a line sees.  Pairs that meet there need no comparison.
     pairs = pairs.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
     links = verified(pairs.groupBy("a").agg(F.min("b").alias("b")))
-    groups = materialize(connected_components(links), "line-groups")
-    apart = pairs.join(groups.select(F.col("node").alias("a"), F.col("root").alias("ra")), "a", "left")
-    apart = apart.join(groups.select(F.col("node").alias("b"), F.col("root").alias("rb")), "b", "left")
+    above = links
+    for _ in range(JUMPS):
+        further = above.select(F.col("a").alias("b"), F.col("b").alias("top"))
+        above = materialize(above.join(further, "b", "left").select("a", F.coalesce("top", "b").alias("b")), "line-trees")
+    apart = pairs.join(above.select("a", F.col("b").alias("ra")), "a", "left")
+    apart = apart.join(above.select(F.col("a").alias("b"), F.col("b").alias("rb")), "b", "left")
     apart = apart.where(F.coalesce("ra", "a") != F.coalesce("rb", "b")).select("a", "b")
     return links.union(verified(apart))
 
