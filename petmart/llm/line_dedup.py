@@ -1,29 +1,31 @@
 """Fuzzy removal of repeated lines.
 
 A line is compared by its words: lower-case, without ASCII digits and punctuation, split at
-white space and control characters.  Two lines are linked when their 64-bit SimHash
-fingerprints differ in at most ``RADIUS`` bits and their edit similarity (1 - changed words /
-words of the longer) is at least ``SIMILARITY``; lines of equal words are always linked.  Of
-each connected group one occurrence stays: the first in the document with the smallest id.
-All others are removed.
+white space and control characters.  Lines of equal words are always linked.  Two lines of at
+least ``MIN_WORDS`` words are also linked when their edit similarity (1 - changed words /
+words of the longer) is at least ``SIMILARITY``.  Of each connected group one occurrence
+stays: the first in the document with the smallest id.  All others are removed.
+
+No similar pair is missed by the search.  A changed word touches at most two of a line's
+pairs of neighbouring words, so two similar lines have one of their rarest pairs in common
+(see ``_rare_pairs``), and only lines that share such a pair are compared.
 
 Words are hashed in numpy, batch by batch; grouping, joins and the edit distance are Spark's.
 
-Defined results for odd input: a null text stays null; an empty text stays empty;
-lines of fewer than ``MIN_WORDS`` words (headings, list items, blank lines) are
-never removed; rows that repeat a document id count as that one document.
+Defined results for odd input: a null text stays null; an empty text stays empty; lines
+of fewer than ``MIN_WORDS`` words are never removed.  Rows that
+repeat a document id count as that one document.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import combinations
 from string import digits, punctuation
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -32,13 +34,11 @@ from petmart.operators.components import connected_components
 from petmart.runtime import materialize
 from petmart.sources.inputs import read_input
 
-RADIUS = 3
 SIMILARITY = 0.8
 MIN_WORDS = 5
-# A fingerprint is cut into RADIUS + 2 blocks (first bit, bits).  Fingerprints within
-# the radius agree on two of them, so pairs of blocks are the join keys.
-BLOCKS = ((0, 13), (13, 13), (26, 13), (39, 13), (52, 12))
-JUMPS = 3
+SAMPLE_LINES = 50_000  # lines that show which pairs of words are common
+SAMPLE_WORDS = 400  # words read of each of them
+_PAIR_BITS = 22
 _MARKS = (digits + punctuation).encode()
 _BASE = 0x9E3779B97F4A7C15
 _SLICE_BYTES = 1 << 20  # small enough for the arrays of a slice to stay in a processor's cache
@@ -64,140 +64,193 @@ def _word_codes(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
     return codes, np.bincount(np.cumsum(line_ends)[at[starts]], minlength=int(line_ends.sum()) + 1)
 
 
-def _fingerprints(codes: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-    """Per line, the bits that more than half of its word hashes have.
+def _read_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """(id, text_hash, pos, line, sketch, words) of every line with words in (id, text_hash, text).
 
-    Eight one-byte counters share a number, so words are summed in runs of at most 255.
+    A bit of the sketch tells whether an odd number of words fall on it, so one changed word
+    changes two bits at most.
     """
-    place = np.arange(len(codes)) - np.repeat(starts, lengths)
-    runs = np.flatnonzero(place % 255 == 0)
-    low_bits = np.uint64(0x0101010101010101)
-    sums = [np.add.reduceat((codes >> np.uint64(j)) & low_bits, runs).view(np.uint8).reshape(-1, 8) for j in range(8)]
-    counts = np.stack(sums, axis=2).reshape(-1, 64).astype(np.int64)
-    counts = np.add.reduceat(counts, np.searchsorted(runs, starts), axis=0)
-    return np.packbits(2 * counts > lengths[:, None], axis=1, bitorder="little").view(np.int64).ravel()
-
-
-def _read_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """(id, pos, line, fingerprint, words) of every line of (id, text) long enough to be compared."""
     for batch in batches:
         for part in slices(batch.filter(batch.column("text").is_valid()), "text", _SLICE_BYTES):
             texts = part.column("text").to_pylist()
             codes, lengths = _word_codes(texts)
+            if not len(codes):
+                continue
             per_text = np.array([text.count("\n") + 1 for text in texts])
             owner = np.repeat(np.arange(len(texts)), per_text)
             pos = np.arange(len(owner)) - np.repeat(np.cumsum(per_text) - per_text, per_text)
-            enough = lengths >= MIN_WORDS
-            if not enough.any():
+            filled = lengths >= MIN_WORDS
+            if not filled.any():
                 continue
-            codes, lengths = codes[np.repeat(enough, lengths)], lengths[enough]
-            ends = np.cumsum(lengths)
-            starts = ends - lengths
+            codes = codes[np.repeat(filled, lengths)]
+            ends = np.cumsum(lengths[filled])
+            starts = ends - lengths[filled]
             raw = codes.tobytes()
             # One character per word, so that an edit distance between lines counts words.
-            signs = (codes % np.uint64(50_000) + np.uint64(256)).astype("<u4").tobytes().decode("utf-32-le")
+            signs = codes % np.uint64(50_000) + np.uint64(256)
+            sketches = np.bitwise_xor.reduceat(np.uint64(1) << (signs % np.uint64(64)), starts)
+            words = signs.astype("<u4").tobytes().decode("utf-32-le")
             spans = list(zip(starts.tolist(), ends.tolist(), strict=True))
             lines = np.array([xxhash.xxh64_intdigest(raw[8 * s : 8 * e], 42) for s, e in spans], np.uint64)
+            rows = pa.array(owner[filled])
             columns = [
-                part.column("id").take(pa.array(owner[enough])),
-                pa.array(pos[enough].astype(np.int32)),
+                part.column("id").take(rows),
+                part.column("text_hash").take(rows),
+                pa.array(pos[filled].astype(np.int32)),
                 pa.array(lines.view(np.int64)),
-                pa.array(_fingerprints(codes, starts, lengths)),
-                pa.array([signs[s:e] for s, e in spans], pa.string()),
+                pa.array(sketches.view(np.int64)),
+                pa.array([words[s:e] for s, e in spans], pa.string()),
             ]
-            yield pa.RecordBatch.from_arrays(columns, ["id", "pos", "line", "fingerprint", "words"])
+            yield pa.RecordBatch.from_arrays(columns, ["id", "text_hash", "pos", "line", "sketch", "words"])
 
 
 def _lines(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    schema = T.StructType([T.StructField("id", texts.schema["id"].dataType)])
-    schema = schema.add("pos", "integer").add("line", "long").add("fingerprint", "long").add("words", "string")
-    return texts.mapInArrow(_read_lines, schema)
+    texts = docs.select(F.col(id_col).alias("id"), F.lit(0).cast("long").alias("text_hash"), F.col(text_col).alias("text"))
+    schema = T.StructType([T.StructField("id", texts.schema["id"].dataType)]).add("text_hash", "long")
+    schema = schema.add("pos", "integer").add("line", "long").add("sketch", "long").add("words", "string")
+    lines = texts.mapInArrow(_read_lines, schema)
+    return lines.withColumn("doc", F.struct(F.col("id").isNull().alias("no_id"), "id", "text_hash")).drop("id", "text_hash")
 
 
 def _different(lines: DataFrame) -> DataFrame:
-    """One row per different line: line, fingerprint, first document, occurrences.
+    """One row per different line: line, sketch, words, first document, occurrences.
 
     Each task sends a line once, however often it holds it, so a line that fills a third
     of the corpus is no burden.
     """
     return lines.groupBy("line").agg(
-        F.min("fingerprint").alias("fingerprint"), F.min("id").alias("first_id"), F.count(F.lit(1)).alias("occurrences")
+        F.min("sketch").alias("sketch"),
+        F.min("words").alias("words"),
+        F.min("doc").alias("first_doc"),
+        F.count(F.lit(1)).alias("occurrences"),
     )
 
 
-def fingerprint_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """(line, fingerprint, first_id, occurrences) of every different line of ``docs``."""
+def different_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """(line, sketch, words, first_doc, occurrences) of every different line of ``docs``."""
     return _different(_lines(docs, id_col, text_col))
 
 
-def _near_fingerprints(lines: DataFrame) -> DataFrame:
-    """Pairs (x, y) of fingerprints within the radius, and (x, x) where several lines share x.
+def _pair_hashes(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """A 64-bit hash of every pair of neighbouring words, and the number of the line it is in."""
+    signs = np.frombuffer("".join(words).encode("utf-32-le"), "<u4").astype(np.uint64)
+    owner = np.repeat(np.arange(len(words)), [len(line) for line in words])
+    hashes = ((signs[:-1] << np.uint64(16)) + signs[1:]) * np.uint64(_BASE)
+    hashes = (hashes ^ (hashes >> np.uint64(32))) * np.uint64(_BASE)
+    inside = owner[:-1] == owner[1:]
+    return hashes[inside], owner[:-1][inside]
+
+
+def _common_pairs(lines: DataFrame) -> np.ndarray:
+    """How often pairs of words occur in a sample of lines, by the first bits of their hash."""
+    step = max(1, lines.count() // SAMPLE_LINES)
+    sample = lines.where(F.pmod("line", F.lit(step)) == 0).select(F.substring("words", 1, SAMPLE_WORDS).alias("words"))
+    hashes, _ = _pair_hashes(sample.toArrow().column("words").to_pylist())
+    counts = np.bincount((hashes >> np.uint64(64 - _PAIR_BITS)).astype(np.int64), minlength=1 << _PAIR_BITS)
+    return np.minimum(counts, (1 << 15) - 1).astype(np.uint16)
+
+
+def _needed(keys: np.ndarray, owner: np.ndarray, changes: np.ndarray) -> np.ndarray:
+    """Marks the smallest keys of each line that no ``changes`` changed words can all touch.
 
-    Most keys belong to one fingerprint and some to two, which their minimum and maximum
-    name.  Only keys of three or more are joined.
+    A changed word touches two neighbouring pairs at most, so a run of r marked pairs takes
+    r / 2 words, rounded up.
     """
-    shared = lines.groupBy("fingerprint").agg(F.count(F.lit(1)).alias("n"))
-    own = shared.where("n > 1").select(F.col("fingerprint").alias("x"), F.col("fingerprint").alias("y"))
-
-    def block(k: int) -> Column:
-        start, bits = BLOCKS[k]
-        return F.shiftright("fingerprint", start).bitwiseAND(F.lit((1 << bits) - 1))
-
-    keys = [
-        F.shiftleft(F.lit(i).cast("long"), 26) + F.shiftleft(block(p), 13) + block(q)
-        for i, (p, q) in enumerate(combinations(range(len(BLOCKS)), 2))
-    ]
-    keyed = shared.select("fingerprint", F.explode(F.array(*keys)).alias("key"))
-    sizes = keyed.groupBy("key").agg(F.count(F.lit(1)).alias("n"), F.min("fingerprint").alias("x"), F.max("fingerprint").alias("y"))
-    sizes = materialize(sizes.where("n > 1"), "line-keys")
-    many = materialize(keyed.join(sizes.where("n > 2").select("key"), "key"), "line-blocks")
-    left = many.select("key", F.col("fingerprint").alias("x"))
-    right = many.select("key", F.col("fingerprint").alias("y"))
-    pairs = sizes.where("n = 2").select("x", "y").union(left.join(right, "key").where("x < y").select("x", "y"))
-    return pairs.where(F.bit_count(F.col("x").bitwiseXOR(F.col("y"))) <= RADIUS).distinct().union(own)
-
-
-def link_lines(lines: DataFrame, different: DataFrame) -> DataFrame:
-    """Links (a, b) between different lines that pass both tests."""
-    def side(fp: str, name: str) -> DataFrame:
-        return different.select(F.col("fingerprint").alias(fp), F.col("line").alias(name))
-
-    pairs = _near_fingerprints(different).join(side("x", "a"), "x").join(side("y", "b"), "y")
-    pairs = pairs.where((F.col("x") != F.col("y")) | (F.col("a") < F.col("b")))
-    pairs = materialize(pairs.select("a", "b"), "line-pairs")
-    wanted = materialize(pairs.select(F.col("a").alias("line")).union(pairs.select("b")).distinct(), "line-wanted")
-    texts = lines.select("line", F.col("words").alias("text")).join(wanted, "line").dropDuplicates(["line"])
-    texts = materialize(texts, "line-texts")
+    order = np.lexsort((keys, owner))
+    starts = np.searchsorted(owner, np.arange(len(changes)))
+    rank = np.empty(len(keys), np.int64)
+    rank[order] = np.arange(len(keys)) - starts[owner]
+    at = np.arange(len(keys))
+    low, high = changes + 1, 2 * changes + 1
+    while (low < high).any():
+        middle = (low + high) // 2
+        marked = rank < middle[owner]
+        begins = marked & ~np.concatenate(([False], marked[:-1]))
+        begins[starts] = marked[starts]
+        place = at - np.maximum.accumulate(np.where(begins, at, 0))
+        enough = np.add.reduceat((marked & (place % 2 == 0)).astype(np.int64), starts) > changes
+        low, high = np.where(enough, low, middle + 1), np.where(enough, middle, high)
+        low = np.minimum(low, high)
+    return rank < high[owner]
+
+
+def _rare_pairs(lines: DataFrame) -> DataFrame:
+    """(key, line, sketch, n): the rarest pairs of neighbouring words of each line, as many as similar lines need to meet.
+
+    A line of n words is similar only to lines that differ in at most n / 4 words.  All lines
+    rank pairs alike, so if two lines share none of their first pairs, one of them has had all
+    of its first pairs changed.  With more of them than n / 4 changes can touch, that cannot
+    be.  Ranks come from a sample; they decide how many lines meet by chance, not which
+    similar ones do.
+    """
+    common = _common_pairs(lines)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in slices(batch, "words", _SLICE_BYTES):
+                words = part.column("words").to_pylist()
+                lengths = np.array([len(line) for line in words])
+                hashes, owner = _pair_hashes(words)
+                often = common[(hashes >> np.uint64(64 - _PAIR_BITS)).astype(np.int64)].astype(np.uint64)
+                keys = (often << np.uint64(48)) | (hashes & np.uint64((1 << 48) - 1))
+                first = _needed(keys, owner, lengths // 4)
+                rows = pa.array(owner[first])
+                columns = [pa.array(keys[first].view(np.int64)), part.column("line").take(rows), part.column("sketch").take(rows)]
+                columns.append(pa.array(lengths[owner[first]].astype(np.int32)))
+                yield pa.RecordBatch.from_arrays(columns, ["key", "line", "sketch", "n"])
+
+    return lines.select("line", "words", "sketch").mapInArrow(run, "key long, line long, sketch long, n int")
+
+
+def _may_be_similar(a: str, b: str) -> Column:
+    """False only where the lengths or sketches of the lines in ``a`` and ``b`` (column prefixes) are too far apart."""
+    allowed = f"floor({1 - SIMILARITY:.6f} * greatest({a}n, {b}n))"
+    return F.expr(f"abs({a}n - {b}n) <= {allowed} and bit_count({a}sketch ^ {b}sketch) <= 2 * {allowed}")
+
+
+def _similar(pairs: DataFrame, lines: DataFrame) -> DataFrame:
+    """The pairs (a, b) whose edit similarity is high enough."""
     allowed = f"cast(floor({1 - SIMILARITY:.6f} * greatest(length(ta), length(tb))) as int)"
+    both = pairs.join(lines.select(F.col("line").alias("a"), F.col("words").alias("ta")), "a")
+    both = both.join(lines.select(F.col("line").alias("b"), F.col("words").alias("tb")), "b")
+    return both.where(F.expr(f"levenshtein(ta, tb, {allowed}) >= 0")).select("a", "b")
+
 
-    def verified(some: DataFrame) -> DataFrame:
-        both = some.join(texts.select(F.col("line").alias("a"), F.col("text").alias("ta")), "a")
-        both = both.join(texts.select(F.col("line").alias("b"), F.col("text").alias("tb")), "b")
-        return materialize(both.where(F.expr(f"levenshtein(ta, tb, {allowed}) >= 0")).select("a", "b"), "line-links")
-
-    # First each line is compared with its smallest partner only.  These links form trees, in
-    # which every jump doubles how far up a line sees.  Pairs that meet there need no comparison.
-    pairs = pairs.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
-    links = verified(pairs.groupBy("a").agg(F.min("b").alias("b")))
-    above = links
-    for _ in range(JUMPS):
-        further = above.select(F.col("a").alias("b"), F.col("b").alias("top"))
-        above = materialize(above.join(further, "b", "left").select("a", F.coalesce("top", "b").alias("b")), "line-trees")
-    apart = pairs.join(above.select("a", F.col("b").alias("ra")), "a", "left")
-    apart = apart.join(above.select(F.col("a").alias("b"), F.col("b").alias("rb")), "b", "left")
-    apart = apart.where(F.coalesce("ra", "a") != F.coalesce("rb", "b")).select("a", "b")
-    return links.union(verified(apart))
+def link_lines(different: DataFrame) -> DataFrame:
+    """Links (a, b) that connect all similar lines, directly or over others.
+
+    Each line is first compared with the smallest line of each of its keys.  That joins large
+    groups of near copies in few comparisons.  Then the other lines of a key are compared with
+    each other where they are not joined yet.
+    """
+    lines = different.where(F.length("words") >= MIN_WORDS).select("line", "words", "sketch")
+    key = Window.partitionBy("key")
+    keyed = _rare_pairs(lines).withColumn("low", F.min(F.struct("line", "sketch", "n")).over(key))
+    keyed = keyed.withColumn("open", (F.count(F.lit(1)).over(key) > 2) & (F.col("line") != F.col("low.line")))
+    near = (F.col("line") != F.col("low.line")) & _may_be_similar("", "low.")
+    keyed = keyed.select("key", "line", "sketch", "n", "open", F.when(near, F.col("low.line")).alias("low"))
+    keyed = materialize(keyed.where("open or low is not null"), "line-keys")
+    stars = keyed.where("low is not null").select(F.col("line").alias("a"), F.col("low").alias("b")).distinct()
+    joined = materialize(connected_components(_similar(stars, lines)), "line-stars")
+
+    rest = keyed.where("open").select("key", "line", "sketch", "n").join(joined.withColumnRenamed("node", "line"), "line", "left")
+    rest = rest.withColumn("root", F.coalesce("root", "line"))
+    apart = rest.withColumn("apart", F.min("root").over(key) < F.max("root").over(key)).where("apart").drop("apart")
+    apart = materialize(apart, "line-apart")
+    a, b = apart.alias("a"), apart.alias("b")
+    met = a.join(b, F.expr("a.key = b.key and a.root < b.root") & _may_be_similar("a.", "b."))
+    pairs = met.select(F.col("a.line").alias("a"), F.col("b.line").alias("b")).distinct()
+    return joined.select(F.col("node").alias("a"), F.col("root").alias("b")).union(_similar(pairs, lines))
 
 
 def repeated_lines(lines: DataFrame) -> DataFrame:
     """(line, group, keeper) of every line that occurs again, itself or nearly."""
     different = materialize(_different(lines), "lines-different")
-    groups = connected_components(link_lines(lines, different))
+    groups = connected_components(link_lines(different))
     joined = different.join(groups.withColumnRenamed("node", "line"), "line", "left")
-    member = joined.select("line", F.coalesce("root", "line").alias("group"), "first_id", "occurrences")
+    member = joined.select("line", F.coalesce("root", "line").alias("group"), "first_doc", "occurrences")
     member = member.where((F.col("occurrences") > 1) | F.col("root").isNotNull())
-    keeper = member.groupBy("group").agg(F.min("first_id").alias("keeper"))
+    keeper = member.groupBy("group").agg(F.min("first_doc").alias("keeper"))
     return member.select("line", "group").join(keeper, "group")
 
 
@@ -206,17 +259,20 @@ def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str =
 
     If ``docs`` already has columns of those two names, they are replaced.
     """
-    lines = materialize(_lines(docs, id_col, text_col), "lines")
+    lines = _lines(docs, id_col, text_col)  # read twice: storing every line takes more than hashing it again
     repeated = materialize(repeated_lines(lines), "lines-repeated")
-    seen = lines.select("id", "pos", "line").join(repeated, "line")
-    per_group = seen.groupBy("id", "group", "keeper").agg(F.collect_set("pos").alias("at"))
-    kept_here = F.col("keeper").eqNullSafe(F.col("id"))
+    seen = lines.select("doc", "pos", "line").join(repeated, "line")
+    per_group = seen.groupBy("doc", "group", "keeper").agg(F.collect_set("pos").alias("at"))
+    kept_here = F.col("keeper") == F.col("doc")
     cut = F.when(kept_here, F.array_except("at", F.array(F.array_min("at")))).otherwise(F.col("at"))
-    removed = per_group.select("id", cut.alias("at")).groupBy("id").agg(F.flatten(F.collect_list("at")).alias("__cut"))
-    removed = materialize(removed.where(F.size("__cut") > 0).withColumnRenamed("id", "__id"), "lines-removed")
+    removed = per_group.select("doc", cut.alias("at")).groupBy("doc").agg(F.flatten(F.collect_list("at")).alias("__cut"))
+    removed = removed.where(F.size("__cut") > 0)
+    removed = removed.select(F.col("doc.id").alias("__id"), F.col("doc.text_hash").alias("__text_hash"), "__cut")
+    removed = materialize(removed, "lines-removed")
 
     columns = [c for c in docs.columns if c not in ("lines_before", "lines_removed")]
-    joined = docs.select(columns).join(removed, docs[id_col].eqNullSafe(removed["__id"]), "left")
+    same_row = docs[id_col].eqNullSafe(removed["__id"])
+    joined = docs.select(columns).join(removed, same_row, "left")
     parts = F.split(text_col, "\n")
     stay = F.array_except(F.sequence(F.lit(0), F.size(parts) - 1), F.col("__cut"))
     rest = F.array_join(F.transform(stay, lambda i: F.get(parts, i)), "\n")

@@ -94,32 +94,51 @@ def word_hash(word):
     return code ^ code >> 32
 
 
-def test_line_fingerprints_match_brute_force(spark):
+def test_different_lines_match_brute_force(spark):
     rng = random.Random(8)
     texts = [prose(rng, n) for n in (5, 6, 64, 65, 128, 255, 256, 700)] + ["same " * 300 + "end", "é " * 5 + "x" * 5_000]
-    got = line_dedup.fingerprint_lines(table(spark, [*texts, "\n".join([texts[2]] * 5)])).collect()
+    got = line_dedup.different_lines(table(spark, [*texts, "\n".join([texts[2]] * 5)])).collect()
     for row in got:
-        hashes = [word_hash(w) for w in texts[row["first_id"]].split()]
-        code = sum(1 << b for b in range(64) if 2 * sum(h >> b & 1 for h in hashes) > len(hashes))
-        assert row["fingerprint"] & (2**64 - 1) == code
-        assert row["occurrences"] == (6 if row["first_id"] == 2 else 1)
+        first = row["first_doc"]["id"]
+        signs = [word_hash(w) % 50_000 + 256 for w in texts[first].split()]
+        assert row["words"] == "".join(map(chr, signs))
+        assert row["sketch"] & (2**64 - 1) == sum(1 << b for b in range(64) if sum(s % 64 == b for s in signs) % 2)
+        assert row["occurrences"] == (6 if first == 2 else 1)
     assert len(got) == len(texts)
 
 
-def test_fuzzy_lines_are_linked_within_both_limits(spark):
+def word_edits(a, b):
+    row = list(range(len(b) + 1))
+    for i, x in enumerate(a, 1):
+        last, row[0] = row[0], i
+        for j, y in enumerate(b, 1):
+            last, row[j] = row[j], min(row[j] + 1, row[j - 1] + 1, last + (x != y))
+    return row[-1]
+
+
+def test_all_lines_of_enough_edit_similarity_are_grouped(spark):
     rng = random.Random(5)
-    base = prose(rng, 200).split()
     texts = []
-    for i in range(12):
-        copy = list(base)
-        copy[i * 7] = "other"
-        texts.append(" ".join(copy))
-    lines = line_dedup.fingerprint_lines(table(spark, texts)).collect()
-    codes = {r["first_id"]: r["fingerprint"] for r in lines}
-    near = [(a, b) for a in codes for b in codes if a < b and ((codes[a] ^ codes[b]) & (2**64 - 1)).bit_count() <= 3]
-    roots = reachable(codes, near)
+    for n in (5, 6, 9, 10, 14, 20, 25, 47, 60):
+        base = prose(rng, n).split()
+        for _ in range(8):
+            copy = list(base)
+            for _ in range(rng.randint(n // 8, n // 4 + 1)):
+                at = rng.randrange(len(copy))
+                copy[at : at + rng.randint(0, 1)] = prose(rng, rng.randint(0, 1)).split()
+            texts.append(" ".join(copy))
+    words = [t.split() for t in texts]
+    near = [
+        (a, b)
+        for b in range(len(texts))
+        for a in range(b)
+        if words[a] == words[b]
+        or min(len(words[a]), len(words[b])) >= 5
+        and 5 * word_edits(words[a], words[b]) <= max(len(words[a]), len(words[b]))
+    ]
+    roots = reachable(range(len(texts)), near)
     got = {r["doc_id"]: r["text"] for r in line_dedup.drop_repeated_lines(table(spark, texts)).collect()}
-    assert near and {i for i, t in got.items() if t} == set(roots.values())
+    assert len(near) > 40 and {i for i, t in got.items() if t} == set(roots.values())
 
 
 def test_items_are_found_in_short_and_long_documents(spark):
