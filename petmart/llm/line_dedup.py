@@ -13,7 +13,7 @@ pairs of neighbouring words, so two similar lines have one of their rarest pairs
 Words are hashed in numpy, batch by batch; grouping, joins and the edit distance are Spark's.
 
 Defined results for odd input: a null text stays null; an empty text stays empty; lines
-of fewer than ``MIN_WORDS`` words are never removed.  Rows that
+without any word (blank lines, numbers, rules) are never removed.  Rows that
 repeat a document id count as that one document.
 """
 
@@ -79,10 +79,7 @@ def _read_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             per_text = np.array([text.count("\n") + 1 for text in texts])
             owner = np.repeat(np.arange(len(texts)), per_text)
             pos = np.arange(len(owner)) - np.repeat(np.cumsum(per_text) - per_text, per_text)
-            filled = lengths >= MIN_WORDS
-            if not filled.any():
-                continue
-            codes = codes[np.repeat(filled, lengths)]
+            filled = lengths > 0
             ends = np.cumsum(lengths[filled])
             starts = ends - lengths[filled]
             raw = codes.tobytes()

@@ -76,8 +76,8 @@ def test_repeated_lines_stay_once(spark):
     texts = [f"{own[0]}\n{notice}", f"{other}\n{own[1]}\nshort\n{notice}", None, "", f"short\n{own[2]}\n{own[2]}", notice]
     docs = table(spark, texts).withColumn("lines_removed", docs_note()).withColumn("keeper", docs_note())
     got = {r["doc_id"]: r for r in line_dedup.drop_repeated_lines(docs).collect()}
-    assert [got[i]["text"] for i in range(6)] == [texts[0], f"{own[1]}\nshort", None, "", f"short\n{own[2]}", ""]
-    assert [got[i]["lines_removed"] for i in range(6)] == [0, 2, 0, 0, 1, 1]
+    assert [got[i]["text"] for i in range(6)] == [texts[0], f"{own[1]}\nshort", None, "", own[2], ""]
+    assert [got[i]["lines_removed"] for i in range(6)] == [0, 2, 0, 0, 2, 1]
 
 
 def docs_note():
@@ -141,6 +141,12 @@ def test_all_lines_of_enough_edit_similarity_are_grouped(spark):
     assert len(near) > 40 and {i for i, t in got.items() if t} == set(roots.values())
 
 
+def test_short_lines_are_removed_when_their_words_are_equal(spark):
+    texts = ["All rights reserved.\n\n1.", "all rights, reserved\n\n1.", "All rights sold", "无空格的一行", "无空格的一行"]
+    got = {r["doc_id"]: r["text"] for r in line_dedup.drop_repeated_lines(table(spark, texts)).collect()}
+    assert got == {0: texts[0], 1: "\n1.", 2: texts[2], 3: texts[3], 4: ""}
+
+
 def test_items_are_found_in_short_and_long_documents(spark):
     rng = random.Random(6)
     items = [prose(rng, n) for n in (4, 5, 9, 14, 40, 200)]
