@@ -13,8 +13,9 @@ pairs of neighbouring words, so two similar lines have one of their rarest pairs
 Words are hashed in numpy, batch by batch; grouping, joins and the edit distance are Spark's.
 
 Defined results for odd input: a null text stays null; an empty text stays empty; lines
-without any word (blank lines, numbers, rules) are never removed.  Rows that
-repeat a document id count as that one document.
+without any word (blank lines, numbers, rules) are never removed.  Rows are told apart by id
+and text: rows that share an id but not the text are documents of their own, rows alike in
+both count as one.  A document without an id comes after all others.
 """
 
 from __future__ import annotations
@@ -102,7 +103,7 @@ def _read_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _lines(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    texts = docs.select(F.col(id_col).alias("id"), F.lit(0).cast("long").alias("text_hash"), F.col(text_col).alias("text"))
+    texts = docs.select(F.col(id_col).alias("id"), F.xxhash64(text_col).alias("text_hash"), F.col(text_col).alias("text"))
     schema = T.StructType([T.StructField("id", texts.schema["id"].dataType)]).add("text_hash", "long")
     schema = schema.add("pos", "integer").add("line", "long").add("sketch", "long").add("words", "string")
     lines = texts.mapInArrow(_read_lines, schema)
@@ -268,7 +269,7 @@ def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     removed = materialize(removed, "lines-removed")
 
     columns = [c for c in docs.columns if c not in ("lines_before", "lines_removed")]
-    same_row = docs[id_col].eqNullSafe(removed["__id"])
+    same_row = docs[id_col].eqNullSafe(removed["__id"]) & (F.xxhash64(docs[text_col]) == removed["__text_hash"])
     joined = docs.select(columns).join(removed, same_row, "left")
     parts = F.split(text_col, "\n")
     stay = F.array_except(F.sequence(F.lit(0), F.size(parts) - 1), F.col("__cut"))

@@ -147,6 +147,15 @@ def test_short_lines_are_removed_when_their_words_are_equal(spark):
     assert got == {0: texts[0], 1: "\n1.", 2: texts[2], 3: texts[3], 4: ""}
 
 
+def test_rows_that_share_an_id_lose_only_their_own_repeated_lines(spark):
+    rng = random.Random(9)
+    again, *own = [prose(rng, 12) for _ in range(6)]
+    texts = [again, f"{again}\n{own[0]}", f"{own[1]}\n{again}", f"{again}\n{own[2]}", f"{own[3]}\n{again}"]
+    docs = spark.createDataFrame(list(zip([1, 2, 2, None, None], texts, strict=True)), "doc_id long, text string")
+    got = sorted(r["text"] for r in line_dedup.drop_repeated_lines(docs).collect())
+    assert got == sorted([again, *own[:4]])
+
+
 def test_items_are_found_in_short_and_long_documents(spark):
     rng = random.Random(6)
     items = [prose(rng, n) for n in (4, 5, 9, 14, 40, 200)]
