@@ -8,7 +8,8 @@ raises:
   cut off toward zero (``'12.7'`` -> 12, ``'.5'`` -> 0); out of the 32-bit range
   or anything else gives NULL.
 * double: a decimal number with optional sign and exponent, or NaN / Infinity /
-  inf in any case; anything else (units, commas, currency signs, ``1d``) is NULL.
+  inf in any case, the last two with optional sign; a sign before NaN counts only in that
+  spelling; anything else (units, commas, currency signs, ``1d``) is NULL.
 * date: month/day/year with one- or two-digit month and day and a four-digit
   year, nothing around it; impossible days give NULL.
 """
@@ -23,7 +24,7 @@ INT_TEXT = r"^\s*[+-]?(\d+\.?\d*|\.\d+)\s*$"
 # any other text stays as it is and fails the cast.
 INT_WHOLE = r"^\s*([+-]?)(\d+)(?:\.\d*)?\s*$|^\s*([+-]?)\.\d+\s*$"
 DOUBLE_TEXT = (
-    r"^\s*([+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?|[+-]?(?i:inf|infinity)|(?i:nan))\s*$"
+    r"^\s*([+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?|[+-]?(?i:inf|infinity)|(?i:nan)|[+-]NaN)\s*$"
 )
 DATE_TEXT = r"^\d{1,2}/\d{1,2}/\d{4}$"
 DATE_FORMAT = "M/d/yyyy"
@@ -41,7 +42,7 @@ def parse_int(c) -> Column:
 def parse_double(c) -> Column:
     """Text to double; decimal numbers, NaN and infinities, else NULL."""
     c = _col(c)
-    return F.when(c.rlike(DOUBLE_TEXT), c.try_cast("double"))
+    return F.when(c.rlike(DOUBLE_TEXT), F.regexp_replace(c, "[+-]NaN", "NaN").try_cast("double"))
 
 
 def parse_date(c) -> Column:

@@ -164,7 +164,11 @@ def supplier_sales(fact: DataFrame, suppliers: DataFrame, k: int = 5) -> DataFra
 
 def time_sales(fact: DataFrame, dates: DataFrame) -> DataFrame:
     """Sales per calendar month that has sales, oldest first; undated sales form the first group."""
-    per_day = partial_sales(fact, ["date_key"])
+    return monthly_totals(partial_sales(fact, ["date_key"]), dates)
+
+
+def monthly_totals(per_day: DataFrame, dates: DataFrame) -> DataFrame:
+    """The monthly report from sales already summed by day."""
     calendar = dates.where(F.col("date_key").isNotNull()).select("date_key", "year", "quarter", "month")
     dated = per_day.join(calendar, "date_key", "left")
     per_month = merge_partial_sales(dated, ["year", "quarter", "month"])

@@ -41,7 +41,7 @@ def int_sql(c: str) -> str:
 def double_sql(c: str) -> str:
     return (
         f"CASE WHEN regexp_full_match({c}, '\\s*([+-]?(\\d+\\.?\\d*|\\.\\d+)([eE][+-]?\\d+)?"
-        f"|[+-]?(?i:inf|infinity)|(?i:nan))\\s*') THEN TRY_CAST({c} AS DOUBLE) END"
+        f"|[+-]?(?i:inf|infinity)|(?i:nan)|[+-]NaN)\\s*') THEN TRY_CAST(regexp_replace({c}, '[+-]NaN', 'NaN') AS DOUBLE) END"
     )
 
 

@@ -46,8 +46,9 @@ def test_parse_int(spark):
 def test_parse_double(spark):
     got = _convert(spark, [v for v, _ in DOUBLE_CASES], parsing.parse_double)
     assert got == [e for _, e in DOUBLE_CASES]
-    nan = _convert(spark, ["NaN", "nan", " NaN "], parsing.parse_double)
+    nan = _convert(spark, ["NaN", "nan", " NaN ", "-NaN", "+NaN ", "nAn"], parsing.parse_double)
     assert all(math.isnan(x) for x in nan)
+    assert _convert(spark, ["-nan", "+NAN", "--NaN", "- NaN"], parsing.parse_double) == [None] * 4
 
 
 def test_parse_date(spark):
