@@ -8,9 +8,13 @@ stays: the first in the document with the smallest id.  All others are removed.
 
 No similar pair is missed by the search.  A changed word touches at most two of a line's
 pairs of neighbouring words, so two similar lines have one of their rarest pairs in common
-(see ``_rare_pairs``), and only lines that share such a pair are compared.
+(see ``_needed``), and only lines that share such a pair are compared.  Most rare pairs occur
+in one line only.  They are therefore packed tightly, sent to one task per part of the hash
+space, and dropped there; only lines that meet another of fitting length and sketch go on.
 
-Words are hashed in numpy, batch by batch; grouping, joins and the edit distance are Spark's.
+Words are hashed in numpy, batch by batch, each time they are needed, so that the lines
+themselves are never shuffled: only those that may have a similar one are spelt out.  Joins,
+grouping and the edit distance are Spark's.
 
 Defined results for odd input: a null text stays null; an empty text stays empty; lines
 without any word (blank lines, numbers, rules) are never removed.  Rows are told apart by id
@@ -21,28 +25,35 @@ both count as one.  A document without an id comes after all others.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 from string import digits, punctuation
 
 import numpy as np
 import pyarrow as pa
 import xxhash
+from pyspark.broadcast import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from petmart.llm.batches import slices
+from petmart.llm.bitmaps import is_set, shared_bitmap
 from petmart.operators.components import connected_components
-from petmart.runtime import materialize
+from petmart.runtime import materialize, scratch_path, temporary_copies
 from petmart.sources.inputs import read_input
 
 SIMILARITY = 0.8
 MIN_WORDS = 5
-SAMPLE_LINES = 50_000  # lines that show which pairs of words are common
-SAMPLE_WORDS = 400  # words read of each of them
+SAMPLE_DOCS = 5_000  # documents that show which pairs of words are common, about
+SAMPLE_CHARS = 10_000  # characters read of each of them
+SMALL_GROUP = 16  # lines with a rare pair in common that are all compared with each other
+PART_BYTES = 8 << 20  # text whose rare pairs one task groups, about
 _PAIR_BITS = 22
 _MARKS = (digits + punctuation).encode()
 _BASE = 0x9E3779B97F4A7C15
 _SLICE_BYTES = 1 << 20  # small enough for the arrays of a slice to stay in a processor's cache
+_HELD_KEYS = 2_000_000  # rare pairs a task holds before it sends them on
+_KEY = np.dtype([("key", "<u4"), ("line", "<i8"), ("sketch", "<u8"), ("n", "<u2")])
 
 
 def _word_codes(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
@@ -65,58 +76,81 @@ def _word_codes(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
     return codes, np.bincount(np.cumsum(line_ends)[at[starts]], minlength=int(line_ends.sum()) + 1)
 
 
-def _read_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """(id, text_hash, pos, line, sketch, words) of every line with words in (id, text_hash, text).
-
-    A bit of the sketch tells whether an odd number of words fall on it, so one changed word
-    changes two bits at most.
+@dataclass
+class _Lines:
+    """The lines with words of some texts."""
+
+    text: np.ndarray  # the number of the text each line is in
+    pos: np.ndarray
+    line: np.ndarray  # a 64-bit hash of its words
+    sketch: np.ndarray
+    signs: np.ndarray  # the words of all lines in a row, as character codes
+    ends: np.ndarray
+    lengths: np.ndarray
+
+    def words(self, lines: np.ndarray) -> list[str | None]:
+        """One character per word, so that an edit distance between lines counts words; None for other lines."""
+        spelt = self.signs.astype("<u4").tobytes().decode("utf-32-le")
+        return [spelt[e - n : e] if here else None for e, n, here in zip(self.ends.tolist(), self.lengths.tolist(), lines.tolist(), strict=True)]
+
+
+def _parse(texts: list[str]) -> _Lines | None:
+    """A bit of a line's sketch tells whether an odd number of words fall on it, so one changed word changes two bits at most."""
+    codes, lengths = _word_codes(texts)
+    if not len(codes):
+        return None
+    per_text = np.array([text.count("\n") + 1 for text in texts])
+    owner = np.repeat(np.arange(len(texts)), per_text)
+    pos = np.arange(len(owner)) - np.repeat(np.cumsum(per_text) - per_text, per_text)
+    filled = lengths > 0
+    lengths = lengths[filled]
+    ends = np.cumsum(lengths)
+    raw = codes.tobytes()
+    signs = codes % np.uint64(50_000) + np.uint64(256)
+    sketches = np.bitwise_xor.reduceat(np.uint64(1) << (signs % np.uint64(64)), ends - lengths)
+    hashes = [xxhash.xxh64_intdigest(raw[8 * (e - n) : 8 * e], 42) for e, n in zip(ends.tolist(), lengths.tolist(), strict=True)]
+    return _Lines(owner[filled], pos[filled], np.array(hashes, np.uint64).view(np.int64), sketches, signs, ends, lengths)
+
+
+def _lines(docs: DataFrame, id_col: str, text_col: str, *, spelt: Broadcast | None = None, only: Broadcast | None = None) -> DataFrame:
+    """(line, sketch, words, pos, doc) of every line with words.
+
+    ``spelt`` is a bitmap of the lines whose sketch and words are given, ``only`` one of the
+    lines that are returned at all; both default to all lines.
     """
-    for batch in batches:
-        for part in slices(batch.filter(batch.column("text").is_valid()), "text", _SLICE_BYTES):
-            texts = part.column("text").to_pylist()
-            codes, lengths = _word_codes(texts)
-            if not len(codes):
-                continue
-            per_text = np.array([text.count("\n") + 1 for text in texts])
-            owner = np.repeat(np.arange(len(texts)), per_text)
-            pos = np.arange(len(owner)) - np.repeat(np.cumsum(per_text) - per_text, per_text)
-            filled = lengths > 0
-            ends = np.cumsum(lengths[filled])
-            starts = ends - lengths[filled]
-            raw = codes.tobytes()
-            # One character per word, so that an edit distance between lines counts words.
-            signs = codes % np.uint64(50_000) + np.uint64(256)
-            sketches = np.bitwise_xor.reduceat(np.uint64(1) << (signs % np.uint64(64)), starts)
-            words = signs.astype("<u4").tobytes().decode("utf-32-le")
-            spans = list(zip(starts.tolist(), ends.tolist(), strict=True))
-            lines = np.array([xxhash.xxh64_intdigest(raw[8 * s : 8 * e], 42) for s, e in spans], np.uint64)
-            rows = pa.array(owner[filled])
-            columns = [
-                part.column("id").take(rows),
-                part.column("text_hash").take(rows),
-                pa.array(pos[filled].astype(np.int32)),
-                pa.array(lines.view(np.int64)),
-                pa.array(sketches.view(np.int64)),
-                pa.array([words[s:e] for s, e in spans], pa.string()),
-            ]
-            yield pa.RecordBatch.from_arrays(columns, ["id", "text_hash", "pos", "line", "sketch", "words"])
-
-
-def _lines(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     texts = docs.select(F.col(id_col).alias("id"), F.xxhash64(text_col).alias("text_hash"), F.col(text_col).alias("text"))
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in slices(batch.filter(batch.column("text").is_valid()), "text", _SLICE_BYTES):
+                found = _parse(part.column("text").to_pylist())
+                if found is None:
+                    continue
+                given = np.ones(len(found.line), bool) if spelt is None else is_set(spelt.value, found.line)
+                columns = [
+                    part.column("id").take(pa.array(found.text)),
+                    part.column("text_hash").take(pa.array(found.text)),
+                    pa.array(found.pos.astype(np.int32)),
+                    pa.array(found.line),
+                    pa.array(found.sketch.view(np.int64), mask=~given),
+                    pa.array(found.words(given) if given.any() else [None] * len(given), pa.string()),
+                ]
+                out = pa.RecordBatch.from_arrays(columns, ["id", "text_hash", "pos", "line", "sketch", "words"])
+                yield out if only is None else out.filter(pa.array(is_set(only.value, found.line)))
+
     schema = T.StructType([T.StructField("id", texts.schema["id"].dataType)]).add("text_hash", "long")
     schema = schema.add("pos", "integer").add("line", "long").add("sketch", "long").add("words", "string")
-    lines = texts.mapInArrow(_read_lines, schema)
+    lines = texts.mapInArrow(read, schema)
     return lines.withColumn("doc", F.struct(F.col("id").isNull().alias("no_id"), "id", "text_hash")).drop("id", "text_hash")
 
 
-def _different(lines: DataFrame) -> DataFrame:
-    """One row per different line: line, sketch, words, first document, occurrences.
+def different_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", spelt: Broadcast | None = None) -> DataFrame:
+    """(line, sketch, words, first_doc, occurrences) of every different line of ``docs``.
 
     Each task sends a line once, however often it holds it, so a line that fills a third
     of the corpus is no burden.
     """
-    return lines.groupBy("line").agg(
+    return _lines(docs, id_col, text_col, spelt=spelt).groupBy("line").agg(
         F.min("sketch").alias("sketch"),
         F.min("words").alias("words"),
         F.min("doc").alias("first_doc"),
@@ -124,27 +158,24 @@ def _different(lines: DataFrame) -> DataFrame:
     )
 
 
-def different_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """(line, sketch, words, first_doc, occurrences) of every different line of ``docs``."""
-    return _different(_lines(docs, id_col, text_col))
-
-
-def _pair_hashes(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+def _pair_hashes(signs: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """A 64-bit hash of every pair of neighbouring words, and the number of the line it is in."""
-    signs = np.frombuffer("".join(words).encode("utf-32-le"), "<u4").astype(np.uint64)
-    owner = np.repeat(np.arange(len(words)), [len(line) for line in words])
+    owner = np.repeat(np.arange(len(lengths)), lengths)
     hashes = ((signs[:-1] << np.uint64(16)) + signs[1:]) * np.uint64(_BASE)
     hashes = (hashes ^ (hashes >> np.uint64(32))) * np.uint64(_BASE)
     inside = owner[:-1] == owner[1:]
     return hashes[inside], owner[:-1][inside]
 
 
-def _common_pairs(lines: DataFrame) -> np.ndarray:
-    """How often pairs of words occur in a sample of lines, by the first bits of their hash."""
-    step = max(1, lines.count() // SAMPLE_LINES)
-    sample = lines.where(F.pmod("line", F.lit(step)) == 0).select(F.substring("words", 1, SAMPLE_WORDS).alias("words"))
-    hashes, _ = _pair_hashes(sample.toArrow().column("words").to_pylist())
-    counts = np.bincount((hashes >> np.uint64(64 - _PAIR_BITS)).astype(np.int64), minlength=1 << _PAIR_BITS)
+def _common_pairs(docs: DataFrame, text_col: str) -> np.ndarray:
+    """How often pairs of words occur in a sample of documents, by the first bits of their hash."""
+    share = min(1.0, SAMPLE_DOCS / max(docs.count(), 1))
+    sample = docs.select(F.substring(text_col, 1, SAMPLE_CHARS).alias("text")).where("text is not null").sample(share, 7)
+    found = _parse(sample.toArrow().column("text").to_pylist() or [""])
+    counts = np.zeros(1 << _PAIR_BITS, np.int64)
+    if found is not None:
+        hashes, _ = _pair_hashes(found.signs, found.lengths)
+        counts = np.bincount((hashes >> np.uint64(64 - _PAIR_BITS)).astype(np.int64), minlength=1 << _PAIR_BITS)
     return np.minimum(counts, (1 << 15) - 1).astype(np.uint16)
 
 
@@ -172,8 +203,8 @@ def _needed(keys: np.ndarray, owner: np.ndarray, changes: np.ndarray) -> np.ndar
     return rank < high[owner]
 
 
-def _rare_pairs(lines: DataFrame) -> DataFrame:
-    """(key, line, sketch, n): the rarest pairs of neighbouring words of each line, as many as similar lines need to meet.
+def _rare_pairs(docs: DataFrame, text_col: str, part_bits: int) -> DataFrame:
+    """(part, keys): the rarest pairs of neighbouring words of each line, as many as similar lines need to meet.
 
     A line of n words is similar only to lines that differ in at most n / 4 words.  All lines
     rank pairs alike, so if two lines share none of their first pairs, one of them has had all
@@ -181,27 +212,93 @@ def _rare_pairs(lines: DataFrame) -> DataFrame:
     be.  Ranks come from a sample; they decide how many lines meet by chance, not which
     similar ones do.
     """
-    common = _common_pairs(lines)
+    common = docs.sparkSession.sparkContext.broadcast(_common_pairs(docs, text_col))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in slices(batch, "words", _SLICE_BYTES):
-                words = part.column("words").to_pylist()
-                lengths = np.array([len(line) for line in words])
-                hashes, owner = _pair_hashes(words)
-                often = common[(hashes >> np.uint64(64 - _PAIR_BITS)).astype(np.int64)].astype(np.uint64)
-                keys = (often << np.uint64(48)) | (hashes & np.uint64((1 << 48) - 1))
-                first = _needed(keys, owner, lengths // 4)
-                rows = pa.array(owner[first])
-                columns = [pa.array(keys[first].view(np.int64)), part.column("line").take(rows), part.column("sketch").take(rows)]
-                columns.append(pa.array(lengths[owner[first]].astype(np.int32)))
-                yield pa.RecordBatch.from_arrays(columns, ["key", "line", "sketch", "n"])
+        held, seen = [], set()
+
+        def send() -> pa.RecordBatch:
+            parts, keys = (np.concatenate(x) for x in zip(*held, strict=True))
+            order = np.argsort(parts, kind="stable")
+            cuts = np.searchsorted(parts[order], np.arange((1 << part_bits) + 1))
+            filled = np.flatnonzero(np.diff(cuts)).tolist()
+            data = [keys[order[cuts[p] : cuts[p + 1]]].tobytes() for p in filled]
+            held.clear()
+            seen.clear()
+            return pa.RecordBatch.from_arrays([pa.array(filled, pa.int32()), pa.array(data, pa.binary())], ["part", "keys"])
 
-    return lines.select("line", "words", "sketch").mapInArrow(run, "key long, line long, sketch long, n int")
+        for batch in batches:
+            for part in slices(batch.filter(batch.column("text").is_valid()), "text", _SLICE_BYTES):
+                found = _parse(part.column("text").to_pylist())
+                if found is None:
+                    continue
+                new = [n >= MIN_WORDS and line not in seen and not seen.add(line) for line, n in zip(found.line.tolist(), found.lengths.tolist(), strict=True)]
+                new = np.array(new, bool)
+                if not new.any():
+                    continue
+                lengths = found.lengths[new]
+                hashes, owner = _pair_hashes(found.signs[np.repeat(new, found.lengths)], lengths)
+                often = common.value[(hashes >> np.uint64(64 - _PAIR_BITS)).astype(np.int64)].astype(np.uint64)
+                first = _needed((often << np.uint64(48)) | (hashes >> np.uint64(16)), owner, lengths // 4)
+                hashes, owner = hashes[first], owner[first]
+                keys = np.empty(len(hashes), _KEY)
+                keys["key"] = hashes >> np.uint64(32 - part_bits) & np.uint64(0xFFFFFFFF)
+                keys["line"], keys["sketch"] = found.line[new][owner], found.sketch[new][owner]
+                keys["n"] = np.minimum(lengths, 65_535)[owner]
+                held.append(((hashes >> np.uint64(64 - part_bits)).astype(np.int64), keys))
+                if sum(len(k) for _, k in held) >= _HELD_KEYS:
+                    yield send()
+        if held:
+            yield send()
+
+    return docs.select(F.col(text_col).alias("text")).mapInArrow(run, "part int, keys binary")
+
+
+def _fit(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """False only where the lengths or sketches of two lines are too far apart."""
+    n, m = a["n"].astype(np.int64), b["n"].astype(np.int64)
+    allowed = np.floor((1 - SIMILARITY + 1e-9) * np.maximum(n, m)).astype(np.int64)
+    return (np.abs(n - m) <= allowed) & (np.bitwise_count(a["sketch"] ^ b["sketch"]) <= 2 * allowed) & (a["line"] != b["line"])
+
+
+def _meetings(table: pa.Table) -> pa.Table:
+    """Lines that share a rare pair: (a, b) of those that fit, and (key, a, sketch, n) of all lines in large groups."""
+    part = table.column("part")[0].as_py()
+    keys = np.concatenate([np.frombuffer(data.as_py(), _KEY) for data in table.column("keys")])
+    keys = keys[np.lexsort((keys["line"], keys["key"]))]
+    same = keys["key"][1:] == keys["key"][:-1]
+    again = same & (keys["line"][1:] == keys["line"][:-1])
+    keys = keys[np.concatenate(([True], ~again))]
+    starts = np.flatnonzero(np.concatenate(([True], keys["key"][1:] != keys["key"][:-1])))
+    sizes = np.diff(starts, append=len(keys))
+    size, start = np.repeat(sizes, sizes), np.repeat(starts, sizes)
+
+    pairs = []
+    at = np.flatnonzero((size > 1) & (size <= SMALL_GROUP))
+    for step in range(1, SMALL_GROUP):
+        at = at[at + step < start[at] + size[at]]
+        if not len(at):
+            break
+        fit = at[_fit(keys[at], keys[at + step])]
+        pairs.append(np.stack((keys["line"][fit], keys["line"][fit + step])))
+    large = np.flatnonzero(size > SMALL_GROUP)
+    fit = large[_fit(keys[large], keys[start[large]])]
+    pairs.append(np.stack((keys["line"][fit], keys["line"][start[fit]])))
+    a, b = np.unique(np.concatenate(pairs, axis=1), axis=1)
+
+    rest = keys[large]
+    none = [pa.nulls(len(a), pa.int64()), pa.nulls(len(a), pa.int32())]
+    return pa.table({
+        "key": pa.chunked_array([none[0], pa.array((part << 32) + rest["key"].astype(np.int64))]),
+        "a": pa.chunked_array([pa.array(a), pa.array(rest["line"].astype(np.int64))]),
+        "b": pa.chunked_array([pa.array(b), pa.nulls(len(rest), pa.int64())]),
+        "sketch": pa.chunked_array([none[0], pa.array(rest["sketch"].view(np.int64))]),
+        "n": pa.chunked_array([none[1], pa.array(rest["n"].astype(np.int32))]),
+    })
 
 
 def _may_be_similar(a: str, b: str) -> Column:
-    """False only where the lengths or sketches of the lines in ``a`` and ``b`` (column prefixes) are too far apart."""
+    """``_fit`` in SQL, for the lines in ``a`` and ``b`` (column prefixes)."""
     allowed = f"floor({1 - SIMILARITY:.6f} * greatest({a}n, {b}n))"
     return F.expr(f"abs({a}n - {b}n) <= {allowed} and bit_count({a}sketch ^ {b}sketch) <= 2 * {allowed}")
 
@@ -214,37 +311,37 @@ def _similar(pairs: DataFrame, lines: DataFrame) -> DataFrame:
     return both.where(F.expr(f"levenshtein(ta, tb, {allowed}) >= 0")).select("a", "b")
 
 
-def link_lines(different: DataFrame) -> DataFrame:
+def _link_lines(met: DataFrame, lines: DataFrame) -> DataFrame:
     """Links (a, b) that connect all similar lines, directly or over others.
 
-    Each line is first compared with the smallest line of each of its keys.  That joins large
-    groups of near copies in few comparisons.  Then the other lines of a key are compared with
-    each other where they are not joined yet.
+    In a large group each line is first compared with the group's smallest one only.  That joins
+    large groups of near copies in few comparisons.  Then the other lines of such a group are
+    compared with each other where they are not joined yet.
     """
-    lines = different.where(F.length("words") >= MIN_WORDS).select("line", "words", "sketch")
+    first = met.where("b is not null").select("a", "b").distinct()
+    joined = materialize(connected_components(_similar(first, lines)), "line-stars")
+
     key = Window.partitionBy("key")
-    keyed = _rare_pairs(lines).withColumn("low", F.min(F.struct("line", "sketch", "n")).over(key))
-    keyed = keyed.withColumn("open", (F.count(F.lit(1)).over(key) > 2) & (F.col("line") != F.col("low.line")))
-    near = (F.col("line") != F.col("low.line")) & _may_be_similar("", "low.")
-    keyed = keyed.select("key", "line", "sketch", "n", "open", F.when(near, F.col("low.line")).alias("low"))
-    keyed = materialize(keyed.where("open or low is not null"), "line-keys")
-    stars = keyed.where("low is not null").select(F.col("line").alias("a"), F.col("low").alias("b")).distinct()
-    joined = materialize(connected_components(_similar(stars, lines)), "line-stars")
-
-    rest = keyed.where("open").select("key", "line", "sketch", "n").join(joined.withColumnRenamed("node", "line"), "line", "left")
-    rest = rest.withColumn("root", F.coalesce("root", "line"))
-    apart = rest.withColumn("apart", F.min("root").over(key) < F.max("root").over(key)).where("apart").drop("apart")
-    apart = materialize(apart, "line-apart")
-    a, b = apart.alias("a"), apart.alias("b")
-    met = a.join(b, F.expr("a.key = b.key and a.root < b.root") & _may_be_similar("a.", "b."))
-    pairs = met.select(F.col("a.line").alias("a"), F.col("b.line").alias("b")).distinct()
+    rest = met.where("key is not null").join(joined.withColumnRenamed("node", "a"), "a", "left").withColumn("root", F.coalesce("root", "a"))
+    apart = rest.withColumn("apart", F.min("root").over(key) < F.max("root").over(key)).where("apart")
+    apart = materialize(apart.select("key", "a", "sketch", "n", "root"), "line-apart")
+    x, y = apart.alias("x"), apart.alias("y")
+    near = x.join(y, F.expr("x.key = y.key and x.root < y.root") & _may_be_similar("x.", "y."))
+    pairs = near.select(F.col("x.a").alias("a"), F.col("y.a").alias("b")).distinct()
     return joined.select(F.col("node").alias("a"), F.col("root").alias("b")).union(_similar(pairs, lines))
 
 
-def repeated_lines(lines: DataFrame) -> DataFrame:
+def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """(line, group, keeper) of every line that occurs again, itself or nearly."""
-    different = materialize(_different(lines), "lines-different")
-    groups = connected_components(link_lines(different))
+    size = docs.agg(F.coalesce(F.sum(F.octet_length(text_col)), F.lit(0))).first()[0]
+    part_bits = min(max(int(size // PART_BYTES).bit_length(), 4), 24)
+    met = _rare_pairs(docs, text_col, part_bits).groupBy("part").applyInArrow(_meetings, "key long, a long, b long, sketch long, n int")
+    met = materialize(met, "line-meetings")
+    spelt = shared_bitmap(met.select(F.explode(F.array("a", "b")).alias("line")), F.col("line"))
+
+    different = different_lines(docs, id_col, text_col, spelt).where("occurrences > 1 or words is not null")
+    different = materialize(different, "lines-different")
+    groups = connected_components(_link_lines(met, different.where("words is not null").select("line", "words")))
     joined = different.join(groups.withColumnRenamed("node", "line"), "line", "left")
     member = joined.select("line", F.coalesce("root", "line").alias("group"), "first_doc", "occurrences")
     member = member.where((F.col("occurrences") > 1) | F.col("root").isNotNull())
@@ -252,22 +349,29 @@ def repeated_lines(lines: DataFrame) -> DataFrame:
     return member.select("line", "group").join(keeper, "group")
 
 
-def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``docs`` with repeated lines cut out of the text column, plus ``lines_before`` and ``lines_removed``.
-
-    If ``docs`` already has columns of those two names, they are replaced.
-    """
-    lines = _lines(docs, id_col, text_col)  # read twice: storing every line takes more than hashing it again
-    repeated = materialize(repeated_lines(lines), "lines-repeated")
-    seen = lines.select("doc", "pos", "line").join(repeated, "line")
+def _lines_to_cut(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    """(__id, __text_hash, __cut): the positions of the lines that each document loses."""
+    repeated = materialize(repeated_lines(docs, id_col, text_col), "lines-repeated")
+    known = shared_bitmap(repeated, F.col("line"))
+    seen = _lines(docs, id_col, text_col, only=known).select("doc", "pos", "line").join(repeated, "line")
     per_group = seen.groupBy("doc", "group", "keeper").agg(F.collect_set("pos").alias("at"))
     kept_here = F.col("keeper") == F.col("doc")
     cut = F.when(kept_here, F.array_except("at", F.array(F.array_min("at")))).otherwise(F.col("at"))
     removed = per_group.select("doc", cut.alias("at")).groupBy("doc").agg(F.flatten(F.collect_list("at")).alias("__cut"))
     removed = removed.where(F.size("__cut") > 0)
-    removed = removed.select(F.col("doc.id").alias("__id"), F.col("doc.text_hash").alias("__text_hash"), "__cut")
-    removed = materialize(removed, "lines-removed")
+    return removed.select(F.col("doc.id").alias("__id"), F.col("doc.text_hash").alias("__text_hash"), "__cut")
+
 
+def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """``docs`` with repeated lines cut out of the text column, plus ``lines_before`` and ``lines_removed``.
+
+    If ``docs`` already has columns of those two names, they are replaced.
+    """
+    spark = docs.sparkSession
+    target = scratch_path(spark, "lines-removed")
+    with temporary_copies(spark):
+        _lines_to_cut(docs, id_col, text_col).write.parquet(target)
+    removed = spark.read.parquet(target)
     columns = [c for c in docs.columns if c not in ("lines_before", "lines_removed")]
     same_row = docs[id_col].eqNullSafe(removed["__id"]) & (F.xxhash64(docs[text_col]) == removed["__text_hash"])
     joined = docs.select(columns).join(removed, same_row, "left")

@@ -29,6 +29,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from petmart.llm.batches import slices, texts_of
+from petmart.llm.bitmaps import is_set, shared_bitmap
 from petmart.operators.keys import add_dense_key
 from petmart.runtime import materialize
 from petmart.sources.inputs import read_input
@@ -40,7 +41,6 @@ COVERED = 80  # percent of a phrase's occurrences that lie inside one longer phr
 SHARED_WORDS = 1_000_000  # a longer list of words is joined to the texts instead of broadcast
 SHARD_KEYS = 2_000_000  # runs of words that one shard counts, about
 HELD_KEYS = 4_000_000  # different runs a task holds before it sends them on
-BITMAP_BITS = 26
 
 _SLOT_BITS = 14
 _SLICE_BYTES = 8 << 20
@@ -185,10 +185,10 @@ def unpack_filter(data: bytes, slot_bits: int, rest_bits: int, right_bits: int)
     return (slots << np.uint64(rest_bits)) | rest, right, counts
 
 
-def _bitmap_place(words: list[np.ndarray]) -> np.ndarray:
-    """The place of each pair of word numbers in the bitmap of common pairs."""
-    mixed = ((words[0].astype(np.uint64) << np.uint64(32)) ^ words[1].astype(np.uint64)) * _MIX
-    return ((mixed ^ (mixed >> np.uint64(32))) * _MIX >> np.uint64(64 - BITMAP_BITS)).astype(np.int64)
+def _pair_hash(first: np.ndarray, second: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of each pair of word numbers."""
+    mixed = ((first.astype(np.uint64) << np.uint64(32)) ^ second.astype(np.uint64)) * _MIX
+    return (mixed ^ (mixed >> np.uint64(32))) * _MIX
 
 
 def _count_runs(texts: DataFrame, numbers, sizes: tuple[int, ...], bits: int, shard_bits: int, pairs=None) -> DataFrame:
@@ -223,8 +223,7 @@ def _count_runs(texts: DataFrame, numbers, sizes: tuple[int, ...], bits: int, sh
             together = (ids[:-1] > 0) & (ids[1:] > 0) & (piece[:-1] == piece[1:])
             if pairs is not None:
                 at = np.flatnonzero(together)
-                place = _bitmap_place([ids[at], ids[at + 1]])
-                together[at] = pairs.value[place >> 3] >> (place & 7) & 1
+                together[at] = is_set(pairs.value, _pair_hash(ids[at], ids[at + 1]))
             for size, kind in kinds.items():
                 if len(ids) < size:
                     continue
@@ -291,18 +290,12 @@ def _numbering(texts: DataFrame, numbered: DataFrame, count: int) -> tuple[DataF
 def _common_pairs(pairs: DataFrame):
     """A broadcast bitmap that has the bit of every counted pair set."""
 
-    def places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def hashes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             words = batch.column("words").flatten().to_numpy().reshape(-1, 2)
-            yield pa.RecordBatch.from_arrays([pa.array(_bitmap_place([words[:, 0], words[:, 1]]))], ["place"])
-
-    place = F.col("place") + 1  # the first bucket is that of 1 to 32768
-    rows = pairs.select("words").mapInArrow(places, "place long").groupBy(F.bitmap_bucket_number(place).alias("bucket"))
-    bitmap = np.zeros((1 << BITMAP_BITS) // 8, np.uint8)
-    for row in rows.agg(F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("bits")).collect():  # all of them are one bitmap
-        start = (row["bucket"] - 1) * len(row["bits"])
-        bitmap[start : start + len(row["bits"])] = np.frombuffer(row["bits"], np.uint8)
-    return pairs.sparkSession.sparkContext.broadcast(bitmap)
+            yield pa.RecordBatch.from_arrays([pa.array(_pair_hash(words[:, 0], words[:, 1]).view(np.int64))], ["hash"])
+
+    return shared_bitmap(pairs.select("words").mapInArrow(hashes, "hash long"), F.col("hash"))
 
 
 def count_phrases(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
