@@ -44,8 +44,8 @@ from petmart.sources.inputs import read_input
 
 SIMILARITY = 0.8
 MIN_WORDS = 5
-SAMPLE_DOCS = 5_000  # documents that show which pairs of words are common, about
-SAMPLE_CHARS = 10_000  # characters read of each of them
+SAMPLE_DOCS = 20_000  # documents that show which pairs of words are common, about
+SAMPLE_CHARS = 4_000  # characters read of each of them
 SMALL_GROUP = 16  # lines with a rare pair in common that are all compared with each other
 PART_BYTES = 8 << 20  # text whose rare pairs one task groups, about
 _PAIR_BITS = 22
@@ -203,13 +203,23 @@ def _needed(keys: np.ndarray, owner: np.ndarray, changes: np.ndarray) -> np.ndar
     return rank < high[owner]
 
 
+def _tell_repeats_apart(hashes: np.ndarray, owner: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Gives the second and later occurrences of a pair in a line hashes of their own, so that each counts."""
+    order = np.lexsort((hashes, owner))
+    hashes, owner = hashes[order], owner[order]
+    at = np.arange(len(hashes))
+    new = np.concatenate(([True], (hashes[1:] != hashes[:-1]) | (owner[1:] != owner[:-1])))
+    nth = at - np.maximum.accumulate(np.where(new, at, 0))
+    return hashes + nth.astype(np.uint64) * np.uint64(_BASE), owner
+
+
 def _rare_pairs(docs: DataFrame, text_col: str, part_bits: int) -> DataFrame:
     """(part, keys): the rarest pairs of neighbouring words of each line, as many as similar lines need to meet.
 
     A line of n words is similar only to lines that differ in at most n / 4 words.  All lines
     rank pairs alike, so if two lines share none of their first pairs, one of them has had all
     of its first pairs changed.  With more of them than n / 4 changes can touch, that cannot
-    be.  Ranks come from a sample; they decide how many lines meet by chance, not which
+    be.  With one change more to spare, they even share two.  Ranks come from a sample; they decide how many lines meet by chance, not which
     similar ones do.
     """
     common = docs.sparkSession.sparkContext.broadcast(_common_pairs(docs, text_col))
@@ -239,8 +249,8 @@ def _rare_pairs(docs: DataFrame, text_col: str, part_bits: int) -> DataFrame:
                 lengths = found.lengths[new]
                 hashes, owner = _pair_hashes(found.signs[np.repeat(new, found.lengths)], lengths)
                 often = common.value[(hashes >> np.uint64(64 - _PAIR_BITS)).astype(np.int64)].astype(np.uint64)
-                first = _needed((often << np.uint64(48)) | (hashes >> np.uint64(16)), owner, lengths // 4)
-                hashes, owner = hashes[first], owner[first]
+                first = _needed((often << np.uint64(48)) | (hashes >> np.uint64(16)), owner, lengths // 4 + 1)
+                hashes, owner = _tell_repeats_apart(hashes[first], owner[first])
                 keys = np.empty(len(hashes), _KEY)
                 keys["key"] = hashes >> np.uint64(32 - part_bits) & np.uint64(0xFFFFFFFF)
                 keys["line"], keys["sketch"] = found.line[new][owner], found.sketch[new][owner]
@@ -262,7 +272,7 @@ def _fit(a: np.ndarray, b: np.ndarray) -> np.ndarray:
 
 
 def _meetings(table: pa.Table) -> pa.Table:
-    """Lines that share a rare pair: (a, b) of those that fit, and (key, a, sketch, n) of all lines in large groups."""
+    """Lines that share a rare pair: (a, b, shared) of those that fit, and (key, a, sketch, n) of all lines in large groups."""
     part = table.column("part")[0].as_py()
     keys = np.concatenate([np.frombuffer(data.as_py(), _KEY) for data in table.column("keys")])
     keys = keys[np.lexsort((keys["line"], keys["key"]))]
@@ -283,8 +293,8 @@ def _meetings(table: pa.Table) -> pa.Table:
         pairs.append(np.stack((keys["line"][fit], keys["line"][fit + step])))
     large = np.flatnonzero(size > SMALL_GROUP)
     fit = large[_fit(keys[large], keys[start[large]])]
-    pairs.append(np.stack((keys["line"][fit], keys["line"][start[fit]])))
-    a, b = np.unique(np.concatenate(pairs, axis=1), axis=1)
+    pairs.append(np.stack((keys["line"][start[fit]], keys["line"][fit])))
+    (a, b), shared = np.unique(np.concatenate(pairs, axis=1), axis=1, return_counts=True)
 
     rest = keys[large]
     none = [pa.nulls(len(a), pa.int64()), pa.nulls(len(a), pa.int32())]
@@ -292,6 +302,7 @@ def _meetings(table: pa.Table) -> pa.Table:
         "key": pa.chunked_array([none[0], pa.array((part << 32) + rest["key"].astype(np.int64))]),
         "a": pa.chunked_array([pa.array(a), pa.array(rest["line"].astype(np.int64))]),
         "b": pa.chunked_array([pa.array(b), pa.nulls(len(rest), pa.int64())]),
+        "shared": pa.chunked_array([pa.array(shared), pa.nulls(len(rest), pa.int64())]),
         "sketch": pa.chunked_array([none[0], pa.array(rest["sketch"].view(np.int64))]),
         "n": pa.chunked_array([none[1], pa.array(rest["n"].astype(np.int32))]),
     })
@@ -311,23 +322,25 @@ def _similar(pairs: DataFrame, lines: DataFrame) -> DataFrame:
     return both.where(F.expr(f"levenshtein(ta, tb, {allowed}) >= 0")).select("a", "b")
 
 
-def _link_lines(met: DataFrame, lines: DataFrame) -> DataFrame:
+def _link_lines(meetings: DataFrame, large: DataFrame, lines: DataFrame) -> DataFrame:
     """Links (a, b) that connect all similar lines, directly or over others.
 
-    In a large group each line is first compared with the group's smallest one only.  That joins
-    large groups of near copies in few comparisons.  Then the other lines of such a group are
-    compared with each other where they are not joined yet.
+    Similar lines share two rare pairs at least, so lines that meet once only are not compared.
+    In a large group each line first meets the group's smallest one only.  That joins large groups
+    of near copies in few comparisons.  Then the other lines of such a group meet each other where
+    they are not joined yet.
     """
-    first = met.where("b is not null").select("a", "b").distinct()
+    first = meetings.where("shared > 1")
     joined = materialize(connected_components(_similar(first, lines)), "line-stars")
 
     key = Window.partitionBy("key")
-    rest = met.where("key is not null").join(joined.withColumnRenamed("node", "a"), "a", "left").withColumn("root", F.coalesce("root", "a"))
+    rest = large.join(joined.withColumnRenamed("node", "a"), "a", "left").withColumn("root", F.coalesce("root", "a"))
     apart = rest.withColumn("apart", F.min("root").over(key) < F.max("root").over(key)).where("apart")
     apart = materialize(apart.select("key", "a", "sketch", "n", "root"), "line-apart")
     x, y = apart.alias("x"), apart.alias("y")
     near = x.join(y, F.expr("x.key = y.key and x.root < y.root") & _may_be_similar("x.", "y."))
-    pairs = near.select(F.col("x.a").alias("a"), F.col("y.a").alias("b")).distinct()
+    near = near.select(F.least("x.a", "y.a").alias("a"), F.greatest("x.a", "y.a").alias("b"), F.lit(1).cast("long").alias("shared"))
+    pairs = near.union(meetings.where("shared = 1")).groupBy("a", "b").agg(F.sum("shared").alias("shared")).where("shared > 1")
     return joined.select(F.col("node").alias("a"), F.col("root").alias("b")).union(_similar(pairs, lines))
 
 
@@ -335,13 +348,17 @@ def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     """(line, group, keeper) of every line that occurs again, itself or nearly."""
     size = docs.agg(F.coalesce(F.sum(F.octet_length(text_col)), F.lit(0))).first()[0]
     part_bits = min(max(int(size // PART_BYTES).bit_length(), 4), 24)
-    met = _rare_pairs(docs, text_col, part_bits).groupBy("part").applyInArrow(_meetings, "key long, a long, b long, sketch long, n int")
+    met = _rare_pairs(docs, text_col, part_bits).groupBy("part").applyInArrow(_meetings, "key long, a long, b long, shared long, sketch long, n int")
     met = materialize(met, "line-meetings")
-    spelt = shared_bitmap(met.select(F.explode(F.array("a", "b")).alias("line")), F.col("line"))
+    large = met.where("key is not null").select("key", "a", "sketch", "n")
+    meetings = met.where("b is not null").groupBy("a", "b").agg(F.sum("shared").alias("shared"))
+    meetings = materialize(meetings, "line-pairs")
+    compared = meetings.where("shared > 1").select(F.explode(F.array("a", "b")).alias("line")).union(large.select("a"))
+    spelt = shared_bitmap(compared, F.col("line"))
 
     different = different_lines(docs, id_col, text_col, spelt).where("occurrences > 1 or words is not null")
     different = materialize(different, "lines-different")
-    groups = connected_components(_link_lines(met, different.where("words is not null").select("line", "words")))
+    groups = connected_components(_link_lines(meetings, large, different.where("words is not null").select("line", "words")))
     joined = different.join(groups.withColumnRenamed("node", "line"), "line", "left")
     member = joined.select("line", F.coalesce("root", "line").alias("group"), "first_doc", "occurrences")
     member = member.where((F.col("occurrences") > 1) | F.col("root").isNotNull())

@@ -42,7 +42,8 @@ END_ID = 2
 FILE_TOKENS = 1 << 23  # a file is closed once it holds this many
 
 _BORDER = "<|startoftext|>"  # a special token put between words, so that many are encoded in one call
-_AFTER_WORD = re.compile(r"(?<=[a-z])([,.]) ")
+_WORD_END = "</w>"  # what the last token of each word ends with, in vocabularies that mark it
+_AFTER_WORD = re.compile(r"(?<=[a-zß-öø-ɏа-яё])([,.]) ")  # letters that no normal form splits
 _MAGIC = b"DACTOK01"
 _LEVELS = 4
 _RANK_BITS = 512
@@ -129,12 +130,32 @@ def _word_codes(path: str) -> WordCodes:
     tokenizer = Tokenizer.from_file(path)
     border = tokenizer.token_to_id(_BORDER)
 
+    last = np.zeros(tokenizer.get_vocab_size(), bool)
+    last[[i for token, i in tokenizer.get_vocab().items() if token.endswith(_WORD_END)]] = True
+
+    def encode_letters(words: list[str], where: list[int], out: list[bytes]) -> list[int]:
+        """Encode words of letters with blanks between them; returns those whose ends the tokens don't show."""
+        runs = [where[i : i + 200] for i in range(0, len(where), 200)]
+        left = []
+        for run, e in zip(runs, tokenizer.encode_batch_fast([" ".join(words[i] for i in run) for run in runs], add_special_tokens=False), strict=True):
+            ids = np.array(e.ids, "<u4")
+            ends = (np.flatnonzero(last[ids]) + 1).tolist()
+            if len(ends) != len(run) or ends[-1] != len(ids):
+                left += run
+                continue
+            data = ids.tobytes()
+            for i, start, stop in zip(run, [0, *ends], ends, strict=False):
+                out[i] = data[4 * start : 4 * stop]
+        return left
+
     def encode(words: list[str]) -> list[bytes]:
-        plain = [i for i, w in enumerate(words) if _BORDER not in w]
+        out = [b""] * len(words)
+        letters = [i for i, w in enumerate(words) if w.isalpha()]
+        others = [i for i, w in enumerate(words) if not w.isalpha()] + encode_letters(words, letters, out)
+        plain = [i for i in others if _BORDER not in words[i]]
         runs = [plain[i : i + 1_000] for i in range(0, len(plain), 1_000)] if border is not None else []
         done = {i for run in runs for i in run}
-        runs += [[i] for i in range(len(words)) if i not in done]
-        out = [b""] * len(words)
+        runs += [[i] for i in others if i not in done]
         for run, e in zip(runs, tokenizer.encode_batch_fast([_BORDER.join(words[i] for i in run) for run in runs], add_special_tokens=False), strict=True):
             ids = np.array(e.ids, "<u4")
             cuts = np.flatnonzero(ids == border).tolist() if len(run) > 1 else []
