@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from petmart.plans.reports_sql import amount_sql, mean_sql, total_sql
 from petmart.plans.staging_sql import STAGED_CTE
+from petmart.plans.star_sql import FACT_SALES_SQL
 
 _AMOUNT = amount_sql("sale_total_price")
 
@@ -36,3 +37,27 @@ changes AS (
 SELECT sale_product_id, sale_date AS valid_from,
        CAST(lead(sale_date) OVER (PARTITION BY sale_product_id ORDER BY sale_date) - 1 AS DATE) AS valid_to, product_price
 FROM changes"""
+
+
+SUPPLIER_ASSORTMENT_SQL = f"""WITH sales AS (
+    SELECT DISTINCT supplier_key, product_key, make_date(date_key // 10000, date_key // 100 % 100, 1) AS month
+    FROM ({FACT_SALES_SQL}) WHERE date_key IS NOT NULL
+),
+months AS (SELECT DISTINCT supplier_key, month FROM sales)
+SELECT a.supplier_key, a.month AS from_month, b.month AS to_month, count(DISTINCT s.product_key) AS products_count
+FROM months a JOIN months b ON a.supplier_key = b.supplier_key AND a.month <= b.month
+JOIN sales s ON s.supplier_key = a.supplier_key AND s.month BETWEEN a.month AND b.month
+GROUP BY ALL"""
+
+SALE_DISCOUNTS_SQL = f"""WITH {STAGED_CTE},
+periods AS (SELECT sale_product_id AS product, valid_from, valid_to, product_price AS list_price FROM ({PRODUCT_PRICE_HISTORY_SQL})),
+sales AS (
+    SELECT s.source_id, s.sale_product_id, s.sale_date, s.sale_quantity, s.sale_total_price, p.list_price,
+           CAST(p.list_price AS DECIMAL(25, 15)) * CAST(s.sale_quantity AS DECIMAL(10, 0)) AS listed,
+           CASE WHEN isfinite(s.sale_total_price) THEN CAST(s.sale_total_price AS DECIMAL(25, 15)) END AS charged
+    FROM staged s LEFT JOIN periods p
+    ON s.sale_product_id = p.product AND s.sale_date >= p.valid_from AND (p.valid_to IS NULL OR s.sale_date <= p.valid_to)
+)
+SELECT source_id, sale_product_id, sale_date, sale_quantity, sale_total_price, list_price,
+       CAST(round(listed, 2) AS DOUBLE) AS list_amount, CAST(round(listed - charged, 2) AS DOUBLE) AS discount_amount
+FROM sales"""

@@ -12,6 +12,8 @@ from petmart.plans import analysis, analysis_sql, reports, reports_sql, staging,
 from tests.conftest import tables
 
 CASES = {
+    "supplier_assortment": (analysis.supplier_assortment, analysis_sql.SUPPLIER_ASSORTMENT_SQL),
+    "sale_discounts": (analysis.sale_discounts, analysis_sql.SALE_DISCOUNTS_SQL),
     "sales_cube": (analysis.sales_cube, analysis_sql.SALES_CUBE_SQL),
     "product_price_history": (analysis.product_price_history, analysis_sql.PRODUCT_PRICE_HISTORY_SQL),
     "stage_typed_sales": (staging.stage_typed_sales, staging_sql.STAGE_TYPED_SALES_SQL),
