@@ -19,12 +19,13 @@ from pyspark.sql.types import StructType
 from petmart.plans.reports import REPORTS, reports_from_staged
 from petmart.plans.staging import stage_typed
 from petmart.sources.inputs import read_input, read_layout
-from petmart.runtime import materialize, run_together, scratch_path, temporary_copies
+from petmart.runtime import run_together, scratch_path, temporary_copies
 from petmart.sources.sinks import (
     FileTransport,
-    insert_json_rows,
     json_rows,
     recreate_remote_table,
+    send_requests,
+    store_requests,
     write_json_lines,
 )
 from petmart.sources.tables import TableStore
@@ -117,13 +118,13 @@ def export_json(spark: SparkSession, reports: dict[str, DataFrame], root: str) -
 def send_reports_http(reports: dict[str, DataFrame], transport) -> None:
     """Recreate each report's remote table and bulk-insert its rows, slice by slice.
 
-    A report is computed and stored before its old table is dropped, so a failing one
-    leaves the remote table as it was.
+    A report is computed and its requests are stored before its old table is dropped, so a
+    failing one leaves the remote table as it was.
     """
     for name, df in reports.items():
-        conformed = materialize(df.to(REPORT_SCHEMAS[name]), name)
-        recreate_remote_table(transport, name, conformed.schema)
-        insert_json_rows(conformed, name, transport)
+        requests = store_requests(df.to(REPORT_SCHEMAS[name]), name)
+        recreate_remote_table(transport, name, REPORT_SCHEMAS[name])
+        send_requests(requests, transport)
 
 
 # Jobs over the tables of a folder.

@@ -1,26 +1,31 @@
 """Report sinks: JSON rows, JSON-lines folders and a bulk HTTP insert.
 
-JSON rows leave NULL fields out.  The HTTP sink sends each slice (partition) of
-a table as ``INSERT INTO <table> FORMAT JSONEachRow`` requests of bounded size
-to a columnar database's HTTP interface, with credentials in headers; a failed
-request fails the task, and Spark retries it.  The transport is pluggable so the
-same code can write request bodies to files.
+JSON rows leave NULL fields out.  The HTTP sink sends a table as ``INSERT ... FORMAT
+JSONEachRow`` requests of bounded size to a columnar database's HTTP interface, with
+credentials in headers.  All requests are stored before the first one is sent, each with a
+token of its own.  When a task fails, Spark runs it again and the same requests are sent
+again; the database knows them by their tokens and keeps one copy.  The transport is
+pluggable so the same code can write request bodies to files.
 """
 
 from __future__ import annotations
 
+import hashlib
 import os
 import sys
 import urllib.parse
 import urllib.request
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
-from pyspark import cloudpickle
+import pyarrow as pa
+from pyspark import TaskContext, cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from petmart.runtime import materialize, run_id
+
 # Column types of the columnar store for Spark types; every column is nullable.
 _STORE_TYPES = {
     T.IntegerType: "Int32",
@@ -60,7 +65,11 @@ def _remove_empty_parts(spark, path: str) -> None:
             fs.delete(status.getPath(), False)
 
 
-def table_ddl(table: str, schema: T.StructType, engine: str = "MergeTree ORDER BY tuple()") -> str:
+# The database remembers the tokens of this many inserts into a table.
+_ENGINE = "MergeTree ORDER BY tuple() SETTINGS non_replicated_deduplication_window = 100000"
+
+
+def table_ddl(table: str, schema: T.StructType, engine: str = _ENGINE) -> str:
     """CREATE TABLE statement of the columnar store for a Spark schema, all columns nullable."""
     cols = ",\n    ".join(
         f"`{f.name}` Nullable({_STORE_TYPES[type(f.dataType)]})" for f in schema.fields
@@ -90,7 +99,10 @@ class HttpTransport:
 
 
 class FileTransport:
-    """Save each request body as a file in a folder instead of sending it."""
+    """Save each request body as a file in a folder instead of sending it.
+
+    A file is named by its content, so a request that is sent again is kept once.
+    """
 
     def __init__(self, folder: str):
         parsed = urllib.parse.urlparse(folder)
@@ -100,37 +112,54 @@ class FileTransport:
 
     def __call__(self, body: bytes) -> None:
         os.makedirs(self.folder, exist_ok=True)
-        name = os.path.join(self.folder, f"request-{uuid.uuid4().hex}.txt")
-        with open(name, "wb") as out:
+        name = os.path.join(self.folder, f"request-{hashlib.sha256(body).hexdigest()}.txt")
+        part = f"{name}.{uuid.uuid4().hex}"
+        with open(part, "wb") as out:
             out.write(body)
+        os.replace(part, name)
+
 
+def store_requests(df: DataFrame, table: str, *, max_rows: int = 10_000, max_bytes: int = 8 << 20) -> DataFrame:
+    """The insert requests for all rows of ``df`` (column ``body``), stored in the shared work folder.
 
-def insert_json_rows(
-    df: DataFrame,
-    table: str,
-    transport: Callable[[bytes], None],
-    *,
-    max_rows: int = 10_000,
-    max_bytes: int = 8 << 20,
-) -> None:
-    """Send every slice of ``df`` as JSONEachRow inserts of bounded size; empty slices send nothing."""
-    head = f"INSERT INTO {table} FORMAT JSONEachRow\n".encode()
+    Each holds at most ``max_rows`` rows and about ``max_bytes`` bytes, and a token that no other
+    request has.
+    """
+    run = run_id()
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        slice_no, sent = TaskContext.get().partitionId(), 0
+        rows: list[str] = []
+        size = 0
+
+        def request() -> pa.RecordBatch:
+            head = f"INSERT INTO {table} SETTINGS insert_deduplication_token = '{run}-{slice_no}-{sent}' FORMAT JSONEachRow"
+            return pa.RecordBatch.from_arrays([pa.array(["\n".join([head, *rows]).encode()], pa.binary())], ["body"])
+
+        for batch in batches:
+            for row in batch.column("json").to_pylist():
+                rows.append(row)
+                size += len(row.encode()) + 1
+                if len(rows) >= max_rows or size >= max_bytes:
+                    yield request()
+                    rows, size, sent = [], 0, sent + 1
+        if rows:
+            yield request()
+
+    return materialize(json_rows(df).mapInArrow(pack, "body binary"), f"{table}-requests")
+
+
+def send_requests(requests: DataFrame, transport: Callable[[bytes], None]) -> None:
+    """Send every stored request; sending them again changes nothing in the database."""
     # Ship this module's code with the task, so executors need not have the library installed.
     cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
     def send(rows):
-        batch, size = [], 0
         for row in rows:
-            line = row[0].encode()
-            batch.append(line)
-            size += len(line) + 1
-            if len(batch) >= max_rows or size >= max_bytes:
-                transport(head + b"\n".join(batch))
-                batch, size = [], 0
-        if batch:
-            transport(head + b"\n".join(batch))
-
-    json_rows(df).foreachPartition(send)
+            transport(bytes(row["body"]))
+
+    requests.foreachPartition(send)
 
 
 def recreate_remote_table(transport: Callable[[bytes], None], table: str, schema: T.StructType) -> None:

@@ -14,7 +14,7 @@ from petmart.plans.database import copy_raw_to_database
 from petmart.plans.publish import REPORT_SCHEMAS, export_json, publish_all, reports_as_json, send_reports_http
 from petmart.plans.reports import all_reports
 from petmart.plans.star import load_star
-from petmart.sources.sinks import FileTransport, table_ddl
+from petmart.sources.sinks import FileTransport, send_requests, store_requests, table_ddl
 from petmart.sources.tables import TableStore, VerificationError
 from tests.conftest import tables
 
@@ -97,6 +97,26 @@ def test_a_failing_report_leaves_its_remote_table(spark):
     assert sent == []
 
 
+def test_requests_sent_again_leave_every_row_once(spark):
+    folder = tempfile.mkdtemp(prefix="http-")
+    rows = spark.range(1_000).selectExpr("id % 10 as a").repartition(2)
+    requests = store_requests(rows, "numbers", max_rows=90)
+    save = FileTransport(folder)
+
+    def fail_late(body):
+        save(body)
+        if len(os.listdir(folder)) > 3:
+            raise RuntimeError("connection lost")
+
+    with pytest.raises(Exception, match="connection lost"):
+        send_requests(requests, fail_late)
+    assert os.listdir(folder)
+    send_requests(requests, save)
+    sent = [open(p, encoding="utf-8").read().split("\n") for p in glob.glob(os.path.join(folder, "*"))]
+    assert sum(len(lines) - 1 for lines in sent) == 1_000 and max(map(len, sent)) == 91
+    assert len({lines[0] for lines in sent}) == len(sent)
+
+
 def test_http_requests_carry_credentials_in_headers(monkeypatch):
     import io
     import urllib.request
