@@ -44,7 +44,7 @@ from petmart.sources.inputs import read_input
 
 SIMILARITY = 0.8
 MIN_WORDS = 5
-SAMPLE_DOCS = 20_000  # documents that show which pairs of words are common, about
+SAMPLE_DOCS = 10_000  # documents that show which pairs of words are common, about
 SAMPLE_CHARS = 4_000  # characters read of each of them
 SMALL_GROUP = 16  # lines with a rare pair in common that are all compared with each other
 PART_BYTES = 8 << 20  # text whose rare pairs one task groups, about
@@ -171,11 +171,12 @@ def _common_pairs(docs: DataFrame, text_col: str) -> np.ndarray:
     """How often pairs of words occur in a sample of documents, by the first bits of their hash."""
     share = min(1.0, SAMPLE_DOCS / max(docs.count(), 1))
     sample = docs.select(F.substring(text_col, 1, SAMPLE_CHARS).alias("text")).where("text is not null").sample(share, 7)
-    found = _parse(sample.toArrow().column("text").to_pylist() or [""])
     counts = np.zeros(1 << _PAIR_BITS, np.int64)
-    if found is not None:
-        hashes, _ = _pair_hashes(found.signs, found.lengths)
-        counts = np.bincount((hashes >> np.uint64(64 - _PAIR_BITS)).astype(np.int64), minlength=1 << _PAIR_BITS)
+    for batch in sample.toArrow().to_batches():
+        for part in slices(batch, "text", _SLICE_BYTES):
+            if (found := _parse(part.column("text").to_pylist())) is not None:
+                hashes, _ = _pair_hashes(found.signs, found.lengths)
+                np.add.at(counts, (hashes >> np.uint64(64 - _PAIR_BITS)).astype(np.int64), 1)
     return np.minimum(counts, (1 << 15) - 1).astype(np.uint16)
 
 
