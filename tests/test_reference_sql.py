@@ -8,10 +8,13 @@ import os
 import duckdb
 import pytest
 
-from petmart.plans import analysis, analysis_sql, reports, reports_sql, staging, staging_sql, star, star_sql
+from petmart.plans import analysis, analysis_sql, reports, reports_sql
+from petmart.plans import shopping, shopping_sql, staging, staging_sql, star, star_sql
 from tests.conftest import tables
 
 CASES = {
+    "customer_retention": (shopping.customer_retention, shopping_sql.CUSTOMER_RETENTION_SQL),
+    "products_bought_together": (shopping.products_bought_together, shopping_sql.PRODUCTS_BOUGHT_TOGETHER_SQL),
     "supplier_assortment": (analysis.supplier_assortment, analysis_sql.SUPPLIER_ASSORTMENT_SQL),
     "sale_discounts": (analysis.sale_discounts, analysis_sql.SALE_DISCOUNTS_SQL),
     "sales_cube": (analysis.sales_cube, analysis_sql.SALES_CUBE_SQL),
@@ -70,7 +73,12 @@ def test_matches_reference_sql(spark, name):
         assert sorted(map(repr, got)) == sorted(map(repr, want))
 
 
-@pytest.mark.parametrize("name", ["dim_products", "fact_sales", "report_time_sales", "report_product_quality"])
+ODD_CASES = [
+    "customer_retention", "products_bought_together", "dim_products", "fact_sales", "report_time_sales", "report_product_quality",
+]
+
+
+@pytest.mark.parametrize("name", ODD_CASES)
 def test_matches_reference_sql_on_odd_rows(spark, name):
     folder = tables("odd")
     if not os.path.isdir(folder):
