@@ -1,4 +1,5 @@
-"""What buyers do over time: retention by month of first sale, and products bought by the same people."""
+"""What is known of buyers: retention by month of first sale, products bought by the same people,
+and who of another shop's customers is already ours."""
 
 from __future__ import annotations
 
@@ -6,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from petmart.operators.aggregate import merged_measures, orders_count, partial_sales, total_amount
+from petmart.operators.linkage import link_records
 from petmart.plans.staging import stage_typed
 from petmart.runtime import materialize
 from petmart.sources.inputs import read_input, read_layout
@@ -65,6 +67,16 @@ def bought_together(staged: DataFrame, k: int = TOGETHER) -> DataFrame:
     return ranked.select("sale_product_id", "position", "other_product_id", "shared_buyers", "similarity")
 
 
+def match_customers(listed: DataFrame, customers: DataFrame, key: str = "sale_customer_id") -> DataFrame:
+    """Every ``key`` of another shop's customer list with the ``customer_key`` of the same person, or NULL.
+
+    The list has the columns of the customers dimension but its key and e-mail.
+    """
+    columns = [c for c in customers.columns if c not in ("customer_key", "customer_email")]
+    names = ("customer_first_name", "customer_last_name")
+    return link_records(listed, customers, key, "customer_key", columns, names, ["customer_postal_code", "customer_pet_name"])
+
+
 # Jobs over the tables of a folder.
 
 
