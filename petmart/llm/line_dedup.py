@@ -342,6 +342,7 @@ def _link_lines(meetings: DataFrame, large: DataFrame, lines: DataFrame) -> Data
     near = x.join(y, F.expr("x.key = y.key and x.root < y.root") & _may_be_similar("x.", "y."))
     near = near.select(F.least("x.a", "y.a").alias("a"), F.greatest("x.a", "y.a").alias("b"), F.lit(1).cast("long").alias("shared"))
     pairs = near.union(meetings.where("shared = 1")).groupBy("a", "b").agg(F.sum("shared").alias("shared")).where("shared > 1")
+    pairs = materialize(pairs.select("a", "b"), "line-candidates")
     return joined.select(F.col("node").alias("a"), F.col("root").alias("b")).union(_similar(pairs, lines))
 
 
