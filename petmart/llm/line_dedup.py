@@ -52,7 +52,8 @@ _PAIR_BITS = 22
 _MARKS = (digits + punctuation).encode()
 _BASE = 0x9E3779B97F4A7C15
 _SLICE_BYTES = 1 << 20  # small enough for the arrays of a slice to stay in a processor's cache
-_HELD_KEYS = 2_000_000  # rare pairs a task holds before it sends them on
+_HELD_KEYS = 500_000  # rare pairs a task holds before it sends them on
+_SEEN_LINES = 100_000  # lines a task remembers, so that it sends their pairs once
 _KEY = np.dtype([("key", "<u4"), ("line", "<i8"), ("sketch", "<u8"), ("n", "<u2")])
 
 
@@ -235,7 +236,6 @@ def _rare_pairs(docs: DataFrame, text_col: str, part_bits: int) -> DataFrame:
             filled = np.flatnonzero(np.diff(cuts)).tolist()
             data = [keys[order[cuts[p] : cuts[p + 1]]].tobytes() for p in filled]
             held.clear()
-            seen.clear()
             return pa.RecordBatch.from_arrays([pa.array(filled, pa.int32()), pa.array(data, pa.binary())], ["part", "keys"])
 
         for batch in batches:
@@ -245,6 +245,8 @@ def _rare_pairs(docs: DataFrame, text_col: str, part_bits: int) -> DataFrame:
                     continue
                 new = [n >= MIN_WORDS and line not in seen and not seen.add(line) for line, n in zip(found.line.tolist(), found.lengths.tolist(), strict=True)]
                 new = np.array(new, bool)
+                if len(seen) >= _SEEN_LINES:
+                    seen.clear()
                 if not new.any():
                     continue
                 lengths = found.lengths[new]
