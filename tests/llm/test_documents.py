@@ -141,6 +141,20 @@ def test_all_lines_of_enough_edit_similarity_are_grouped(spark):
     assert len(near) > 40 and {i for i, t in got.items() if t} == set(roots.values())
 
 
+def test_ranks_of_word_pairs_do_not_change_which_lines_are_removed(spark, monkeypatch):
+    rng = random.Random(11)
+    texts = []
+    for _ in range(6):
+        base = prose(rng, 20).split()
+        texts += [" ".join(base), " ".join([*base[:7], "other", *base[8:]]), " ".join(base[:10])]
+    docs = table(spark, texts)
+    got = sorted(map(tuple, line_dedup.drop_repeated_lines(docs).collect()))
+    ranks = np.random.default_rng(1).integers(0, 100, 1 << 22).astype(np.uint16)
+    monkeypatch.setattr(line_dedup, "_common_pairs", lambda *_: ranks)
+    assert sorted(map(tuple, line_dedup.drop_repeated_lines(docs).collect())) == got
+    assert sum(not text for _, text, *_ in got) == 6
+
+
 def test_short_lines_are_removed_when_their_words_are_equal(spark):
     texts = ["All rights reserved.\n\n1.", "all rights, reserved\n\n1.", "All rights sold", "无空格的一行", "无空格的一行"]
     got = {r["doc_id"]: r["text"] for r in line_dedup.drop_repeated_lines(table(spark, texts)).collect()}
