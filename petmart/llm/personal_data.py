@@ -9,7 +9,8 @@ the corpus, respelt copies of them, and drawn examples.
 Texts of any length are tagged in overlapping windows.  The spans of all windows of a text are
 then reconciled: parts of one span that windows cut are joined, and of spans that overlap, the
 set with the highest total score stays.  What the tagger adds must also be plausible for its
-kind (``plausible``), and so holds a digit or an ``@``; windows without either are passed over.
+kind (``plausible``), and so holds a digit, an ``@`` or the word "at" before a host name.  Every
+window with one of these is tagged; no other can add anything.
 
 Defined results for odd input: null and empty texts hold nothing; rows that repeat an id are
 scanned each for itself.
@@ -46,7 +47,12 @@ _DOMAIN = re.compile(r"[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++")
 _IP = re.compile(r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])++")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
-_MARKS = re.compile(r"[0-9@]+")
+_DOT = r"\s?(?:\.|\bdot\b|[\[(]dot[\])])\s?"
+_ADDRESS_END = re.compile(rf"(?i)(?:@|\bat\b)\W*([a-z0-9-]+(?:{_DOT}[a-z0-9-]+)+)\W*$")
+# "at" before a host name.  A full stop between blanks ends a sentence, as in "at home. Then".
+_AT_HOST = r"\bat\b[^\w@]*+[a-z0-9-]++(?:(?:\.|\s?\bdot\b\s?|\s?[\[(]dot[\])]\s?)[a-z0-9-]++)++"
+_SPELT_AT = re.compile(f"(?i){_AT_HOST}")
+_MARKS = re.compile(f"(?i)[0-9@]++|{_AT_HOST}")
 _NOT_DIGITS = re.compile(r"[^0-9]+")
 
 
@@ -97,8 +103,8 @@ def plausible(kind: str, found: str) -> bool:
     """Whether text the tagger took for ``kind`` can be one at all."""
     digits = _NOT_DIGITS.sub(" ", found).split()
     if kind == "email":
-        host = re.search(r"(?i)(?:@|\bat\b)\W*([a-z0-9-]+(?:\s?(?:\.|\bdot\b|[\[(]dot[\])])\s?[a-z0-9-]+)+)\W*$", found)
-        return host is not None and host.start() > 0 and ("@" in found or bool(digits))
+        host = _ADDRESS_END.search(found)
+        return host is not None and host.start() > 0 and ("@" in found or bool(digits) or _SPELT_AT.search(found) is not None)
     if re.search(r"[^0-9 ().\[\]/+-]", found):
         return False
     if kind == "ip":
@@ -108,7 +114,7 @@ def plausible(kind: str, found: str) -> bool:
 
 
 def window_starts(text: str) -> list[int]:
-    """Where the windows begin that hold a digit or an ``@``."""
+    """Where the windows begin that may hold personal data: a digit, an ``@`` or "at" before a host name."""
     starts: list[int] = []
     for mark in _MARKS.finditer(text):
         first = max((mark.start() - WIDTH) // STEP + 1, 0, starts[-1] // STEP + 1 if starts else 0)

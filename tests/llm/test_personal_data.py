@@ -81,6 +81,26 @@ def test_windows_cover_every_mark():
         assert pd.window_starts(text) == marked
 
 
+def test_addresses_without_digit_or_at_sign_are_found(tagger):
+    for spelt in ("anna.berg (at) example.com", "anna.berg at mail.example.org", "tom_hill [at] example.net"):
+        text = "word " * 60 + f"please write to {spelt} " + "word " * 60
+        ((start, kind, end),) = pd.personal_spans([text], tagger)[0]
+        assert kind == "maybe_email" and 310 < start <= 316 and end == 316 + len(spelt), spelt
+    assert pd.personal_spans(["We met at home. Then we looked at it. " * 9], tagger) == [[]]
+
+
+def test_windows_passed_over_add_nothing(tagger, monkeypatch):
+    rng = np.random.default_rng(4)
+    texts = []
+    for window, spans in pd.drawn_windows(80, seed=31):
+        for start, kind, end in spans:
+            window = window[:start] + pd._respelt(kind, window[start:end], rng) + window[end:]
+        texts.append("some words that go before, " * 5 + window + " and others that come after." * 5)
+    chosen = pd.personal_spans(texts, tagger)
+    monkeypatch.setattr(pd, "window_starts", lambda text: list(range(0, len(text), pd.STEP)))
+    assert any(chosen) and pd.personal_spans(texts, tagger) == chosen
+
+
 def test_reconciled_spans_have_the_highest_total():
     rng = random.Random(2)
     for _ in range(300):
