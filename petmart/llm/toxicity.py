@@ -2,10 +2,10 @@
 
 Words are hashed to embeddings; filters over one, two and three neighbouring words
 run over the whole text, each filter keeps its largest response, and a logistic layer
-turns these into a score between 0 and 1.  The network is trained with numpy on the
-session's driver from a bounded sample of labelled documents and scores every text on
-the executors.  A score depends on the text alone.  A threshold per language, chosen on
-labelled documents that took no part in training, turns scores into decisions.
+turns these into a score between 0 and 1.  The network learns from all labelled documents:
+in each round every task trains a copy on its share of them, and the copies are averaged.
+A score depends on the text alone.  A threshold per language, chosen on labelled documents
+that took no part in training, turns scores into decisions.
 
 Defined results for odd input: null and empty texts are scored as a text of one
 unknown word; an unknown language uses the threshold 0.5; labels that repeat a document
@@ -21,19 +21,23 @@ from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.broadcast import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from petmart.llm.batches import slices, texts_of
+from petmart.runtime import materialize, temporary_copies
 from petmart.sources.inputs import read_input
 
-SAMPLE_DOCS = 8_000  # labelled documents read for training and calibration, about
 HASH_BITS = 22
 DIMENSIONS = 8
 WIDTHS = (1, 2, 3)
 FILTERS = 6  # per width
-MIN_DOCS = 4  # a word has an embedding if so many sampled documents use it
+MIN_DOCS = 4  # a word has an embedding if so many labelled documents use it
 EPOCHS = 5
+BATCH = 32
+SHARE_BYTES = 16 << 20  # hashed words that one copy of the network learns from in a round, about
 MIN_LANGUAGE_LABELS = 40
 FOLDS = 5  # one of these folds of documents is held out from all learning
 
@@ -41,6 +45,9 @@ _WORD = re.compile(rb"[a-z0-9\x80-\xff]+")
 _BLOCK = 1 << 16
 _TAPS = [(w, j) for w in WIDTHS for j in range(w)]
 _PAD = max(WIDTHS) - 1
+_SMALL = ("taps", "bias", "out", "shift")
+_UNIT = 1 << 30
+_BINS = 64  # bins of margins per unit
 
 
 def word_hashes(text: str) -> np.ndarray:
@@ -79,9 +86,10 @@ def _responses(taps: np.ndarray) -> np.ndarray:
 
 @dataclass
 class ToxicityModel:
-    """Word numbers by hash, each word's part in each filter tap, the output layer and thresholds."""
+    """Word numbers by hash, the words' embeddings, the filters, the output layer and thresholds."""
 
     numbers: np.ndarray
+    emb: np.ndarray
     taps: np.ndarray
     bias: np.ndarray
     out: np.ndarray
@@ -90,14 +98,14 @@ class ToxicityModel:
 
     def score(self, texts: list[str]) -> np.ndarray:
         """A score from 0 to 1 for each text, whatever its length."""
-        return self.score_words([word_hashes(t) for t in texts])
+        return _logistic(self.margins([word_hashes(t) for t in texts]))
 
-    def score_words(self, documents: list[np.ndarray]) -> np.ndarray:
-        """Scores of texts given as word hashes."""
+    def margins(self, documents: list[np.ndarray]) -> np.ndarray:
+        """Scores of texts given as word hashes, before the logistic function."""
         words, bounds = _joined([self.numbers[d] for d in documents])
         best = np.full((len(documents), len(self.bias)), -np.inf, np.float32)
         for start in range(0, len(words) - _PAD, _BLOCK):
-            part = _responses(self.taps[words[start : start + _BLOCK + _PAD]])
+            part = _responses(self.emb[words[start : start + _BLOCK + _PAD]] @ self.taps)
             first = np.searchsorted(bounds, start, "right") - 1
             last = np.searchsorted(bounds, start + len(part), "left")
             cuts = np.maximum(bounds[first:last] - start, 0)
@@ -105,127 +113,221 @@ class ToxicityModel:
             segment = np.arange(first, last)
             real = segment % 2 == 0
             np.maximum.at(best, segment[real] // 2, found[real])
-        return _logistic(np.maximum(best + self.bias, 0) @ self.out + self.shift)
+        return np.clip(np.maximum(best + self.bias, 0) @ self.out + self.shift, -30, 30)
 
 
 def _logistic(x: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(x, -30, 30)))
 
 
-def train(documents: list[np.ndarray], toxic: np.ndarray, epochs: int = EPOCHS, seed: int = 7) -> ToxicityModel:
-    """Fit the network on word hashes and 0/1 labels with Adagrad."""
+def _first_weights(df: np.ndarray, df_toxic: np.ndarray, docs: int, toxic: int, seed: int = 7) -> dict[str, np.ndarray]:
+    """The network before training.  An embedding starts from how much more often toxic texts use the word."""
     rng = np.random.default_rng(seed)
-    sets = [np.unique(d) for d in documents]
-    used, number = np.unique(np.concatenate(sets), return_inverse=True)
-    owner = np.repeat(np.arange(len(sets)), [len(s) for s in sets])
-    df = np.bincount(number)
-    df_toxic = np.bincount(number, weights=toxic[owner])
-    known = df >= MIN_DOCS
-    numbers = np.zeros(1 << HASH_BITS, np.uint32)
-    numbers[used[known]] = np.arange(1, known.sum() + 1)
-
-    # An embedding starts from how much more often toxic texts use the word.
-    odds = np.log((df_toxic + 0.5) / (toxic.sum() + 1)) - np.log((df - df_toxic + 0.5) / (len(toxic) - toxic.sum() + 1))
-    emb = rng.normal(0, 0.05, (known.sum() + 1, DIMENSIONS))
-    emb[1:, 0] += np.clip(odds[known] - 1, 0, 3) / 3
+    odds = np.log((df_toxic + 0.5) / (toxic + 1)) - np.log((df - df_toxic + 0.5) / (docs - toxic + 1))
+    emb = rng.normal(0, 0.05, (len(df) + 1, DIMENSIONS))
+    emb[1:, 0] += np.clip(odds - 1, 0, 3) / 3
     emb[0] = 0
     taps = rng.normal(0, 0.1, (DIMENSIONS, len(_TAPS), FILTERS))
     taps[0] += 0.5
     columns = len(WIDTHS) * FILTERS
-    params = {"emb": emb, "taps": taps, "bias": np.zeros(columns), "out": np.full(columns, 0.3), "shift": np.full(1, np.log((toxic.sum() + 1) / (len(toxic) - toxic.sum() + 1)))}
-    memory = {k: np.full_like(v, 1e-3) for k, v in params.items()}
-    numbered = [numbers[d].astype(np.int64) for d in documents]
+    shift = np.full(1, np.log((toxic + 1) / (docs - toxic + 1)))
+    return {"emb": emb, "taps": taps, "bias": np.zeros(columns), "out": np.full(columns, 0.3), "shift": shift}
+
+
+def _learn(params: dict, memory: dict, documents: list[np.ndarray], toxic: np.ndarray, rng: np.random.Generator) -> np.ndarray:
+    """One pass of Adagrad over texts given as word numbers; returns how often each embedding changed."""
+    columns = len(WIDTHS) * FILTERS
     first_tap = np.repeat(np.cumsum([0, *WIDTHS[:-1]]), FILTERS)
     width_of = np.repeat(WIDTHS, FILTERS)
     filter_of = np.tile(np.arange(FILTERS), len(WIDTHS))
-
-    for _ in range(epochs):
-        order = rng.permutation(len(numbered))
-        for start in range(0, len(order), 32):
-            chosen = order[start : start + 32]
-            words, bounds = _joined([numbered[i] for i in chosen])
-            response = _responses(params["emb"][words] @ params["taps"].reshape(DIMENSIONS, -1))
-            at = np.stack([b + response[b:e].argmax(axis=0) for b, e in bounds.reshape(-1, 2)])
-            top = np.maximum(response[at, np.arange(columns)] + params["bias"], 0)
-            error = (_logistic(top @ params["out"] + params["shift"]) - toxic[chosen]) / len(chosen)
-            back = error[:, None] * params["out"] * (top > 0)
-            grads = {k: np.zeros_like(v) for k, v in params.items() if k != "emb"}
-            grads["out"], grads["shift"][0], grads["bias"] = error @ top + 1e-4 * params["out"], error.sum(), back.sum(axis=0)
-            touched, slopes = [], []
-            for j in range(max(WIDTHS)):
-                has = width_of > j
-                tap, f = first_tap[has] + j, filter_of[has]
-                word = words[at[:, has] + j]
-                np.add.at(grads["taps"].transpose(1, 2, 0), (tap, f), np.einsum("bc,bcd->cd", back[:, has], params["emb"][word]))
-                touched.append(word.ravel())
-                slopes.append((back[:, has, None] * params["taps"][:, tap, f].T).reshape(-1, DIMENSIONS))
-            rows, where = np.unique(np.concatenate(touched), return_inverse=True)
-            slope = np.zeros((len(rows), DIMENSIONS))
-            np.add.at(slope, where, np.concatenate(slopes))
-            slope[rows == 0] = 0
-            memory["emb"][rows] += slope**2
-            params["emb"][rows] -= 0.05 * slope / np.sqrt(memory["emb"][rows])
-            for k, g in grads.items():
-                memory[k] += g**2
-                params[k] -= 0.05 * g / np.sqrt(memory[k])
-    table = (params["emb"] @ params["taps"].reshape(DIMENSIONS, -1)).astype(np.float32)
-    return ToxicityModel(numbers, table, params["bias"].astype(np.float32), params["out"].astype(np.float32), float(params["shift"][0]))
-
-
-def best_threshold(scores: np.ndarray, toxic: np.ndarray) -> float:
-    """The threshold with the highest F1 score, halfway to the next lower score."""
-    order = np.argsort(-scores, kind="stable")
-    hits = np.cumsum(toxic[order])
-    f1 = 2 * hits / (np.arange(1, len(order) + 1) + toxic.sum())
-    ranked = scores[order]
-    f1[:-1][ranked[:-1] == ranked[1:]] = 0  # equal scores fall on the same side
-    at = int(np.argmax(f1))
-    return float((ranked[at] + (ranked[at + 1] if at + 1 < len(ranked) else 0)) / 2)
-
-
-def fit_toxicity(docs: DataFrame, labels: DataFrame, sample_docs: int = SAMPLE_DOCS) -> ToxicityModel | None:
-    """Train on documents outside the held-out fold; None unless labels of both kinds exist."""
+    changed = np.zeros(len(params["emb"]), np.int64)
+    order = rng.permutation(len(documents))
+    for start in range(0, len(order), BATCH):
+        chosen = order[start : start + BATCH]
+        words, bounds = _joined([documents[i] for i in chosen])
+        response = _responses(params["emb"][words] @ params["taps"].reshape(DIMENSIONS, -1))
+        at = np.stack([b + response[b:e].argmax(axis=0) for b, e in bounds.reshape(-1, 2)])
+        top = np.maximum(response[at, np.arange(columns)] + params["bias"], 0)
+        error = (_logistic(top @ params["out"] + params["shift"]) - toxic[chosen]) / len(chosen)
+        back = error[:, None] * params["out"] * (top > 0)
+        grads = {k: np.zeros_like(v) for k, v in params.items() if k != "emb"}
+        grads["out"], grads["shift"][0], grads["bias"] = error @ top + 1e-4 * params["out"], error.sum(), back.sum(axis=0)
+        touched, slopes = [], []
+        for j in range(max(WIDTHS)):
+            has = width_of > j
+            tap, f = first_tap[has] + j, filter_of[has]
+            word = words[at[:, has] + j]
+            np.add.at(grads["taps"].transpose(1, 2, 0), (tap, f), np.einsum("bc,bcd->cd", back[:, has], params["emb"][word]))
+            touched.append(word.ravel())
+            slopes.append((back[:, has, None] * params["taps"][:, tap, f].T).reshape(-1, DIMENSIONS))
+        rows, where = np.unique(np.concatenate(touched), return_inverse=True)
+        slope = np.zeros((len(rows), DIMENSIONS))
+        np.add.at(slope, where, np.concatenate(slopes))
+        slope[rows == 0] = 0
+        memory["emb"][rows] += slope**2
+        params["emb"][rows] -= 0.05 * slope / np.sqrt(memory["emb"][rows])
+        changed[rows] += 1
+        for k, g in grads.items():
+            memory[k] += g**2
+            params[k] -= 0.05 * g / np.sqrt(memory[k])
+    return changed
+
+
+def _packed(weights: dict[str, np.ndarray]) -> np.ndarray:
+    """All weights but the embeddings, in rows as long as an embedding."""
+    flat = np.concatenate([weights[k].ravel() for k in _SMALL])
+    return np.pad(flat, (0, -len(flat) % DIMENSIONS)).reshape(-1, DIMENSIONS)
+
+
+def _unpack(rows: np.ndarray, weights: dict[str, np.ndarray]) -> None:
+    flat, at = rows.ravel(), 0
+    for k in _SMALL:
+        weights[k] = flat[at : at + weights[k].size].reshape(weights[k].shape).copy()
+        at += weights[k].size
+
+
+def _word_lists(part: pa.RecordBatch | pa.Table) -> list[np.ndarray]:
+    return [np.frombuffer(data, np.uint32) for data in part.column("words").to_pylist()]
+
+
+def _labelled_words(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """(doc_id, lang, toxic, checked, words) of every labelled document outside the held-out fold.
+
+    A quarter of them, the checked ones, takes no part in training.
+    """
     marks = labels.where(F.col("doc_id").isNotNull() & F.col("toxic").isNotNull() & (fold("doc_id") != 0))
-    marks = marks.groupBy("doc_id").agg(F.max("toxic").cast("int").alias("__toxic"))
-    total = marks.count()
-    share = int(1_000_000 * min(1.0, sample_docs / max(total, 1)))
-    chosen = marks.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < share)
+    marks = marks.groupBy("doc_id").agg((F.max("toxic") > 0).cast("int").alias("__toxic"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch, "text"):
-                words = [word_hashes(t).astype(np.int32) for t in texts_of(part, "text")]
-                words = pa.array(words, pa.list_(pa.int32()))
-                yield pa.RecordBatch.from_arrays([*(part.column(c) for c in ("doc_id", "lang", "toxic")), words], ["doc_id", "lang", "toxic", "words"])
-
-    rows = docs.select("doc_id", "lang", "text").join(F.broadcast(chosen), "doc_id")  # sample_docs rows, about
-    rows = rows.select("doc_id", F.col("lang").cast("string").alias("lang"), F.col("__toxic").alias("toxic"), "text")
-    sample = rows.mapInArrow(run, "doc_id long, lang string, toxic int, words array<int>").toArrow()
-    order = np.lexsort((np.array([len(w) for w in sample.column("words")]), sample.column("doc_id").to_numpy()))
-    sample = sample.take(pa.array(order))
-    toxic = (sample.column("toxic").to_numpy() > 0).astype(np.float64)
-    if not 0 < toxic.sum() < len(toxic):
-        return None
-    column = sample.column("words").combine_chunks()
-    flat, ends = column.flatten().to_numpy(), np.cumsum([0, *np.diff(column.offsets.to_numpy())])
-    words = [flat[a:b].astype(np.uint32) for a, b in zip(ends[:-1], ends[1:], strict=True)]
-
-    calibrate = np.arange(len(words)) % 4 == 0
-    if len(set(toxic[calibrate])) < 2 or len(set(toxic[~calibrate])) < 2:
-        calibrate[:] = False
-    model = train([w for w, c in zip(words, calibrate, strict=True) if not c], toxic[~calibrate])
-    check = calibrate if calibrate.any() else ~calibrate
-    scores = model.score_words([w for w, c in zip(words, check, strict=True) if c])
-    # Moves the best common threshold to 0.5.
-    middle = np.clip(best_threshold(scores, toxic[check]), 1e-6, 1 - 1e-6)
-    model.shift -= float(np.log(middle / (1 - middle)))
-    scores = model.score_words([w for w, c in zip(words, check, strict=True) if c])
-    langs = np.array(sample.column("lang").to_pylist(), object)[check]
-    for lang in {x for x in langs if x is not None}:
-        own = langs == lang
-        if own.sum() >= MIN_LANGUAGE_LABELS and toxic[check][own].sum() >= MIN_LANGUAGE_LABELS // 4:
-            model.thresholds[lang] = best_threshold(scores[own], toxic[check][own])
-    return model
+                words = pa.array([word_hashes(t).tobytes() for t in texts_of(part, "text")], pa.binary())
+                yield pa.RecordBatch.from_arrays([*(part.column(c) for c in ("doc_id", "lang", "toxic", "checked")), words], ["doc_id", "lang", "toxic", "checked", "words"])
+
+    rows = docs.select("doc_id", "lang", "text").where(fold("doc_id") != 0).join(marks, "doc_id")
+    checked = F.pmod(F.xxhash64(F.col("doc_id").cast("string")), F.lit(4)) == 0
+    rows = rows.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("lang").cast("string").alias("lang"), F.col("__toxic").alias("toxic"), checked.alias("checked"), "text")
+    return rows.mapInArrow(run, "doc_id long, lang string, toxic int, checked boolean, words binary")
+
+
+def _word_counts(words: DataFrame) -> pa.Table:
+    """(word, df, df_toxic): how many documents, and toxic ones, use each word that has an embedding."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in slices(batch, "words"):
+                sets = [np.unique(d) for d in _word_lists(part)]
+                used, number = np.unique(np.concatenate(sets), return_inverse=True)
+                toxic = np.repeat(part.column("toxic").to_numpy(), [len(s) for s in sets])
+                counts = np.bincount(number, minlength=len(used)), np.bincount(number, weights=toxic, minlength=len(used)).astype(np.int64)
+                yield pa.RecordBatch.from_arrays([pa.array(used.astype(np.int32)), *map(pa.array, counts)], ["word", "df", "df_toxic"])
+
+    counts = words.mapInArrow(run, "word int, df long, df_toxic long").groupBy("word")
+    counts = counts.agg(F.sum("df").alias("df"), F.sum("df_toxic").alias("df_toxic"))
+    return counts.where(F.col("df") >= MIN_DOCS).toArrow().sort_by("word")  # 2 to the power HASH_BITS rows at most
+
+
+def _train_round(words: DataFrame, numbers: Broadcast, params: dict, memory: dict, epoch: int) -> None:
+    """One pass over all texts.  Each share of them trains a copy of the network; the copies are then averaged.
+
+    An embedding is averaged over the copies that changed it, by how often they did.
+    """
+    sc = words.sparkSession.sparkContext
+    shared = sc.broadcast((params, memory))
+    names = [f"{kind}{i}" for kind in "vm" for i in range(DIMENSIONS)]
+
+    def run(table: pa.Table) -> pa.Table:
+        table = table.take(pa.array(np.lexsort((table.column("size").to_numpy(), table.column("doc_id").to_numpy()))))
+        documents = [numbers.value[d].astype(np.int64) for d in _word_lists(table)]
+        own, past = ({k: v.copy() for k, v in part.items()} for part in shared.value)
+        changed = _learn(own, past, documents, table.column("toxic").to_numpy().astype(np.float64), np.random.default_rng(epoch))
+        rows, small = np.flatnonzero(changed), _packed(own)
+        weight = np.concatenate((changed[rows], np.full(len(small), -(-len(documents) // BATCH))))
+        values = np.hstack([np.vstack((w["emb"][rows], _packed(w))) for w in (own, past)])
+        # Whole numbers, so that a sum does not depend on the order of its parts.
+        values = np.rint(values * weight[:, None] * _UNIT).astype(np.int64)
+        ids = np.concatenate((rows, -1 - np.arange(len(small))))
+        return pa.table([pa.array(ids), pa.array(weight), *map(pa.array, values.T)], ["row", "weight", *names])
+
+    copies = words.groupBy("share").applyInArrow(run, "row long, weight long, " + ", ".join(f"{n} long" for n in names))
+    means = copies.groupBy("row").agg(F.sum("weight").alias("weight"), *[F.sum(n).alias(n) for n in names]).toArrow()
+    shared.destroy()
+    rows, weight = means.column("row").to_numpy(), means.column("weight").to_numpy()
+    values = np.stack([means.column(n).to_numpy() for n in names], axis=1) / weight[:, None] / _UNIT
+    for weights, part in ((params, values[:, :DIMENSIONS]), (memory, values[:, DIMENSIONS:])):
+        weights["emb"][rows[rows >= 0]] = part[rows >= 0]
+        _unpack(part[rows < 0][np.argsort(-rows[rows < 0])], weights)
+
+
+def train(words: DataFrame, docs: int, toxic: int, epochs: int = EPOCHS) -> ToxicityModel:
+    """Fit the network to all rows of ``words`` (doc_id, toxic, words), of which ``toxic`` are toxic."""
+    counts = _word_counts(words)
+    numbers = np.zeros(1 << HASH_BITS, np.uint32)
+    numbers[counts.column("word").to_numpy()] = np.arange(1, len(counts) + 1)
+    params = _first_weights(counts.column("df").to_numpy(), counts.column("df_toxic").to_numpy(), docs, toxic)
+    memory = {k: np.full_like(v, 1e-3) for k, v in params.items()}
+    size = F.octet_length("words")
+    shares = int(words.agg(F.sum(size)).first()[0]) // SHARE_BYTES + 1
+    dealt = words.select("doc_id", "toxic", "words", size.alias("size"), F.pmod(F.xxhash64("doc_id"), F.lit(shares)).alias("share"))
+    shared = words.sparkSession.sparkContext.broadcast(numbers)
+    for epoch in range(epochs):
+        _train_round(dealt, shared, params, memory, epoch)
+    shared.destroy()
+    small = {k: v.astype(np.float32) for k, v in params.items()}
+    return ToxicityModel(numbers, small["emb"], small["taps"].reshape(DIMENSIONS, -1), small["bias"], small["out"], float(params["shift"][0]))
+
+
+def best_cut(bins: np.ndarray, docs: np.ndarray, toxic: np.ndarray) -> float:
+    """The margin with the highest F1 score, halfway between two bins; ``docs`` and ``toxic`` count each bin's documents."""
+    order = np.argsort(-bins)
+    hits, taken, ranked = np.cumsum(toxic[order]), np.cumsum(docs[order]), bins[order]
+    at = int(np.argmax(2 * hits / (taken + toxic.sum())))
+    below = ranked[at + 1] if at + 1 < len(ranked) else ranked[at] - 1
+    return float(ranked[at] + below) / 2 / _BINS
+
+
+def _margins(words: DataFrame, model: ToxicityModel) -> DataFrame:
+    """(lang, bin, docs, toxic): documents by language and rounded margin."""
+    shared = words.sparkSession.sparkContext.broadcast(model)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in slices(batch, "words"):
+                bins = np.rint(shared.value.margins(_word_lists(part)) * _BINS).astype(np.int32)
+                yield pa.RecordBatch.from_arrays([part.column("lang"), pa.array(bins), part.column("toxic")], ["lang", "bin", "toxic"])
+
+    rows = words.select("lang", "toxic", "words").mapInArrow(run, "lang string, bin int, toxic int")
+    return rows.groupBy("lang", "bin").agg(F.count(F.lit(1)).alias("docs"), F.sum("toxic").alias("toxic"))
+
+
+def fit_toxicity(docs: DataFrame, labels: DataFrame) -> ToxicityModel | None:
+    """Train on all labelled documents outside the held-out fold; None unless labels of both kinds exist."""
+    with temporary_copies(docs.sparkSession):
+        words = materialize(_labelled_words(docs, labels), "labelled-words")
+        kinds = {r["checked"]: (r["docs"], r["toxic"]) for r in words.groupBy("checked").agg(F.count(F.lit(1)).alias("docs"), F.sum("toxic").alias("toxic")).collect()}
+        total, toxic = (sum(x) for x in zip((0, 0), *kinds.values(), strict=True))
+        if not 0 < toxic < total:
+            return None
+        learnt = checked = words
+        if len(kinds) == 2 and all(0 < bad < n for n, bad in kinds.values()):
+            learnt, checked = words.where("not checked"), words.where("checked")
+            total, toxic = kinds[False]
+        model = train(learnt, total, toxic)
+
+        margins = materialize(_margins(checked, model), "toxicity-margins")
+        sums = [F.sum("docs").alias("docs"), F.sum("toxic").alias("toxic")]
+
+        def cut_of(rows: pa.Table) -> float:
+            return best_cut(*(rows.column(c).to_numpy() for c in ("bin", "docs", "toxic")))
+
+        middle = cut_of(margins.groupBy("bin").agg(*sums).toArrow())
+        model.shift -= middle  # moves the best common threshold to 0.5
+        known = margins.where("lang is not null").groupBy("lang").agg(*sums)
+        known = known.where((F.col("docs") >= MIN_LANGUAGE_LABELS) & (F.col("toxic") >= MIN_LANGUAGE_LABELS // 4)).select("lang")
+        own = margins.join(known, "lang").toArrow()  # a row for each bin of a language
+        for lang in own.column("lang").unique().to_pylist():
+            model.thresholds[lang] = float(_logistic(cut_of(own.filter(pc.equal(own.column("lang"), lang))) - middle))
+        return model
 
 
 def score_documents(docs: DataFrame, model: ToxicityModel | None, keep: str = "scores") -> DataFrame:

@@ -202,6 +202,15 @@ def test_toxicity_learns_and_keeps_every_document(spark):
     assert np.isfinite(model.score(["", "x"])).all()
 
 
+def test_toxicity_learns_from_every_labelled_document(spark):
+    # The words are made up; each of the 300 that stand for insults is in 13 or 14 of 40,000 texts.
+    docs = spark.range(40_000).selectExpr("id doc_id", "concat('calm word', id % 3000) text", "'en' lang")
+    model = toxicity.fit_toxicity(docs, docs.selectExpr("doc_id", "int(doc_id % 3000 < 300) toxic"))
+    words = [f"calm word{i}" for i in range(3000)]
+    found = model.score(words) >= 0.5
+    assert found[:300].mean() > 0.9 and found[300:].mean() < 0.02
+
+
 def test_documents_without_labels_score_zero(spark):
     docs = table(spark, ["a b", None])
     model = toxicity.fit_toxicity(docs, spark.createDataFrame([], "doc_id long, toxic int"))
