@@ -27,6 +27,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from petmart.llm.batches import slices, texts_of
+from petmart.llm.bitmaps import is_set, shared_bitmap
 from petmart.runtime import materialize, temporary_copies
 from petmart.sources.inputs import read_input
 
@@ -193,21 +194,23 @@ def _word_lists(part: pa.RecordBatch | pa.Table) -> list[np.ndarray]:
 def _labelled_words(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """(doc_id, lang, toxic, checked, words) of every labelled document outside the held-out fold.
 
-    A quarter of them, the checked ones, takes no part in training.
+    A quarter of them, the checked ones, takes no part in training.  A bitmap of the labelled
+    ids spares other texts, and what is joined are hashed words, so no text is shuffled.
     """
     marks = labels.where(F.col("doc_id").isNotNull() & F.col("toxic").isNotNull() & (fold("doc_id") != 0))
-    marks = marks.groupBy("doc_id").agg((F.max("toxic") > 0).cast("int").alias("__toxic"))
+    marks = marks.groupBy(F.col("doc_id").cast("long").alias("doc_id")).agg((F.max("toxic") > 0).cast("int").alias("toxic"))
+    place = F.xxhash64(F.col("doc_id").cast("string"))
+    labelled = shared_bitmap(marks, place)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in slices(batch, "text"):
+            for part in slices(batch.filter(pa.array(is_set(labelled.value, batch.column("place").to_numpy()))), "text"):
                 words = pa.array([word_hashes(t).tobytes() for t in texts_of(part, "text")], pa.binary())
-                yield pa.RecordBatch.from_arrays([*(part.column(c) for c in ("doc_id", "lang", "toxic", "checked")), words], ["doc_id", "lang", "toxic", "checked", "words"])
+                yield pa.RecordBatch.from_arrays([part.column("doc_id"), part.column("lang"), words], ["doc_id", "lang", "words"])
 
-    rows = docs.select("doc_id", "lang", "text").where(fold("doc_id") != 0).join(marks, "doc_id")
-    checked = F.pmod(F.xxhash64(F.col("doc_id").cast("string")), F.lit(4)) == 0
-    rows = rows.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("lang").cast("string").alias("lang"), F.col("__toxic").alias("toxic"), checked.alias("checked"), "text")
-    return rows.mapInArrow(run, "doc_id long, lang string, toxic int, checked boolean, words binary")
+    rows = docs.where(fold("doc_id") != 0).select(F.col("doc_id").cast("long").alias("doc_id"), F.col("lang").cast("string").alias("lang"), place.alias("place"), "text")
+    words = rows.mapInArrow(run, "doc_id long, lang string, words binary").join(marks, "doc_id")
+    return words.select("doc_id", "lang", "toxic", (F.pmod(place, F.lit(4)) == 0).alias("checked"), "words")
 
 
 def _word_counts(words: DataFrame) -> pa.Table:
