@@ -44,11 +44,10 @@ from petmart.sources.inputs import read_input
 
 SIMILARITY = 0.8
 MIN_WORDS = 5
-SAMPLE_DOCS = 10_000  # documents that show which pairs of words are common, about
-SAMPLE_CHARS = 4_000  # characters read of each of them
 SMALL_GROUP = 16  # lines with a rare pair in common that are all compared with each other
 PART_BYTES = 8 << 20  # text whose rare pairs one task groups, about
 _PAIR_BITS = 22
+_COUNT_PARTS = 1024  # parts in which the counts of pairs are added up
 _MARKS = (digits + punctuation).encode()
 _BASE = 0x9E3779B97F4A7C15
 _SLICE_BYTES = 1 << 20  # small enough for the arrays of a slice to stay in a processor's cache
@@ -77,6 +76,11 @@ def _word_codes(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
     return codes, np.bincount(np.cumsum(line_ends)[at[starts]], minlength=int(line_ends.sum()) + 1)
 
 
+def _signs(codes: np.ndarray) -> np.ndarray:
+    """The character code that stands for each word."""
+    return codes % np.uint64(50_000) + np.uint64(256)
+
+
 @dataclass
 class _Lines:
     """The lines with words of some texts."""
@@ -107,7 +111,7 @@ def _parse(texts: list[str]) -> _Lines | None:
     lengths = lengths[filled]
     ends = np.cumsum(lengths)
     raw = codes.tobytes()
-    signs = codes % np.uint64(50_000) + np.uint64(256)
+    signs = _signs(codes)
     sketches = np.bitwise_xor.reduceat(np.uint64(1) << (signs % np.uint64(64)), ends - lengths)
     hashes = [xxhash.xxh64_intdigest(raw[8 * (e - n) : 8 * e], 42) for e, n in zip(ends.tolist(), lengths.tolist(), strict=True)]
     return _Lines(owner[filled], pos[filled], np.array(hashes, np.uint64).view(np.int64), sketches, signs, ends, lengths)
@@ -169,16 +173,38 @@ def _pair_hashes(signs: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np
 
 
 def _common_pairs(docs: DataFrame, text_col: str) -> np.ndarray:
-    """How often pairs of words occur in a sample of documents, by the first bits of their hash."""
-    share = min(1.0, SAMPLE_DOCS / max(docs.count(), 1))
-    sample = docs.select(F.substring(text_col, 1, SAMPLE_CHARS).alias("text")).where("text is not null").sample(share, 7)
-    counts = np.zeros(1 << _PAIR_BITS, np.int64)
-    for batch in sample.toArrow().to_batches():
-        for part in slices(batch, "text", _SLICE_BYTES):
-            if (found := _parse(part.column("text").to_pylist())) is not None:
-                hashes, _ = _pair_hashes(found.signs, found.lengths)
-                np.add.at(counts, (hashes >> np.uint64(64 - _PAIR_BITS)).astype(np.int64), 1)
-    return np.minimum(counts, (1 << 15) - 1).astype(np.uint16)
+    """How often pairs of neighbouring words occur in all documents, by the first bits of their hash.
+
+    Each task counts its texts and the counts are added up part by part.  They are returned as the upper
+    half of a 32-bit float, which keeps their order.
+    """
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros(1 << _PAIR_BITS, np.uint32)
+        for batch in batches:
+            for part in slices(batch.filter(batch.column("text").is_valid()), "text", _SLICE_BYTES):
+                codes, lengths = _word_codes(part.column("text").to_pylist())
+                if len(codes):
+                    hashes, _ = _pair_hashes(_signs(codes), lengths)
+                    np.add.at(counts, (hashes >> np.uint64(64 - _PAIR_BITS)).astype(np.int64), np.uint32(1))
+        # Bytes of equal weight lie together, since most of the upper ones are zero and take no room when compressed.
+        parts = counts.view(np.uint8).reshape(_COUNT_PARTS, -1, 4).transpose(0, 2, 1)
+        filled = np.flatnonzero(parts.any(axis=(1, 2))).tolist()
+        yield pa.RecordBatch.from_arrays([pa.array(filled, pa.int32()), pa.array([parts[n].tobytes() for n in filled], pa.binary())], ["part", "counts"])
+
+    def add(table: pa.Table) -> pa.Table:
+        total = np.zeros((1 << _PAIR_BITS) // _COUNT_PARTS, np.uint64)
+        for counts in table.column("counts"):
+            total += np.frombuffer(counts.as_buffer(), np.uint8).reshape(4, -1).T.copy().view(np.uint32)[:, 0]
+        halves = (total.astype(np.float32).view(np.uint32) >> np.uint32(16)).astype(np.uint16)
+        return pa.table({"part": table.column("part")[:1], "counts": pa.array([halves.tobytes()], pa.binary())})
+
+    schema = "part int, counts binary"
+    counted = docs.select(F.col(text_col).alias("text")).mapInArrow(count, schema).groupBy("part").applyInArrow(add, schema)
+    common = np.zeros((_COUNT_PARTS, (1 << _PAIR_BITS) // _COUNT_PARTS), np.uint16)
+    for row in counted.collect():  # all of them are one table of fixed size
+        common[row["part"]] = np.frombuffer(row["counts"], np.uint16)
+    return common.ravel()
 
 
 def _needed(keys: np.ndarray, owner: np.ndarray, changes: np.ndarray) -> np.ndarray:
@@ -221,8 +247,8 @@ def _rare_pairs(docs: DataFrame, text_col: str, part_bits: int) -> DataFrame:
     A line of n words is similar only to lines that differ in at most n / 4 words.  All lines
     rank pairs alike, so if two lines share none of their first pairs, one of them has had all
     of its first pairs changed.  With more of them than n / 4 changes can touch, that cannot
-    be.  With one change more to spare, they even share two.  Ranks come from a sample; they decide how many lines meet by chance, not which
-    similar ones do.
+    be.  With one change more to spare, they even share two.  Ranks come from the counts of all
+    pairs; they decide how many lines meet by chance, not which similar ones do.
     """
     common = docs.sparkSession.sparkContext.broadcast(_common_pairs(docs, text_col))
 

@@ -155,6 +155,19 @@ def test_ranks_of_word_pairs_do_not_change_which_lines_are_removed(spark, monkey
     assert sum(not text for _, text, *_ in got) == 6
 
 
+def test_pairs_of_words_are_counted_in_whole_texts(spark):
+    rng, base, mask = random.Random(12), 0x9E3779B97F4A7C15, 2**64 - 1
+    texts = [prose(rng, 900) + " again and" * 200 * n + "\n" + prose(rng, 3) for n in range(4)]
+    expected = np.zeros(1 << 22, np.float32)
+    for line in "\n".join(texts).split("\n"):
+        signs = [word_hash(w) % 50_000 + 256 for w in line.split()]
+        for a, b in zip(signs, signs[1:], strict=False):
+            code = ((a << 16) + b) * base & mask
+            expected[((code ^ code >> 32) * base & mask) >> 42] += 1
+    got = line_dedup._common_pairs(table(spark, [*texts, None, ""]).repartition(3), "text")
+    assert expected.max() > 1_000 and np.array_equal(got, expected.view(np.uint32) >> 16)
+
+
 def test_short_lines_are_removed_when_their_words_are_equal(spark):
     texts = ["All rights reserved.\n\n1.", "all rights, reserved\n\n1.", "All rights sold", "无空格的一行", "无空格的一行"]
     got = {r["doc_id"]: r["text"] for r in line_dedup.drop_repeated_lines(table(spark, texts)).collect()}
