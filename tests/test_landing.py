@@ -9,6 +9,7 @@ import io
 import pytest
 from pyspark.sql import functions as F
 
+from petmart.functions.csv_text import fields, raw_fields, unquote
 from petmart.plans.ingest import (
     MissingColumnsError,
     header_verdicts,
@@ -163,3 +164,10 @@ def test_a_folder_load_judges_each_file_and_keeps_the_old_table(spark):
     with pytest.raises(MissingColumnsError):
         load_folder(store, spark.createDataFrame(good[1:2], "path string, body string"), layout)
     assert store.read("raw_sales").count() == 3
+
+
+def test_records_without_quotes_are_cut_as_all_others(spark):
+    texts = ["", ",", "a", "a,b", ",a,,", " a ,\t", "a\rb,c", "a\r", "é,ü", "a\nb,c", "a\r\nb", 'a"b,c', '"a,b",c', None]
+    rows = spark.createDataFrame([(t,) for t in texts], "record string")
+    for r in rows.select("record", fields("record").alias("got"), F.transform(raw_fields("record"), unquote).alias("want")).collect():
+        assert r["got"] == r["want"], r["record"]
