@@ -35,8 +35,10 @@ def expired_members(star: Star, days: int = EXPIRE_DAYS) -> DataFrame:
     """(person_key, digest, sales) of every customer member of an expired person."""
     facts = star.fact(["customers"], sale_key=False)
     day = F.to_date(F.col("date_key").cast("string"), "yyyyMMdd")
-    members = facts.groupBy("customer_key").agg(F.max(day).alias("last_day"), F.count(F.lit(1)).alias("sales"))
-    members = materialize(members.join(people_of(star), "customer_key"), "member-sales")
+    sales = facts.groupBy("customer_key", CUSTOMER_ID).agg(F.max(day).alias("last_day"), F.count(F.lit(1)).alias("sales"))
+    sales = materialize(sales, "customer-sales")
+    members = sales.groupBy("customer_key").agg(F.max("last_day").alias("last_day"), F.sum("sales").alias("sales"))
+    members = materialize(members.join(people_of(star, sales), "customer_key"), "member-sales")
     latest = members.agg(F.max("last_day").alias("latest"))  # one row
     people = members.groupBy("person_key").agg(F.max("last_day").alias("last_day")).join(F.broadcast(latest))
     expired = people.where(F.col("last_day") <= F.date_sub("latest", days)).select("person_key")

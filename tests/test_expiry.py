@@ -7,7 +7,7 @@ from collections import Counter, defaultdict
 import pytest
 
 from petmart.plans import analysis, reports, star
-from petmart.plans.expiry import expire_customers
+from petmart.plans.expiry import expire_customers, expired_members
 from petmart.runtime import scratch_path
 from petmart.sources.inputs import read_input
 from petmart.sources.tables import TableStore
@@ -59,3 +59,10 @@ def test_no_sales(spark, small, layout):
     store = TableStore(spark, scratch_path(spark, "expiry-empty"))
     assert expire_customers(store, read_input(spark, small, "raw_sales").limit(0), layout) == (0, 0)
     assert store.read("raw_sales").count() == 0
+
+
+def test_sales_are_matched_to_customers_once(spark, small, layout, monkeypatch):
+    calls, fact = [], star.Star.fact
+    monkeypatch.setattr(star.Star, "fact", lambda self, *args, **named: calls.append(args) or fact(self, *args, **named))
+    expired_members(star.Star(read_input(spark, small, "raw_sales"), layout))
+    assert calls == [(["customers"],)]
